@@ -63,28 +63,49 @@ def blocked_running(
     ``block_col`` must be non-decreasing along ``order`` within a partition, and rows equal in
     ``order`` must share a block.
     """
-    fn = _AGGS[agg]
+    return blocked_running_many(df, partition_cols, order, block_col, [(value, agg, frame, out)])
+
+
+def _frame(w, frame: str):
+    if frame == "rows_before":
+        return w.rowsBetween(Window.unboundedPreceding, -1)
+    if frame == "rows_through":
+        return w.rowsBetween(Window.unboundedPreceding, 0)
+    if frame == "range_through":
+        return w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    raise ValueError(frame)
+
+
+def blocked_running_many(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order: Sequence[Column],
+    block_col: str,
+    specs: Sequence[tuple[Column, str, str, str]],
+) -> DataFrame:
+    """Several running aggregates ``(value, agg, frame, out)`` over the same order in one pass."""
     keys = list(partition_cols) + [block_col]
-    staged = df.withColumn("_val", value)
-    summary = staged.groupBy(*keys).agg(fn("_val").alias("_bagg"))
+    staged = df
+    for i, (value, _, _, _) in enumerate(specs):
+        staged = staged.withColumn(f"_val{i}", value)
+    summary = staged.groupBy(*keys).agg(*[_AGGS[a](f"_val{i}").alias(f"_bagg{i}") for i, (_, a, _, _) in enumerate(specs)])
     over_blocks = Window.partitionBy(*partition_cols).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, fn("_bagg").over(over_blocks).alias("_carry"))
-
+    carry = summary.select(*keys, *[_AGGS[a](f"_bagg{i}").over(over_blocks).alias(f"_carry{i}")
+                                    for i, (_, a, _, _) in enumerate(specs)])
     inner_w = Window.partitionBy(*keys).orderBy(*order)
-    if frame == "rows_before":
-        inner_w = inner_w.rowsBetween(Window.unboundedPreceding, -1)
-    elif frame == "rows_through":
-        inner_w = inner_w.rowsBetween(Window.unboundedPreceding, 0)
-    elif frame == "range_through":
-        inner_w = inner_w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    else:
-        raise ValueError(frame)
-    inner = staged.withColumn("_inner", fn("_val").over(inner_w))
+    inner = staged
+    for i, (_, a, frame, _) in enumerate(specs):
+        inner = inner.withColumn(f"_inner{i}", _AGGS[a](f"_val{i}").over(_frame(inner_w, frame)))
     joined = _null_safe_join(inner, carry, keys)
-    if agg == "sum":
-        result = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_inner"), F.lit(0))
-    elif agg == "max":
-        result = F.greatest(F.col("_carry"), F.col("_inner"))
-    else:
-        result = F.least(F.col("_carry"), F.col("_inner"))
-    return joined.withColumn(out, result).drop("_val", "_inner", "_carry")
+    drops = []
+    for i, (_, a, _, out) in enumerate(specs):
+        c, n = F.col(f"_carry{i}"), F.col(f"_inner{i}")
+        if a == "sum":
+            result = F.coalesce(c, F.lit(0)) + F.coalesce(n, F.lit(0))
+        elif a == "max":
+            result = F.greatest(c, n)
+        else:
+            result = F.least(c, n)
+        joined = joined.withColumn(out, result)
+        drops += [f"_val{i}", f"_inner{i}", f"_carry{i}"]
+    return joined.drop(*drops)

@@ -3,76 +3,78 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
 
 
-def _norm(v):
+def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duck_connection(tables_dir)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def norm(v):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.value // 1000
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return int((v - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+        return ("ts", (v - _EPOCH) // dt.timedelta(microseconds=1))
     if isinstance(v, dt.date):
-        return v.isoformat()
-    if hasattr(v, "item"):
-        return _norm(v.item())
+        return ("date", v.isoformat())
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
+        return tuple(norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(norm(x) for x in v)
     return v
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) if not (isinstance(x, float) and math.isnan(x)) else None for x in rec))
-    return out
-
-
 def _key(t):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in t)
+    return tuple((x is None, repr(type(x)), repr(x)) for x in t)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
-    got = spark_df.toPandas()
-    cols = columns or list(got.columns)
-    assert list(got.columns) == cols or set(cols) <= set(got.columns), (got.columns, cols)
-    a = sorted(rows_of(got, cols), key=_key)
-    b = sorted(rows_of(expected, cols), key=_key)
+def assert_same_rows(spark_df, expected, columns: list[str] | None = None, label: str = "") -> int:
+    """``expected`` is ``(columns, rows)`` from :func:`duck`. Compares as multisets."""
+    exp_cols, exp_rows = expected
+    got_cols = spark_df.columns
+    cols = columns or got_cols
+    assert [c.lower() for c in exp_cols] == [c.lower() for c in cols] or columns, (label, got_cols, exp_cols)
+    gi = [got_cols.index(c) for c in cols]
+    ei = [[c.lower() for c in exp_cols].index(c.lower()) for c in cols]
+    a = sorted((tuple(norm(r[i]) for i in gi) for r in spark_df.collect()), key=_key)
+    b = sorted((tuple(norm(r[i]) for i in ei) for r in exp_rows), key=_key)
     if a != b:
-        sa, sb = set(a), set(b)
-        only_a = [r for r in a if r not in sb][:5]
-        only_b = [r for r in b if r not in sa][:5]
-        raise AssertionError(f"rows differ: spark {len(a)} vs expected {len(b)}; "
+        from collections import Counter
+        ca, cb = Counter(a), Counter(b)
+        only_a = list((ca - cb).elements())[:5]
+        only_b = list((cb - ca).elements())[:5]
+        raise AssertionError(f"{label}: rows differ: spark {len(a)} vs expected {len(b)}; "
                              f"only in spark {only_a}; only expected {only_b}")
     return len(a)
