@@ -15,8 +15,27 @@ from eventide.operators.distinct import approx_distinct, bitmap_distinct
 from eventide.operators.ranking import top_n
 from eventide.operators.scans import blocked_running
 from eventide.operators.windows import sliding_window_sums, tumbling_start
+from eventide.sources.avro import read_avro
 from eventide.sources.tables import read_table
 
+# Column order of the headerless behaviour CSV files.
+BEHAVIOR_SCHEMA = "userId long, itemId long, categoryId int, behavior string, timestamp long"
+
+BEHAVIOR_AVRO_SCHEMA = """{"type": "record", "name": "UserBehavior", "fields": [
+  {"name": "userId", "type": ["null", "long"]}, {"name": "itemId", "type": ["null", "long"]},
+  {"name": "categoryId", "type": ["null", "int"]}, {"name": "behavior", "type": ["null", "string"]},
+  {"name": "timestamp", "type": ["null", "long"]}]}"""
+
+
+def read_behavior_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Behaviour log from headerless CSV in the fixed five-column order (typed, not inferred)."""
+    return spark.read.schema(BEHAVIOR_SCHEMA).option("header", "false").option("mode", "PERMISSIVE").csv(path)
+
+
+def read_behavior_avro(spark: SparkSession, path: str) -> DataFrame:
+    """Behaviour records from Avro files, decoded with the declared record schema."""
+    return read_avro(spark, path, BEHAVIOR_AVRO_SCHEMA).select("userId", "itemId", "categoryId", "behavior", "timestamp")
+
 
 def views(behavior: DataFrame) -> DataFrame:
     """Rows that are page views with a user, item and time; 'PV' and '' are not views."""
