@@ -28,14 +28,14 @@ def with_halo_chunks(df: DataFrame, ms_col: str, span_ms: int, chunk_ms: int) ->
 
 
 def runs_within(df: DataFrame, key_cols: Sequence[str], ms_col: str, id_col: str, length: int, span_ms: int,
-                chunk_ms: int = MS_PER_DAY) -> DataFrame:
+                chunk_ms: int | None = None) -> DataFrame:
     """For every row, whether it starts a run of ``length`` consecutive rows of its key (in
     (time, id) order) whose last row is strictly under ``span_ms`` later.
 
     Returns the input columns plus ``complete`` (bool) and ``members``, the run's
     ``(id, ms)`` structs in order (null when incomplete). Null key values equal each other.
     """
-    chunked = with_halo_chunks(df, ms_col, span_ms, chunk_ms)
+    chunked = with_halo_chunks(df, ms_col, span_ms, chunk_ms or max(MS_PER_DAY, span_ms))
     w = Window.partitionBy(*key_cols, "_chunk").orderBy(F.col(ms_col), F.col(id_col)).rowsBetween(0, length - 1)
     framed = chunked.withColumn("_run", F.collect_list(F.struct(F.col(id_col).alias("id"), F.col(ms_col).alias("ms"))).over(w))
     home_rows = framed.where(F.col("_chunk") == F.col("_home"))
@@ -46,10 +46,10 @@ def runs_within(df: DataFrame, key_cols: Sequence[str], ms_col: str, id_col: str
 
 
 def next_within(df: DataFrame, key_cols: Sequence[str], ms_col: str, id_col: str, span_ms: int,
-                chunk_ms: int = MS_PER_DAY) -> DataFrame:
+                chunk_ms: int | None = None) -> DataFrame:
     """Each row with the next row of its key (in (time, id) order) when that row is strictly under
     ``span_ms`` later: adds ``next_id`` and ``next_ms`` (null when there is none)."""
-    chunked = with_halo_chunks(df, ms_col, span_ms, chunk_ms)
+    chunked = with_halo_chunks(df, ms_col, span_ms, chunk_ms or max(MS_PER_DAY, span_ms))
     w = Window.partitionBy(*key_cols, "_chunk").orderBy(F.col(ms_col), F.col(id_col))
     framed = chunked.withColumn("_nid", F.lead(id_col).over(w)).withColumn("_nms", F.lead(ms_col).over(w))
     home_rows = framed.where(F.col("_chunk") == F.col("_home"))
