@@ -12,25 +12,25 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import parse_local_time
 
-_INTEGER = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+$"
 
 
-def _fields(value: str = "value") -> Column:
+def line_fields(value: str = "value") -> Column:
     return F.transform(F.split(F.col(value), ",", -1), lambda x: F.trim(x))
 
 
-def _field(i: int) -> Column:
+def field_at(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
 
 def parse_app_events(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
     """``userId,behavior,channel,epoch_ms`` lines -> ``user_id, behavior, channel, event_time``."""
-    staged = lines.select(F.col(value).alias("value"), _fields(value).alias("_f"))
-    ok = (F.size("_f") == 4) & _field(3).rlike(_INTEGER) & _field(3).try_cast("long").isNotNull()
+    staged = lines.select(F.col(value).alias("value"), line_fields(value).alias("_f"))
+    ok = (F.size("_f") == 4) & field_at(3).rlike(INTEGER_PATTERN) & field_at(3).try_cast("long").isNotNull()
     tagged = staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     rows = tagged.where("_ok").select(
-        _field(0).alias("user_id"), _field(1).alias("behavior"), _field(2).alias("channel"),
-        F.timestamp_millis(_field(3).try_cast("long")).alias("event_time"),
+        field_at(0).alias("user_id"), field_at(1).alias("behavior"), field_at(2).alias("channel"),
+        F.timestamp_millis(field_at(3).try_cast("long")).alias("event_time"),
     )
     rejects = tagged.where(~F.col("_ok")).select(
         "value", F.when(F.size("_f") != 4, F.lit("field_count")).otherwise(F.lit("bad_time")).alias("reason"))
@@ -42,13 +42,13 @@ AD_CLICK_FIELDS = ["user_id", "theme_id", "item_id", "leaf_cate_id", "cate_level
 
 def parse_ad_clicks(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
     """``userId,theme,item,leaf_cate,cate_level1,clk_cnt,yyyy-MM-dd HH:mm:ss`` (UTC+8) lines."""
-    staged = lines.select(F.col(value).alias("value"), _fields(value).alias("_f"))
-    staged = staged.withColumn("_t", F.when(F.size("_f") == 7, parse_local_time(_field(6))))
-    clk = F.when(_field(5).rlike(_INTEGER), _field(5).try_cast("int"))
+    staged = lines.select(F.col(value).alias("value"), line_fields(value).alias("_f"))
+    staged = staged.withColumn("_t", F.when(F.size("_f") == 7, parse_local_time(field_at(6))))
+    clk = F.when(field_at(5).rlike(INTEGER_PATTERN), field_at(5).try_cast("int"))
     staged = staged.withColumn("_clk", F.when(F.size("_f") == 7, clk))
     ok = (F.size("_f") == 7) & F.col("_clk").isNotNull() & F.col("_t").isNotNull()
     tagged = staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    rows = tagged.where("_ok").select(*[_field(i).alias(n) for i, n in enumerate(AD_CLICK_FIELDS)],
+    rows = tagged.where("_ok").select(*[field_at(i).alias(n) for i, n in enumerate(AD_CLICK_FIELDS)],
                                       F.col("_clk").alias("clk_cnt"), F.col("_t").alias("reach_time"))
     reason = (F.when(F.size("_f") != 7, F.lit("field_count"))
               .when(F.col("_clk").isNull(), F.lit("bad_count")).otherwise(F.lit("bad_time")))
