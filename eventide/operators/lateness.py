@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scans import block_of, block_width, blocked_running
+from eventide.operators.scans import block_of, blocked_running
 
 ON_TIME = "on_time"
 ACCEPTED = "accepted"
@@ -33,10 +33,10 @@ def arrival_watermarks(df: DataFrame, order: Sequence[Column], block: Column, ev
 
 
 def id_order_watermarks(df: DataFrame, id_col: str, event_ms: str, delay_ms: int, out: str = "watermark",
-                        rows_per_block: int = 1 << 20) -> DataFrame:
-    """Watermarks for rows arriving in the order of a numeric id; blocks are id ranges."""
-    origin, width = block_width(df, F.col(id_col), rows_per_block)
-    return arrival_watermarks(df, [F.col(id_col)], block_of(F.col(id_col), origin, width), event_ms, delay_ms, out)
+                        block_ids: int = 1 << 20) -> DataFrame:
+    """Watermarks for rows arriving in the order of a numeric id; blocks are ranges of
+    ``block_ids`` consecutive ids (about that many rows per task when ids are dense)."""
+    return arrival_watermarks(df, [F.col(id_col)], block_of(F.col(id_col), 0, block_ids), event_ms, delay_ms, out)
 
 
 def lateness_status(watermark, window_end_ms, lateness_ms: int) -> Column:

@@ -83,19 +83,25 @@ def blocked_running_many(
     block_col: str,
     specs: Sequence[tuple[Column, str, str, str]],
 ) -> DataFrame:
-    """Several running aggregates ``(value, agg, frame, out)`` over the same order in one pass."""
+    """Several running aggregates ``(value, agg, frame, out)`` over the same order in one pass.
+
+    Block totals are partial-aggregated on the map side straight from the input, so their
+    shuffle carries one row per (key, block) and task; the input stage itself is shared with the
+    in-block windows (Spark reuses its exchange), so rows are scanned once and shuffled by block
+    once.
+    """
     keys = list(partition_cols) + [block_col]
     staged = df
     for i, (value, _, _, _) in enumerate(specs):
         staged = staged.withColumn(f"_val{i}", value)
-    summary = staged.groupBy(*keys).agg(*[_AGGS[a](f"_val{i}").alias(f"_bagg{i}") for i, (_, a, _, _) in enumerate(specs)])
-    over_blocks = Window.partitionBy(*partition_cols).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, *[_AGGS[a](f"_bagg{i}").over(over_blocks).alias(f"_carry{i}")
-                                    for i, (_, a, _, _) in enumerate(specs)])
     inner_w = Window.partitionBy(*keys).orderBy(*order)
     inner = staged
     for i, (_, a, frame, _) in enumerate(specs):
         inner = inner.withColumn(f"_inner{i}", _AGGS[a](f"_val{i}").over(_frame(inner_w, frame)))
+    summary = staged.groupBy(*keys).agg(*[_AGGS[a](f"_val{i}").alias(f"_bagg{i}") for i, (_, a, _, _) in enumerate(specs)])
+    over_blocks = Window.partitionBy(*partition_cols).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, *[_AGGS[a](f"_bagg{i}").over(over_blocks).alias(f"_carry{i}")
+                                    for i, (_, a, _, _) in enumerate(specs)])
     joined = _null_safe_join(inner, carry, keys)
     drops = []
     for i, (_, a, _, out) in enumerate(specs):

@@ -63,21 +63,41 @@ def idle_runs(df: DataFrame, key_cols: Sequence[str], ms_col: str, id_col: str,
               block_ms: int = MS_PER_DAY, out: str = "running") -> DataFrame:
     """Running count per key that restarts after ``gap_ms`` or more without a row.
 
-    The previous row's time and the row's position come from one blocked prefix scan; the
-    position of the latest restart from a second. Blocks are time slots of ``block_ms``, so a key
-    active for months is split into slot-sized tasks.
+    A restart only needs to know whether the previous row is less than ``gap_ms`` back, so the
+    previous row comes from a halo window: rows in the last ``gap_ms`` of a time slot are also
+    copied to the next slot. The count since the latest restart is then one blocked prefix scan
+    over the same slots (row position and position of the latest restart), so a key active for
+    months is split into slot-sized tasks.
     """
-    from eventide.operators.scans import blocked_running, blocked_running_many
+    from eventide.operators.scans import _null_safe_join
 
+    if block_ms < gap_ms:
+        raise ValueError("block must be at least the gap")
     order = [F.col(ms_col), F.col(id_col)]
-    staged = df.withColumn("_blk", F.floor(F.col(ms_col) / F.lit(block_ms)).cast("long"))
-    first = blocked_running_many(staged, key_cols, order, "_blk", [
-        (F.col(ms_col), "max", "rows_before", "_prev"),
-        (F.lit(1).cast("long"), "sum", "rows_through", "_pos"),
-    ])
-    starts = F.col("_prev").isNull() | ((F.col(ms_col) - F.col("_prev")) >= F.lit(gap_ms))
-    first = first.withColumn("_start_pos", F.when(starts, F.col("_pos")))
-    second = blocked_running(first, key_cols, order, "_blk", F.col("_start_pos"), "_last_start", agg="max",
-                             frame="rows_through")
-    return second.withColumn(out, F.col("_pos") - F.col("_last_start") + F.lit(1)) \
-        .drop("_blk", "_prev", "_pos", "_start_pos", "_last_start")
+    home = F.floor(F.col(ms_col) / F.lit(block_ms)).cast("long")
+    tail = (home + 1) * F.lit(block_ms) - F.col(ms_col) <= F.lit(gap_ms)
+    copies = df.withColumn("_blk", home).withColumn("_slot", F.explode(F.when(tail, F.array(home, home + 1))
+                                                                         .otherwise(F.array(home))))
+    w = Window.partitionBy(*key_cols, "_slot").orderBy(*order)
+    flagged = copies.withColumn("_prev", F.lag(ms_col).over(w)).where(F.col("_slot") == F.col("_blk")).drop("_slot")
+    flagged = flagged.withColumn("_start", F.col("_prev").isNull() | ((F.col(ms_col) - F.col("_prev")) >= F.lit(gap_ms)))
+
+    keys = list(key_cols) + ["_blk"]
+    wb = Window.partitionBy(*keys).orderBy(*order)
+    inner = flagged.withColumn("_pos", F.row_number().over(wb).cast("long"))
+    inner = inner.withColumn("_ls", F.max(F.when(F.col("_start"), F.col("_pos"))).over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+    inner = inner.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))) \
+                 .withColumn("_last", F.max(F.when(F.col("_start"), F.col("_pos"))).over(Window.partitionBy(*keys)))
+    summary = inner.groupBy(*keys).agg(F.first("_n").alias("_n"), F.first("_last").alias("_last"))
+    over = Window.partitionBy(*key_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, F.coalesce(F.sum("_n").over(over), F.lit(0)).alias("_off"),
+                           # global position of the latest restart in earlier blocks
+                           F.max(F.when(F.col("_last").isNotNull(), F.col("_last"))
+                                 + F.coalesce(F.sum("_n").over(Window.partitionBy(*key_cols).orderBy("_blk")
+                                                               .rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+                                 - F.col("_n")).over(over).alias("_cls"))
+    j = _null_safe_join(inner, carry, keys)
+    pos = F.col("_off") + F.col("_pos")
+    last_start = F.coalesce(F.col("_ls") + F.col("_off"), F.col("_cls"))
+    return j.withColumn(out, pos - last_start + F.lit(1)) \
+        .drop("_blk", "_prev", "_start", "_pos", "_ls", "_n", "_last", "_off", "_cls")

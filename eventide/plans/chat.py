@@ -338,10 +338,10 @@ WHERE nms IS NOT NULL AND nms - ms < 10000
 # --------------------------------------------------------------------------- lateness
 
 def late_events(spark: SparkSession, tables: str, delay_ms: int = 30 * MS_PER_SECOND,
-                lateness_ms: int = 5 * MS_PER_MINUTE, rows_per_block: int = 1 << 20) -> DataFrame:
+                lateness_ms: int = 5 * MS_PER_MINUTE, block_ids: int = 1 << 20) -> DataFrame:
     """Each message's watermark in id (arrival) order and its status for its UTC+8 day window."""
     m = messages(spark, tables, ["chatCreateTime"])
-    wm = id_order_watermarks(m, "id", "chatCreateTime", delay_ms, rows_per_block=rows_per_block)
+    wm = id_order_watermarks(m, "id", "chatCreateTime", delay_ms, block_ids=block_ids)
     end = local_day_start_ms("chatCreateTime") + F.lit(MS_PER_DAY)
     return wm.select("id", F.col("chatCreateTime").alias("chat_create_time"), local_date("chatCreateTime").alias("day"),
                      "watermark", lateness_status("watermark", end, lateness_ms).alias("status"))
@@ -368,10 +368,10 @@ def dropped_late_events(spark: SparkSession, tables: str, **kw) -> DataFrame:
 
 def lateness_window_counts(spark: SparkSession, tables: str, size_ms: int = MS_PER_MINUTE,
                            delay_ms: int = 5 * MS_PER_SECOND, lateness_ms: int = 5 * MS_PER_SECOND,
-                           rows_per_block: int = 1 << 20) -> DataFrame:
+                           block_ids: int = 1 << 20) -> DataFrame:
     """Final per-window counts per conversation when rows past the allowed lateness are dropped."""
     m = messages(spark, tables, ["talker", "chatCreateTime"])
-    wm = id_order_watermarks(m, "id", "chatCreateTime", delay_ms, rows_per_block=rows_per_block)
+    wm = id_order_watermarks(m, "id", "chatCreateTime", delay_ms, block_ids=block_ids)
     end = tumbling_start("chatCreateTime", size_ms) + F.lit(size_ms)
     kept = wm.withColumn("_end", end).where(lateness_status("watermark", "_end", lateness_ms) != DROPPED)
     return kept.groupBy(millis_ts("_end").alias("window_end"), "talker").agg(F.count(F.lit(1)).alias("count"))
@@ -388,11 +388,11 @@ WHERE wm IS NULL OR wm < end_ms - 1 + 5000 GROUP BY ALL
 # --------------------------------------------------------------------------- stream-equivalent totals
 
 def late_aware_daily_counts(spark: SparkSession, tables: str, delay_ms: int = 5 * MS_PER_SECOND,
-                            lateness_ms: int = 0, rows_per_block: int = 1 << 20) -> DataFrame:
+                            lateness_ms: int = 0, block_ids: int = 1 << 20) -> DataFrame:
     """Final daily totals a stream reading messages in id order would hold: messages whose UTC+8
     day window had closed (watermark past its end plus lateness) when they arrived are dropped."""
     m = messages(spark, tables, ["wxId", "talker", "roomMsgWxId", "chatCreateTime"])
-    wm = id_order_watermarks(m, "id", "chatCreateTime", delay_ms, rows_per_block=rows_per_block)
+    wm = id_order_watermarks(m, "id", "chatCreateTime", delay_ms, block_ids=block_ids)
     end = local_day_start_ms("chatCreateTime") + F.lit(MS_PER_DAY)
     kept = wm.where(lateness_status("watermark", end, lateness_ms) != DROPPED)
     return kept.groupBy(local_date("chatCreateTime").alias("day"), F.col("wxId").alias("wx_id"), "talker",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ranking import global_positions, top_k
-from eventide.operators.scans import block_of, block_width, blocked_running
+from eventide.operators.scans import block_of, blocked_running
 from eventide.operators.temporal import as_of_join, latest_versions, version_intervals
 from eventide.sources.tables import read_table
 
@@ -48,7 +48,7 @@ FROM fx_probes p
 """
 
 
-def pair_average(spark: SparkSession, tables: str, rows_per_block: int = 1 << 20) -> DataFrame:
+def pair_average(spark: SparkSession, tables: str, block_ids: int = 1 << 20) -> DataFrame:
     """Floor of the mean of each two consecutive amounts per currency, in probe order.
 
     The row position per currency is a blocked running count over probe-id ranges, so a busy
@@ -56,8 +56,7 @@ def pair_average(spark: SparkSession, tables: str, rows_per_block: int = 1 << 20
     """
     p = read_table(spark, tables, "fx_probes").where(F.col("r_currency").isNotNull()) \
         .select(F.col("r_currency").alias("key"), "probe_id", "amount")
-    origin, width = block_width(p, F.col("probe_id"), rows_per_block)
-    p = p.withColumn("_blk", block_of(F.col("probe_id"), origin, width))
+    p = p.withColumn("_blk", block_of(F.col("probe_id"), 0, block_ids))
     pos = blocked_running(p, ["key"], [F.col("probe_id")], "_blk", F.lit(1).cast("long"), "_pos")
     pairs = pos.groupBy("key", ((F.col("_pos") + 1) / 2).cast("long").alias("pair")) \
         .agg(F.sum("amount").alias("_s"), F.count(F.lit(1)).alias("_n"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.scans import block_of, block_width, blocked_running
+from eventide.operators.scans import block_of, blocked_running
 from eventide.sources.tables import read_table
 
 
@@ -29,15 +29,14 @@ SELECT line_no, i::INTEGER AS position, k[i] AS token FROM t, range(1, len(k) +
 
 
 def token_count_windows(spark: SparkSession, tables: str, every: int = 5, size: int = 10,
-                        rows_per_block: int = 1 << 20) -> DataFrame:
+                        block_lines: int = 1 << 20) -> DataFrame:
     """At every ``every``-th occurrence of a tag, how many of its last ``size`` occurrences exist.
 
     The occurrence number is a blocked running count over line-number ranges, so a frequent tag
     is counted in parallel blocks.
     """
     t = tokens(read_table(spark, tables, "word_lines"))
-    origin, width = block_width(t, F.col("line_no"), rows_per_block)
-    t = t.withColumn("_blk", block_of(F.col("line_no"), origin, width))
+    t = t.withColumn("_blk", block_of(F.col("line_no"), 0, block_lines))
     occ = blocked_running(t, ["token"], [F.col("line_no"), F.col("position")], "_blk", F.lit(1).cast("long"), "occurrence")
     return occ.where(F.pmod(F.col("occurrence"), F.lit(every)) == 0) \
         .select("token", "occurrence", F.least(F.col("occurrence"), F.lit(size)).cast("long").alias("count"))

@@ -23,7 +23,7 @@ def test_pair_average_example(spark, tmp_path):
     rows = [(i + 1, "A", ts("2024-03-01 00:00:00"), v) for i, v in enumerate([3, 5, 7, 4, 2, 3])]
     rows += [(7, None, ts("2024-03-01 00:00:00"), 100), (8, "B", ts("2024-03-01 00:00:00"), 9)]
     d = write_tables(spark, tmp_path, {"fx_probes": (rows, PROBES)})
-    got = sorted(tuple(r) for r in fx.pair_average(spark, d, rows_per_block=2).collect())
+    got = sorted(tuple(r) for r in fx.pair_average(spark, d, block_ids=2).collect())
     assert got == [("A", 1, 4), ("A", 2, 5), ("A", 3, 2)]
 
 
@@ -108,7 +108,7 @@ def test_risk_level_thresholds(spark):
 def test_token_count_windows_seventeen(spark, tmp_path):
     rows = [(i, "tag" if i % 2 else " tag, ,x") for i in range(1, 18)]
     d = write_tables(spark, tmp_path, {"word_lines": (rows, "line_no long, value string")})
-    got = sorted((r.token, r.occurrence, r["count"]) for r in tags.token_count_windows(spark, d, rows_per_block=3).collect())
+    got = sorted((r.token, r.occurrence, r["count"]) for r in tags.token_count_windows(spark, d, block_lines=3).collect())
     assert [g for g in got if g[0] == "tag"] == [("tag", 5, 5), ("tag", 10, 10), ("tag", 15, 10)]
     rows_ = tags.token_rows(spark, d).where("line_no = 2").orderBy("position").collect()
     assert [(r.position, r.token) for r in rows_] == [(1, "tag"), (2, "x")]
@@ -206,7 +206,7 @@ def test_lateness_trace(spark, tmp_path):
     ms = [base + int(t[:2]) * 60_000 + int(t[3:]) * 1000 for t in order]
     rows = [message(id=i + 1, talker="t", chatCreateTime=v) for i, v in enumerate(ms)]
     d = write_tables(spark, tmp_path, {"messages": (rows, MESSAGE_SCHEMA)})
-    got = sorted((r.window_end, r["count"]) for r in chat.lateness_window_counts(spark, d, rows_per_block=3).collect())
+    got = sorted((r.window_end, r["count"]) for r in chat.lateness_window_counts(spark, d, block_ids=3).collect())
     assert [c for _, c in got] == [6, 7]
 
 
@@ -221,7 +221,7 @@ def test_count_deltas_example(spark, tmp_path):
 
 def test_blocked_watermarks_equal_single_block(spark, sf001):
     a = {tuple(r) for r in chat.late_events(spark, sf001).collect()}
-    b = {tuple(r) for r in chat.late_events(spark, sf001, rows_per_block=97).collect()}
+    b = {tuple(r) for r in chat.late_events(spark, sf001, block_ids=97).collect()}
     assert a == b
     assert {r[-1] for r in a} == {"on_time", "accepted", "dropped"} or len({r[-1] for r in a}) >= 2
 
@@ -286,3 +286,25 @@ def test_user_bitmap_offsets_examples(spark, tmp_path):
     d = write_tables(spark, tmp_path, {"user_behavior": (rows, shop.BEHAVIOR_SCHEMA)})
     got = {(r.user_id, r.offset) for r in shop.user_bitmap_offsets(spark, d).collect()}
     assert got == {(1, 49), (543462, 398203944), (98765432109876543, 397140063)}
+
+
+def test_idle_runs_across_many_blocks(spark):
+    from eventide.operators.sequences import idle_runs
+    base = 1709222400000
+    times = [base + i * 600_000 for i in range(31)]          # one session of 31 rows, 10 min apart
+    times += [times[-1] + 2_400_000 + i * 60_000 for i in range(3)]  # 40 min gap, then 3 more
+    rows = [(i + 1, "k", t) for i, t in enumerate(times)] + [(100, None, base), (101, None, base + 1_800_000)]
+    df = spark.createDataFrame(rows, "id long, key string, ms long")
+    for block in (1_800_000, 3_600_000, 86_400_000):
+        got = {r.id: r.running for r in idle_runs(df, ["key"], "ms", "id", 1_800_000, block_ms=block).collect()}
+        assert [got[i + 1] for i in range(34)] == list(range(1, 32)) + [1, 2, 3]
+        assert got[100] == 1 and got[101] == 1  # exactly 30 min later restarts
+
+
+def test_idle_runs_small_blocks_match(spark, sf001):
+    from eventide.operators.sequences import idle_runs
+    m = chat.messages(spark, sf001, chat.KEY + ["chatCreateTime"]).where(chat.is_group())
+    a = {tuple(r) for r in idle_runs(m, chat.KEY, "chatCreateTime", "id", 1_800_000).select("id", "running").collect()}
+    b = {tuple(r) for r in idle_runs(m, chat.KEY, "chatCreateTime", "id", 1_800_000, block_ms=1_800_000)
+         .select("id", "running").collect()}
+    assert a == b
