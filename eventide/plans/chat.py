@@ -150,18 +150,18 @@ def _group_senders(spark: SparkSession, tables: str) -> DataFrame:
 def room_active_users(spark: SparkSession, tables: str, days: int = 7) -> DataFrame:
     """Distinct senders per account and group for each day and the ``days`` days ending with it.
 
-    Distinct (day, group, sender) rows are expanded to the ``days`` days whose span holds them
-    and counted; distinct counting is spread by sender, so a big room is not one task.
+    Distinct (day, group, sender) rows are expanded to the ``days`` days whose span holds them and
+    de-duplicated per (span day, group, sender), remembering whether the sender was active on
+    the span day itself. Counting is then two plain aggregates: the de-duplication shuffles by
+    sender, so a big room spreads over tasks, and the final count is partial-aggregated.
     """
     active = _group_senders(spark, tables).select("day", "wx_id", "talker", "sender").distinct()
-    spread = active.select("wx_id", "talker", "sender", "day",
-                           F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k")) \
+    spread = active.select("wx_id", "talker", "sender", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k"), "day") \
         .select("wx_id", "talker", "sender", F.date_add("day", F.col("_k")).alias("span_day"),
-                (F.col("_k") == 0).alias("_same"))
-    return spread.groupBy(F.col("span_day").alias("day"), "wx_id", "talker").agg(
-        F.count_distinct(F.when(F.col("_same"), F.col("sender"))).alias("uv_1d"),
-        F.count_distinct("sender").alias("uv_7d"),
-    )
+                (F.col("_k") == 0).cast("int").alias("_same"))
+    per_sender = spread.groupBy("span_day", "wx_id", "talker", "sender").agg(F.max("_same").alias("_same"))
+    return per_sender.groupBy(F.col("span_day").alias("day"), "wx_id", "talker").agg(
+        F.sum("_same").cast("long").alias("uv_1d"), F.count(F.lit(1)).alias("uv_7d"))
 
 
 ROOM_ACTIVE_USERS_SQL = f"""

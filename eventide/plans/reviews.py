@@ -24,7 +24,7 @@ def labelled_text_scan(spark: SparkSession, tables: str) -> DataFrame:
 LABELLED_TEXT_SCAN_SQL = "SELECT label, review FROM reviews"
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.05):
+def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.5):
     """Tokens of letters or digits, hashed term frequencies, IDF weights, logistic regression."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -38,8 +38,21 @@ def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.05):
     ])
 
 
+def tuned_sentiment_model(train: DataFrame, regs=(0.05, 0.5, 2.0), folds: int = 3):
+    """Fit the pipeline, choosing the regularisation by k-fold cross-validation on ``train`` only."""
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    pipeline = sentiment_pipeline()
+    lr = pipeline.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
+    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, numFolds=folds, seed=7, parallelism=len(regs),
+                        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"))
+    return cv.fit(train).bestModel
+
+
 def review_sentiment(spark: SparkSession, tables: str, test_fraction_pct: int = 20) -> DataFrame:
-    """Train a sentiment classifier on most distinct reviews and score every review.
+    """Train a sentiment classifier on most reviews and score every review.
 
     Rows are split deterministically by a hash of the review text, so copies of one review fall
     on the same side and the held-out part is never seen in training. Returns ``label, review,
@@ -48,7 +61,7 @@ def review_sentiment(spark: SparkSession, tables: str, test_fraction_pct: int =
     r = labelled_text_scan(spark, tables).withColumn("_text", F.coalesce("review", F.lit("")))
     r = r.withColumn("split", F.when(F.pmod(F.xxhash64("_text"), F.lit(100)) < test_fraction_pct, F.lit("test"))
                      .otherwise(F.lit("train")))
-    model = sentiment_pipeline().fit(r.where(F.col("split") == "train"))
+    model = tuned_sentiment_model(r.where(F.col("split") == "train"))
     scored = model.transform(r)
     from pyspark.ml.functions import vector_to_array
 

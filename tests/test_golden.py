@@ -308,3 +308,107 @@ def test_idle_runs_small_blocks_match(spark, sf001):
     b = {tuple(r) for r in idle_runs(m, chat.KEY, "chatCreateTime", "id", 1_800_000, block_ms=1_800_000)
          .select("id", "running").collect()}
     assert a == b
+
+
+def test_review_sentiment_beats_majority_on_held_out(spark):
+    import os
+    from eventide.plans import reviews
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    r = reviews.review_sentiment(spark, base).where("split = 'test'").toPandas()
+    majority = max(r.label.mean(), 1 - r.label.mean())
+    accuracy = (r.label == r.prediction).mean()
+    assert len(r) > 100 and accuracy > majority
+    assert r.p_positive.between(0, 1).all()
+
+
+def test_review_csv_header_skipped(spark, tmp_path):
+    from eventide.plans import reviews
+    p = tmp_path / "reviews.csv"
+    # Made-up review lines for the test.
+    p.write_text('label,review\n1,"clean room, kind staff"\n0,noisy\n1,\n', encoding="utf-8")
+    rows = reviews.read_review_csv(spark, str(p)).collect()
+    assert [(r.label, r.review) for r in rows] == [(1, "clean room, kind staff"), (0, "noisy"), (1, None)]
+
+
+def test_behavior_csv_round_trip(spark, tmp_path):
+    ub = [(1, 10, 100, "pv", 1709222400), (2, None, 101, "PV", 1709222401), (3, 12, None, None, None)]
+    p = tmp_path / "behavior.csv"
+    p.write_text("1,10,100,pv,1709222400\n2,,101,PV,1709222401\n3,12,,,\n", encoding="utf-8")
+    rows = shop.read_behavior_csv(spark, str(p)).collect()
+    assert [tuple(r) for r in rows] == ub
+
+
+def test_avro_export_round_trip(spark, sf001):
+    from eventide.plans import exports
+    back = exports.avro_export(spark, sf001)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, keyed.chat_normalize(spark, sf001).collect()), key=repr)
+
+
+def test_raw_landing_brute_force(spark, odd):
+    import json
+    import os
+
+    import pyarrow.parquet as pq
+    feed = pq.read_table(os.path.join(odd, "message_feed.parquet")).to_pandas()
+    want = {}
+    for _, r in feed.iterrows():
+        try:
+            obj = json.loads(r["value"])
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        conv = {}
+        for k, v in obj.items():
+            if v is None:
+                conv[k] = None
+            elif isinstance(v, str):
+                conv[k] = v
+            elif isinstance(v, bool):
+                conv[k] = "true" if v else "false"
+            elif isinstance(v, (dict, list)):
+                conv[k] = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+            else:
+                conv[k] = json.dumps(v)
+        want[(int(r["kafka_partition"]), int(r["kafka_offset"]))] = conv
+    from eventide.plans import warehouse
+    got = {(r.kafka_partition, r.kafka_offset): dict(r.fields) for r in warehouse.raw_landing(spark, odd).collect()}
+    assert got == want
+
+
+def test_alert_json_records(spark, sf001):
+    import json
+    recs = {r.id: json.loads(r.value) for r in alerts.alert_json_publish(spark, sf001).collect()}
+    rows = {r.id: r for r in alerts.keyword_alerts(spark, sf001).collect()}
+    assert recs.keys() == rows.keys() and recs
+    for i, v in recs.items():
+        a = rows[i]
+        assert set(v) == {"wxId", "talker", "roomMsgWxId", "chatCreateTime", "content", "isSend"}
+        assert (v["wxId"], v["talker"], v["roomMsgWxId"], v["chatCreateTime"], v["content"], v["isSend"]) == \
+            (a.wx_id, a.talker, a.sender, a.chat_create_time, a.content, a.is_send)
+
+
+def test_feed_replay_starts(spark, odd):
+    from eventide.plans import warehouse
+    allr = warehouse.feed_replay(spark, odd)
+    assert warehouse.feed_replay(spark, odd, "latest").count() == 0
+    stamps = sorted(r.kafka_ts for r in allr.select("kafka_ts").collect())
+    t = stamps[len(stamps) // 2]
+    assert warehouse.feed_replay(spark, odd, t).count() == allr.where(F.col("kafka_ts") >= F.lit(t)).count()
+    got = warehouse.feed_replay(spark, odd, {0: 5}).count()
+    assert got == allr.where("kafka_partition <> 0 OR kafka_offset >= 5").count()
+
+
+def test_feed_rejects_reasons(spark, tmp_path):
+    import datetime as dt
+    # Made-up raw topic records for the test.
+    vals = ['', '   ', 'null', '{"id": 1, "chatCreateTime": "17"', 'heartbeat 1', '{"id": 2}',
+            '{"id": 3, "chatCreateTime": 1.5}', '{"id": 4, "chatCreateTime": "1709222400000", "talker": " x"}']
+    rows = [("t", 0, i, dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), v) for i, v in enumerate(vals)]
+    rows.append(rows[-1])
+    from eventide.plans import warehouse
+    d = write_tables(spark, tmp_path, {"message_feed": (rows, "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, value string")})
+    rej = {r.kafka_offset: r.reason for r in warehouse.feed_rejects(spark, d).collect()}
+    assert rej == {0: "empty", 1: "empty", 2: "not_object", 3: "not_object", 4: "not_object", 5: "bad_time", 6: "bad_time"}
+    ok = warehouse.json_ingest(spark, d).collect()
+    assert [(r.id, r.chat_create_time, r.talker) for r in ok] == [(4, 1709222400000, " x")]
