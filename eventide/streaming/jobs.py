@@ -99,8 +99,13 @@ _DAY = WindowSpec(MS_PER_DAY, MS_PER_DAY, offset_ms=MS_PER_DAY - BUSINESS_OFFSET
 
 
 def daily_chat_pv_handler(root: str) -> WatermarkedWindows:
+    """Daily counts; each trigger (every 10 s in production) also refreshes the running totals
+    of the open days it changed."""
     return WatermarkedWindows(root, ["wx_id", "talker", "sender"], "event_ms", ["id"], _DAY, delay_ms=5 * MS_PER_SECOND,
-                              key_types="wx_id string, talker string, sender string")
+                              key_types="wx_id string, talker string, sender string", emit_updates=True)
+
+
+REFRESH_EVERY = {"processingTime": "10 seconds"}
 
 
 def daily_chat_pv_result(spark: SparkSession, handler: WatermarkedWindows) -> DataFrame:

@@ -51,7 +51,8 @@ class WatermarkedWindows:
 
     def __init__(self, root: str, keys: Sequence[str], event_ms: str, order: Sequence[str], window: WindowSpec,
                  delay_ms: int, lateness_ms: int = 0, distinct: str | None = None, late_columns: Sequence[str] = (),
-                 key_types: str = "", rows_per_block: int = 1 << 20, count_if: str | None = None):
+                 key_types: str = "", rows_per_block: int = 1 << 20, count_if: str | None = None,
+                 emit_updates: bool = False):
         self.tables = BatchTables(root)
         self.keys = list(keys)
         self.event_ms = event_ms
@@ -64,6 +65,7 @@ class WatermarkedWindows:
         self.key_types = key_types
         self.rows_per_block = rows_per_block
         self.count_if = count_if
+        self.emit_updates = emit_updates
 
     # -- schemas of the state tables
     def _delta_schema(self) -> str:
@@ -94,6 +96,8 @@ class WatermarkedWindows:
             else:
                 deltas = counted.groupBy(*self.keys, "window_end_ms").agg(F.count(F.lit(1)).alias("n"))
             self.tables.write("deltas", deltas, batch_id)
+            if self.emit_updates:
+                self._write_updates(spark, batch_id)
             late = pairs.where(F.col("_status") == DROPPED)
             if self.count_if:
                 late = late.where(F.col(self.count_if))
@@ -108,6 +112,22 @@ class WatermarkedWindows:
         finally:
             rows.unpersist()
 
+    def _write_updates(self, spark: SparkSession, batch_id: int) -> None:
+        """Running totals, as of this batch, of every key and window this batch changed."""
+        everything = self.tables.read(spark, "deltas", self._delta_schema(), before=batch_id + 1)
+        touched = everything.where(F.col("batch_id") == batch_id).select(*self.keys, "window_end_ms").distinct()
+        from eventide.operators.scans import _null_safe_join
+
+        totals = self._totals(everything.drop("batch_id"))
+        marked = touched.withColumn("_touched", F.lit(True))
+        joined = _null_safe_join(totals, marked, self.keys + ["window_end_ms"])
+        self.tables.write("updates", joined.where(F.col("_touched")).drop("_touched"), batch_id)
+
+    def updates(self, spark: SparkSession) -> DataFrame:
+        """Every refresh: ``keys, window_end_ms, value, batch_id`` (the running total at that batch)."""
+        schema = self.key_types + (", " if self.key_types else "") + "window_end_ms long, value long"
+        return self.tables.read(spark, "updates", schema)
+
     def _emit(self, spark: SparkSession, batch_id: int, prev_hwm, hwm) -> None:
         if hwm is None:
             return
