@@ -361,6 +361,12 @@ FROM x
 """
 
 
+def write_late_split(events: DataFrame, counted_path: str, late_path: str, mode: str = "overwrite") -> None:
+    """Write classified messages: dropped ones to the late table, the rest to the counted table."""
+    events.where(F.col("status") == DROPPED).drop("status").write.mode(mode).parquet(late_path)
+    events.where(F.col("status") != DROPPED).write.mode(mode).parquet(counted_path)
+
+
 def dropped_late_events(spark: SparkSession, tables: str, **kw) -> DataFrame:
     """Only the dropped messages: the late table's content."""
     return late_events(spark, tables, **kw).where(F.col("status") == DROPPED).drop("status")

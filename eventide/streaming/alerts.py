@@ -68,15 +68,26 @@ class KeywordAlertStream:
             candidates = candidates.where(F.col("content").isNotNull() & (F.length("content") > 0)) \
                 .withColumn("_clean", clean_text("content"))
             log = self.tables.read(spark, "changes", CHANGE_COLUMNS, before=batch_id + 1).drop("batch_id")
-            hits = matches(candidates, cleaned_intervals(log), "_clean", "chat_create_time").select(
-                "id", "wx_id", "talker", "sender", "chat_create_time", "content", "is_send").dropDuplicates(["id"])
+            matched = matches(candidates, cleaned_intervals(log), "_clean", "chat_create_time").persist()
+            hits = matched.select("id", "wx_id", "talker", "sender", "chat_create_time", "content", "is_send") \
+                .dropDuplicates(["id"])
             alerted = self.tables.read(spark, "alerts", ALERT_COLUMNS, before=batch_id).select("id")
             fresh = hits.join(alerted, "id", "left_anti")
             body = F.struct(F.col("wx_id").alias("wxId"), "talker", F.col("sender").alias("roomMsgWxId"),
                             F.col("chat_create_time").alias("chatCreateTime"), "content", F.col("is_send").alias("isSend"))
             self.tables.write("alerts", fresh.withColumn("value", F.to_json(body, {"ignoreNullFields": "false"})), batch_id)
+            # Keyed store of flagged messages: the words each message matched (last write per id wins).
+            words = matched.join(fresh.select("id"), "id").groupBy("id") \
+                .agg(F.sort_array(F.collect_set("word")).alias("words"))
+            self.tables.write("flagged", words.withColumn("match_count", F.size("words")), batch_id)
+            matched.unpersist()
         finally:
             batch.unpersist()
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         return self.tables.read(spark, "alerts", ALERT_COLUMNS).drop("batch_id")
+
+    def flagged(self, spark: SparkSession) -> DataFrame:
+        t = self.tables.read(spark, "flagged", "id long, words array<string>, match_count int")
+        return t.groupBy("id").agg(F.max_by(F.struct("words", "match_count"), "batch_id").alias("_r")) \
+            .select("id", "_r.words", "_r.match_count")
