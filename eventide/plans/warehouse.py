@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, MS_PER_SECOND, local_date, local_day_start_ms
+from eventide.functions.time import MS_PER_DAY, MS_PER_MINUTE, MS_PER_SECOND, local_date, local_day_start_ms
 from eventide.operators.lateness import DROPPED, arrival_watermarks, lateness_status
 from eventide.operators.scans import block_of
 from eventide.sources.feed import distinct_records, replay_from, split_feed, with_fields
@@ -69,7 +69,7 @@ FEED_REPLAY_SQL = "SELECT topic, kafka_partition, kafka_offset, kafka_ts::TIMEST
 
 
 def classify_arrivals(accepted: DataFrame, delay_ms: int = 30 * MS_PER_SECOND, lateness_ms: int = 5 * MS_PER_MINUTE,
-                      block_ms: int = MS_PER_HOUR) -> DataFrame:
+                      block_ms: int = MS_PER_MINUTE) -> DataFrame:
     """Add ``watermark`` (arrival-order prefix max of event time minus delay) and ``status`` for
     the record's UTC+8 day window. Blocks are ``block_ms`` slots of arrival time."""
     wm = arrival_watermarks(accepted, [F.col("kafka_ts"), F.col("kafka_partition"), F.col("kafka_offset")],
@@ -86,7 +86,7 @@ def daily_group_summary(detail: DataFrame) -> DataFrame:
 
 
 def chat_warehouse(spark: SparkSession, tables: str, delay_ms: int = 30 * MS_PER_SECOND,
-                   lateness_ms: int = 5 * MS_PER_MINUTE, block_ms: int = MS_PER_HOUR) -> DataFrame:
+                   lateness_ms: int = 5 * MS_PER_MINUTE, block_ms: int = MS_PER_MINUTE) -> DataFrame:
     """The warehouse's daily summary: non-late group messages per day, account, group, sender."""
     accepted, _ = split_feed(read_table(spark, tables, "message_feed"))
     classified = classify_arrivals(accepted, delay_ms, lateness_ms, block_ms)
