@@ -159,8 +159,10 @@ def filter_group(spark: SparkSession, tables: str, user_id: int | None = None) -
 
 
 def filter_group_sql(spark: SparkSession, tables: str, user_id: int | None = None) -> DataFrame:
-    """The same rows as :func:`filter_group`, through Spark SQL."""
-    read_table(spark, tables, "user_behavior").createOrReplaceTempView("user_behavior")
+    """The same rows as :func:`filter_group`, through Spark SQL over a temporary view."""
+    from eventide.sources.topic import register_views
+
+    register_views(spark, tables, ["user_behavior"])
     target = str(int(user_id)) if user_id is not None else "(SELECT min(userId) FROM user_behavior)"
     return spark.sql(f"SELECT DISTINCT userId AS user_id, behavior FROM user_behavior WHERE userId = {target}")
 

@@ -137,7 +137,8 @@ def app_rows(raw_lines: DataFrame) -> DataFrame:
 
 
 def app_line_rejects(raw_lines: DataFrame) -> DataFrame:
-    return parse_app_events(raw_lines)[1]
+    """Invalid lines of a line stream, with the reason (write them from the same trigger)."""
+    return parse_app_events(raw_lines.drop("arrival"))[1]
 
 
 def channel_counts_handler(root: str) -> WatermarkedWindows:

@@ -63,3 +63,17 @@ def test_late_split(spark, sf001, tmp_path):
     counted = spark.read.parquet(str(tmp_path / "counted"))
     assert late.count() + counted.count() == events.count()
     assert late.count() == events.where("status = 'dropped'").count() > 0
+
+
+def test_text_lines_and_folder_publish(spark, sf001, tmp_path):
+    from eventide.plans import alerts
+    from eventide.sinks.topic import publish_folder
+    from eventide.sources.topic import kafka_partition_offsets, kafka_start_options, read_lines
+
+    out = str(tmp_path / "alerts")
+    recs = alerts.alert_json_publish(spark, sf001)
+    publish_folder(recs, out)
+    lines = read_lines(spark, out)
+    assert sorted(r.value for r in lines.collect()) == sorted(r.value for r in recs.collect())
+    assert kafka_start_options("earliest") == {"startingOffsets": "earliest"}
+    assert kafka_partition_offsets("chat", {0: 5, 3: -2}) == {"startingOffsets": '{"chat": {"0": 5, "3": -2}}'}
