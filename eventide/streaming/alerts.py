@@ -5,7 +5,8 @@ changes and messages in a single order and there is no race between two writers.
 
 * new changes are appended to the durable changelog (batch-partitioned), so a restart keeps
   the dictionary and new entries are seen without restarting;
-* new messages (ids not stored before) are appended to the message buffer;
+* new messages are appended to the message buffer, partitioned by event day (re-deliveries are
+  removed on the stream with :func:`dedupe`, whose state lives in the state store);
 * candidates are the new messages plus buffered messages at or after the earliest new change;
   they are matched against the validity intervals of the whole changelog, and alerts for ids
   not alerted before are written once, with their JSON record for the output topic.
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import clean_text
+from eventide.functions.time import MS_PER_DAY
 from eventide.operators.keywords import cleaned_intervals, matches
 from eventide.streaming.state import BatchTables
 
@@ -42,6 +44,11 @@ def tag_changes(changes: DataFrame) -> DataFrame:
                           F.col("id").alias("kw_id"), "word", "status", "ts", "seq")
 
 
+def dedupe(tagged: DataFrame) -> DataFrame:
+    """Drop re-delivered messages and re-sent changes across the whole stream."""
+    return tagged.dropDuplicates(["kind", "msg_id", "seq"])
+
+
 class KeywordAlertStream:
     def __init__(self, root: str):
         self.tables = BatchTables(root)
@@ -53,18 +60,19 @@ class KeywordAlertStream:
             changes = batch.where(F.col("kind") == "c").select(
                 F.col("kw_id").alias("id"), "word", "status", "ts", "seq").dropDuplicates(["seq"])
             self.tables.write("changes", changes, batch_id)
-            earlier = self.tables.read(spark, "messages", MESSAGE_COLUMNS, before=batch_id).select("id")
             new = batch.where((F.col("kind") == "m") & F.col("chat_create_time").isNotNull()).select(
                 F.col("msg_id").alias("id"), "wx_id", "talker", "sender", "chat_create_time", "content", "is_send") \
-                .dropDuplicates(["id"]).join(earlier, "id", "left_anti")
-            self.tables.write("messages", new, batch_id)
-            stored = self.tables.read(spark, "messages", MESSAGE_COLUMNS, before=batch_id + 1).drop("batch_id")
+                .dropDuplicates(["id"])
+            new = new.withColumn("_eday", F.floor(F.col("chat_create_time") / F.lit(MS_PER_DAY)).cast("long"))
+            self.tables.write("messages", new, batch_id, ("_eday",))
+            stored = self.tables.read(spark, "messages", MESSAGE_COLUMNS + ", _eday long", before=batch_id + 1)
             first_change = changes.agg(F.min(F.unix_millis("ts"))).first()[0]
             if first_change is None:
-                candidates = self.tables.read(spark, "messages", MESSAGE_COLUMNS, before=batch_id + 1) \
-                    .where(F.col("batch_id") == batch_id).drop("batch_id")
+                candidates = stored.where(F.col("batch_id") == batch_id)
             else:
-                candidates = stored.where(F.col("chat_create_time") >= F.lit(first_change))
+                candidates = stored.where((F.col("_eday") >= F.lit(first_change // MS_PER_DAY))
+                                          & (F.col("chat_create_time") >= F.lit(first_change)))
+            candidates = candidates.drop("batch_id", "_eday")
             candidates = candidates.where(F.col("content").isNotNull() & (F.length("content") > 0)) \
                 .withColumn("_clean", clean_text("content"))
             log = self.tables.read(spark, "changes", CHANGE_COLUMNS, before=batch_id + 1).drop("batch_id")

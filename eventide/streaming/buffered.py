@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import MS_PER_DAY
 from eventide.operators.lateness import arrival_watermarks
 from eventide.operators.scans import block_of, block_width
 from eventide.streaming.state import BatchTables
@@ -56,7 +57,8 @@ class LateFilteredBuffer:
             carried = F.lit(None).cast("long") if prev_hwm is None else F.lit(prev_hwm - self.delay_ms)
             wm = wm.withColumn("_wm", F.greatest(F.col("_inbatch"), carried))
             kept = wm.where(F.col("_wm").isNull() | (F.col(self.event_ms) >= F.col("_wm"))).select(*self.columns)
-            self.tables.write("kept", kept, batch_id)
+            kept = kept.withColumn("_eday", F.floor(F.col(self.event_ms) / F.lit(MS_PER_DAY)).cast("long"))
+            self.tables.write("kept", kept, batch_id, ("_eday",))
             batch_max = rows.agg(F.max(self.event_ms)).first()[0]
             known = [v for v in (prev_hwm, batch_max) if v is not None]
             hwm = max(known) if known else None
@@ -69,9 +71,11 @@ class LateFilteredBuffer:
             rows.unpersist()
 
     def _write_results(self, spark: SparkSession, batch_id: int, lo, hi, before: int | None) -> None:
-        buffered = self.tables.read(spark, "kept", self.schema, before=before).drop("batch_id")
+        buffered = self.tables.read(spark, "kept", self.schema + ", _eday long", before=before)
         if lo is not None:
-            buffered = buffered.where(F.col(self.event_ms) > F.lit(lo - self.reach_ms))
+            first_day = (lo - self.reach_ms) // MS_PER_DAY
+            buffered = buffered.where(F.col("_eday") >= F.lit(first_day)).where(F.col(self.event_ms) > F.lit(lo - self.reach_ms))
+        buffered = buffered.drop("batch_id", "_eday")
         self.tables.write("results", self.emit(buffered, lo, hi), batch_id)
 
     def finish(self, spark: SparkSession) -> None:

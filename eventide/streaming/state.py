@@ -17,8 +17,8 @@ class BatchTables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, self.path(name), batch_id)
+    def write(self, name: str, df: DataFrame, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
+        write_batch(df, self.path(name), batch_id, partition_cols)
 
     def read(self, spark: SparkSession, name: str, schema: str, before: int | None = None) -> DataFrame:
         """Committed batches of a table (only those with id < ``before`` when given)."""
@@ -28,7 +28,15 @@ class BatchTables:
         return df.where(F.col("batch_id") < before) if before is not None else df
 
     def last_value(self, spark: SparkSession, name: str, column: str, before: int):
-        """The ``column`` value written by the latest batch before ``before`` (None if none)."""
+        """The ``column`` value written by the latest batch before ``before`` (None if none).
+
+        Normally that is batch ``before - 1``, read from its own partition; only if it is missing
+        are earlier batches listed."""
+        previous = f"{self.path(name)}/batch_id={before - 1}"
+        if before > 0 and table_exists(spark, previous):
+            row = spark.read.schema(f"{column} long").parquet(previous).limit(1).collect()
+            if row:
+                return row[0][0]
         df = self.read(spark, name, f"{column} long", before)
         row = df.orderBy(F.col("batch_id").desc()).select(column).limit(1).collect()
         return row[0][0] if row else None

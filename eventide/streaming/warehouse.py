@@ -2,7 +2,8 @@
 
 Per batch (records in arrival order: kafka_ts, partition, offset):
 
-* records already landed (same partition and offset) are skipped;
+* re-delivered records (same partition and offset) are removed on the stream with
+  :func:`dedupe` (state-store backed), and again within the batch;
 * JSON objects land in the raw table as a string map; other records and records without an
   integer event time go to the rejects table with their raw value and reason;
 * accepted records become typed, normalized detail rows;
@@ -33,6 +34,11 @@ DETAIL_SCHEMA = ("kafka_partition int, kafka_offset long, kafka_ts timestamp, id
                  "content string, status int, talker_id string, msg_seq string, create_time string, update_time string")
 
 
+def dedupe(records: DataFrame) -> DataFrame:
+    """Drop re-delivered records across the whole stream."""
+    return records.dropDuplicates(FEED_COORDS)
+
+
 class WarehouseLoader:
     def __init__(self, root: str, delay_ms: int = 30 * MS_PER_SECOND, lateness_ms: int = 5 * MS_PER_MINUTE):
         self.tables = BatchTables(root)
@@ -41,12 +47,9 @@ class WarehouseLoader:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = self.tables.read(spark, "coords", "kafka_partition int, kafka_offset long", before=batch_id) \
-            .select(*FEED_COORDS)
-        records = batch.dropDuplicates(FEED_COORDS).join(seen, FEED_COORDS, "left_anti")
+        records = batch.dropDuplicates(FEED_COORDS)
         parsed = with_fields(records).withColumn("_reason", reject_reason()).persist()
         try:
-            self.tables.write("coords", parsed.select(*FEED_COORDS), batch_id)
             self.tables.write("raw", parsed.where(F.col("fields").isNotNull())
                               .select(*FEED_COORDS, "kafka_ts", "fields"), batch_id)
             self.tables.write("rejects", parsed.where(F.col("_reason").isNotNull())

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import MS_PER_DAY
 from eventide.operators.lateness import DROPPED, arrival_watermarks, lateness_status
 from eventide.operators.scans import block_of, block_width
 from eventide.streaming.state import BatchTables
@@ -70,7 +71,20 @@ class WatermarkedWindows:
     # -- schemas of the state tables
     def _delta_schema(self) -> str:
         base = self.key_types + (", " if self.key_types else "") + "window_end_ms long"
-        return base + (", value string" if self.distinct else ", n long")
+        return base + (", value string" if self.distinct else ", n long") + ", _wday long"
+
+    @staticmethod
+    def _day(ms) -> int:
+        return ms // MS_PER_DAY
+
+    def _window_days(self, close_lo, close_hi):
+        """Filter on the day partition for windows closing in (close_lo, close_hi]."""
+        cond = F.lit(True)
+        if close_lo is not None:
+            cond = cond & (F.col("_wday") >= F.lit(self._day(close_lo + 1 - self.lateness_ms)))
+        if close_hi is not None:
+            cond = cond & (F.col("_wday") <= F.lit(self._day(close_hi + 1 - self.lateness_ms)))
+        return cond
 
     def _closes_at(self):
         return F.col("window_end_ms") - F.lit(1) + F.lit(self.lateness_ms)
@@ -95,7 +109,8 @@ class WatermarkedWindows:
                 deltas = counted.select(*self.keys, "window_end_ms", F.col(self.distinct).cast("string").alias("value")).distinct()
             else:
                 deltas = counted.groupBy(*self.keys, "window_end_ms").agg(F.count(F.lit(1)).alias("n"))
-            self.tables.write("deltas", deltas, batch_id)
+            deltas = deltas.withColumn("_wday", F.floor(F.col("window_end_ms") / F.lit(MS_PER_DAY)).cast("long"))
+            self.tables.write("deltas", deltas, batch_id, ("_wday",))
             if self.emit_updates:
                 self._write_updates(spark, batch_id)
             late = pairs.where(F.col("_status") == DROPPED)
@@ -115,10 +130,13 @@ class WatermarkedWindows:
     def _write_updates(self, spark: SparkSession, batch_id: int) -> None:
         """Running totals, as of this batch, of every key and window this batch changed."""
         everything = self.tables.read(spark, "deltas", self._delta_schema(), before=batch_id + 1)
-        touched = everything.where(F.col("batch_id") == batch_id).select(*self.keys, "window_end_ms").distinct()
+        mine = everything.where(F.col("batch_id") == batch_id)
+        days = [r[0] for r in mine.select("_wday").distinct().collect()]
+        everything = everything.where(F.col("_wday").isin(days))
+        touched = mine.select(*self.keys, "window_end_ms").distinct()
         from eventide.operators.scans import _null_safe_join
 
-        totals = self._totals(everything.drop("batch_id"))
+        totals = self._totals(everything.drop("batch_id", "_wday"))
         marked = touched.withColumn("_touched", F.lit(True))
         joined = _null_safe_join(totals, marked, self.keys + ["window_end_ms"])
         self.tables.write("updates", joined.where(F.col("_touched")).drop("_touched"), batch_id)
@@ -132,10 +150,12 @@ class WatermarkedWindows:
         if hwm is None:
             return
         now = hwm - self.delay_ms
+        prev = None if prev_hwm is None else prev_hwm - self.delay_ms
         closed = self._closes_at() <= F.lit(now)
-        if prev_hwm is not None:
-            closed = closed & (self._closes_at() > F.lit(prev_hwm - self.delay_ms))
-        deltas = self.tables.read(spark, "deltas", self._delta_schema(), before=batch_id + 1).where(closed)
+        if prev is not None:
+            closed = closed & (self._closes_at() > F.lit(prev))
+        deltas = self.tables.read(spark, "deltas", self._delta_schema(), before=batch_id + 1) \
+            .where(self._window_days(prev, now)).where(closed)
         self.tables.write("closed", self._totals(deltas), batch_id)
 
     def _totals(self, deltas: DataFrame) -> DataFrame:
@@ -150,7 +170,8 @@ class WatermarkedWindows:
             return
         hwm = self.tables.last_value(spark, "hwm", "hwm", last + 1)
         open_ = self._closes_at() > F.lit(hwm - self.delay_ms) if hwm is not None else F.lit(True)
-        deltas = self.tables.read(spark, "deltas", self._delta_schema()).where(open_)
+        days = self._window_days(hwm - self.delay_ms, None) if hwm is not None else F.lit(True)
+        deltas = self.tables.read(spark, "deltas", self._delta_schema()).where(days).where(open_)
         self.tables.write("closed", self._totals(deltas), last + 1)
 
     def closed(self, spark: SparkSession) -> DataFrame:
