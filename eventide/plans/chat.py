@@ -135,7 +135,7 @@ FROM messages
 """
 
 
-def write_routes(routed: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_routes(routed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write each route to its own folder (``route=room``, ``route=private``)."""
     routed.write.mode(mode).partitionBy("route").parquet(path)
 
@@ -361,7 +361,7 @@ FROM x
 """
 
 
-def write_late_split(events: DataFrame, counted_path: str, late_path: str, mode: str = "overwrite") -> None:
+def write_late_split(events: DataFrame, counted_path: str, late_path: str, mode: str = "errorifexists") -> None:
     """Write classified messages: dropped ones to the late table, the rest to the counted table."""
     events.where(F.col("status") == DROPPED).drop("status").write.mode(mode).parquet(late_path)
     events.where(F.col("status") != DROPPED).write.mode(mode).parquet(counted_path)

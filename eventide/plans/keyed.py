@@ -62,7 +62,7 @@ def bucketed_row_keys(spark: SparkSession, tables: str, buckets: int = 21) -> Da
     return staged.select("id", "bucket", key.alias("row_key"))
 
 
-def write_bucketed(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_bucketed(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows partitioned by day and bucket (``day=yyyyMMdd/bucket=N``)."""
     rows.withColumn("day", F.split("row_key", "_").getItem(1)).write.mode(mode).partitionBy("day", "bucket").parquet(path)
 

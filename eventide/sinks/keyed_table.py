@@ -1,8 +1,9 @@
 """A versioned keyed table on Parquet: puts are appended per batch, reads resolve the latest.
 
-``put`` appends cell puts under the batch's partition (idempotent per batch id). ``snapshot``
-keeps the value with the largest (batch, version) per (row_key, cell). ``compact`` rewrites the
-snapshot to a new location so reads stay cheap as batches accumulate.
+``put`` writes cell puts as batch ``n`` (idempotent per batch id, see
+:mod:`eventide.sinks.batches`). ``snapshot`` keeps the value with the largest (batch, version)
+per (row_key, cell). ``compact`` writes the snapshot to a new location so reads stay cheap as
+batches accumulate.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.sinks.batches import table_exists, write_batch
+from eventide.sinks.batches import read_batches, table_exists, write_batch
 
 
 def put(puts: DataFrame, path: str, batch_id: int) -> None:
@@ -21,12 +22,13 @@ def put(puts: DataFrame, path: str, batch_id: int) -> None:
 def snapshot(spark: SparkSession, path: str) -> DataFrame:
     if not table_exists(spark, path):
         return spark.createDataFrame([], "row_key string, cell string, value string")
-    t = spark.read.parquet(path)
+    t = read_batches(spark, path, None)
     return t.groupBy("row_key", "cell").agg(
         F.max_by("value", F.struct("batch_id", "version")).alias("value"))
 
 
 def compact(spark: SparkSession, path: str, target: str) -> None:
     """Write the current snapshot as a single batch table at a new location ``target``."""
-    snap = snapshot(spark, path).withColumn("version", F.struct(F.lit(0).alias("v")))
+    snap = snapshot(spark, path).withColumn(
+        "version", F.struct(F.lit(None).cast("string").alias("updateTime"), F.lit(0).cast("long").alias("id")))
     write_batch(snap, target, 0)

@@ -41,7 +41,9 @@ def start_upserts(counts: DataFrame, path: str, checkpoint: str, trigger: dict |
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The keyed table's current content: per key, the row of the latest batch."""
-    t = spark.read.schema(schema + ", batch_id long").parquet(path)
+    from eventide.sinks.batches import read_batches
+
+    t = read_batches(spark, path, schema)
     others = [c for c in t.columns if c not in keys and c != "batch_id"]
     best = t.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_r"))
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])

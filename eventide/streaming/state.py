@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.sinks.batches import table_exists, write_batch
+from eventide.sinks.batches import read_batches, write_batch
 
 
 class BatchTables:
@@ -22,19 +22,15 @@ class BatchTables:
 
     def read(self, spark: SparkSession, name: str, schema: str, before: int | None = None) -> DataFrame:
         """Committed batches of a table (only those with id < ``before`` when given)."""
-        if not table_exists(spark, self.path(name)):
-            return spark.createDataFrame([], schema + ", batch_id long")
-        df = spark.read.schema(schema + ", batch_id long").parquet(self.path(name))
-        return df.where(F.col("batch_id") < before) if before is not None else df
+        return read_batches(spark, self.path(name), schema, before=before)
 
     def last_value(self, spark: SparkSession, name: str, column: str, before: int):
         """The ``column`` value written by the latest batch before ``before`` (None if none).
 
         Normally that is batch ``before - 1``, read from its own partition; only if it is missing
         are earlier batches listed."""
-        previous = f"{self.path(name)}/batch_id={before - 1}"
-        if before > 0 and table_exists(spark, previous):
-            row = spark.read.schema(f"{column} long").parquet(previous).limit(1).collect()
+        if before > 0:
+            row = read_batches(spark, self.path(name), f"{column} long", only=before - 1).select(column).limit(1).collect()
             if row:
                 return row[0][0]
         df = self.read(spark, name, f"{column} long", before)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators.keyed import latest_cells
 from eventide.plans import chat, keyed
 from eventide.sinks import keyed_table
-from eventide.sinks.batches import read_batches, write_batch
+from eventide.sinks.batches import committed_batches, copy_committed, read_batches, write_batch
 
 
 def test_routes_written_to_own_folders(spark, odd, tmp_path):
@@ -52,8 +52,13 @@ def test_batch_writes_are_idempotent(spark, tmp_path):
     write_batch(df, path, 0)
     write_batch(df.where("id < 5"), path, 1)
     write_batch(df.where("id < 5"), path, 1)
-    t = read_batches(spark, path)
+    t = read_batches(spark, path, "id long, v long")
     assert t.count() == 15 and t.where("batch_id = 1").count() == 5
+    # An attempt that never committed (no _SUCCESS marker) is not read.
+    os.makedirs(os.path.join(path, "batch_id=1", "attempt=99999999999999999999"))
+    assert read_batches(spark, path, "id long, v long").count() == 15
+    copy_committed(spark, path, str(tmp_path / "copy"), "id long, v long")
+    assert sorted(committed_batches(spark, str(tmp_path / "copy"))) == [0, 1]
 
 
 def test_late_split(spark, sf001, tmp_path):
