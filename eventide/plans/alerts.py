@@ -38,8 +38,9 @@ SELECT id, word, seq, ts::TIMESTAMP AS valid_from, valid_to::TIMESTAMP AS valid_
 """
 
 
-def _texts(spark: SparkSession, tables: str) -> DataFrame:
-    m = messages(spark, tables, ["wxId", "talker", "roomMsgWxId", "chatCreateTime", "content", "isSend"])
+def _texts(spark: SparkSession, tables: str, require_time: bool = True) -> DataFrame:
+    m = messages(spark, tables, ["wxId", "talker", "roomMsgWxId", "chatCreateTime", "content", "isSend"],
+                 require_time=require_time)
     return m.where(F.col("content").isNotNull() & (F.length("content") > 0)) \
         .withColumn("_clean", clean_text("content"))
 
@@ -98,10 +99,11 @@ def alert_json_publish(spark: SparkSession, tables: str) -> DataFrame:
 
 def keyword_hits(spark: SparkSession, tables: str) -> DataFrame:
     """Occurrences (overlapping and nested included) of each currently enabled cleaned word in
-    each message's cleaned text."""
+    each message's cleaned text. The dictionary is the one after the last change, so messages
+    without an event time are matched too."""
     words = snapshot(read_table(spark, tables, "keyword_changes")).select(clean_text("word").alias("word")) \
         .where(F.length("word") > 0)
-    texts = _texts(spark, tables).select("id", "_clean")
+    texts = _texts(spark, tables, require_time=False).select("id", "_clean")
     return hit_counts(texts, words, "_clean").select("id", "word", "hits")
 
 
@@ -110,7 +112,7 @@ WITH c AS (SELECT DISTINCT * FROM keyword_changes),
 l AS (SELECT id, arg_max(word, (ts, seq)) AS word, arg_max(status, (ts, seq)) AS status FROM c GROUP BY id),
 w AS (SELECT DISTINCT regexp_replace(word, '[^\\p{L}\\p{Nd}]', '', 'g') AS word FROM l WHERE status),
 m AS (SELECT DISTINCT id, regexp_replace(content, '[^\\p{L}\\p{Nd}]', '', 'g') AS t FROM messages
-      WHERE chatCreateTime IS NOT NULL AND content IS NOT NULL AND content <> ''),
+      WHERE content IS NOT NULL AND content <> ''),
 p AS (SELECT m.id, w.word, m.t FROM m JOIN w ON w.word <> '' AND contains(m.t, w.word))
 SELECT id, word, (SELECT count(*) FROM range(1, length(t) - length(word) + 2) r(i)
                   WHERE substring(t, i::INTEGER, length(word)) = word) AS hits
