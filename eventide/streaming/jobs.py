@@ -39,6 +39,27 @@ def run_available(rows: DataFrame, handler, root: str, timeout_s: int = 900) ->
         raise RuntimeError(str(q.exception()))
 
 
+def drain(query: StreamingQuery, timeout_s: int = 900, poll_s: float = 0.5) -> None:
+    """Wait until a query has committed all available input, then stop it.
+
+    For queries that keep running after their input is exhausted (stateful operators in
+    processing-time mode keep scheduling empty batches for state expiry). Batches run in order,
+    so once no data is pending and an empty batch has completed, every data batch is committed.
+    """
+    import time
+
+    deadline = time.monotonic() + timeout_s
+    while query.isActive and time.monotonic() < deadline:
+        progress = query.lastProgress
+        if not query.status["isDataAvailable"] and progress is not None and progress["numInputRows"] == 0:
+            break
+        time.sleep(poll_s)
+    if query.isActive:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def messages_from_json(raw: DataFrame) -> DataFrame:
     """Typed chat rows from a stream of JSON message records (``value``)."""
     parsed = with_fields(raw.withColumn("kafka_partition", F.lit(0)).withColumn("kafka_offset", F.lit(0).cast("long"))
