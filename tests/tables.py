@@ -16,6 +16,7 @@ MESSAGE_COLUMNS = [c.split()[0] for c in MESSAGE_SCHEMA.split(", ")]
 
 
 def message(**kw):
+    """A chat message row made up for a test: defaults for every column, overridden by ``kw``."""
     row = {c: None for c in MESSAGE_COLUMNS}
     row.update({"type": 1, "createTime": "2024-03-01 00:00:00", "talker": "1@chatroom"})
     row.update(kw)

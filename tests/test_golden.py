@@ -1,4 +1,7 @@
-"""Worked cases and boundaries, each on small tables built by the test."""
+"""Worked cases and boundaries, each on small tables built by the test.
+
+All chat messages, keyword lists, topic records and reviews in these tests are made up for the
+tests."""
 
 import datetime as dt
 
@@ -129,7 +132,9 @@ def test_keyword_hits_example(spark, tmp_path):
 
 
 def test_keyword_changelog_states(spark, tmp_path):
-    t = lambda h: ts(f"2024-03-0{h} 00:00:00")
+    def t(day):
+        return ts(f"2024-03-0{day} 00:00:00")
+
     changes = [("k1", "alpha", True, t(1), 1), ("k1", "beta", True, t(2), 2), ("k1", "beta", False, t(3), 3),
                ("k1", "gamma", True, t(4), 4), ("k2", "shared", True, t(1), 5), ("k3", "shared", True, t(1), 6),
                ("k3", "shared", None, t(2), 7), ("k3", "shared", None, t(2), 7)]
