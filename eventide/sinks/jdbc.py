@@ -44,10 +44,13 @@ def upsert(df: DataFrame, url: str, table: str, keys: Sequence[str], properties:
     if key_types:
         writer = writer.option("createTableColumnTypes", key_types)
     writer.jdbc(url, staging, properties=properties or {})
-    cols = df.columns
+    _execute(spark, url, merge_statement(table, staging, df.columns, keys), properties)
+
+
+def merge_statement(table: str, staging: str, columns: Sequence[str], keys: Sequence[str]) -> str:
+    """One MERGE applying a staged batch: matched keys get the new values, new keys are inserted."""
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
-    merge = (f"MERGE INTO {table} t USING {staging} s ON {on} "
-             f"WHEN MATCHED THEN UPDATE SET {updates} "
-             f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
-    _execute(spark, url, merge, properties)
+    updates = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
+    return (f"MERGE INTO {table} t USING {staging} s ON {on} "
+            f"WHEN MATCHED THEN UPDATE SET {updates} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({', '.join('s.' + c for c in columns)})")

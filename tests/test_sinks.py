@@ -82,3 +82,13 @@ def test_text_lines_and_folder_publish(spark, sf001, tmp_path):
     assert sorted(r.value for r in lines.collect()) == sorted(r.value for r in recs.collect())
     assert kafka_start_options("earliest") == {"startingOffsets": "earliest"}
     assert kafka_partition_offsets("chat", {0: 5, 3: -2}) == {"startingOffsets": '{"chat": {"0": 5, "3": -2}}'}
+
+
+def test_merge_statement_for_summary_upserts():
+    from eventide.sinks.jdbc import merge_statement
+    sql = merge_statement("room_summary", "room_summary_staging", ["talker", "chat_date", "sender", "pv"],
+                          ["talker", "chat_date", "sender"])
+    assert sql == ("MERGE INTO room_summary t USING room_summary_staging s ON t.talker = s.talker AND "
+                   "t.chat_date = s.chat_date AND t.sender = s.sender WHEN MATCHED THEN UPDATE SET pv = s.pv "
+                   "WHEN NOT MATCHED THEN INSERT (talker, chat_date, sender, pv) "
+                   "VALUES (s.talker, s.chat_date, s.sender, s.pv)")
