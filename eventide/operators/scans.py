@@ -26,9 +26,16 @@ def block_width(df: DataFrame, col: Column, rows_per_block: int) -> tuple[int, i
     """(origin, width) so that ``(col - origin) div width`` gives blocks of about
     ``rows_per_block`` rows when values spread evenly. One small aggregate over one column."""
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    if row is None:
         return 0, 1
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    return width_for(row["lo"], row["hi"], row["n"], rows_per_block)
+
+
+def width_for(lo, hi, n, rows_per_block: int) -> tuple[int, int]:
+    """(origin, width) for ``n`` values spread over [lo, hi] in blocks of about ``rows_per_block``."""
+    if not n or lo is None:
+        return 0, 1
+    lo, hi, n = int(lo), int(hi), int(n)
     blocks = max(1, -(-n // max(1, rows_per_block)))
     width = max(1, -(-(hi - lo + 1) // blocks))
     return lo, width

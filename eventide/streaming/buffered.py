@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import MS_PER_DAY
 from eventide.operators.lateness import arrival_watermarks
-from eventide.operators.scans import block_of, block_width
+from eventide.operators.scans import block_of, width_for
 from eventide.streaming.state import BatchTables
 
 # (buffered rows, lower bound ms or None, upper bound ms or None) -> results for items in range
@@ -51,7 +51,8 @@ class LateFilteredBuffer:
         try:
             prev_hwm = self.tables.last_value(spark, "hwm", "hwm", batch_id)
             first = F.col(self.order[0])
-            origin, width = block_width(rows, first, self.rows_per_block)
+            lo, hi, n, batch_max = rows.agg(F.min(first), F.max(first), F.count(first), F.max(self.event_ms)).first()
+            origin, width = width_for(lo, hi, n, self.rows_per_block)
             wm = arrival_watermarks(rows, [F.col(c) for c in self.order], block_of(first, origin, width),
                                     self.event_ms, self.delay_ms, out="_inbatch")
             carried = F.lit(None).cast("long") if prev_hwm is None else F.lit(prev_hwm - self.delay_ms)
@@ -59,7 +60,6 @@ class LateFilteredBuffer:
             kept = wm.where(F.col("_wm").isNull() | (F.col(self.event_ms) >= F.col("_wm"))).select(*self.columns)
             kept = kept.withColumn("_eday", F.floor(F.col(self.event_ms) / F.lit(MS_PER_DAY)).cast("long"))
             self.tables.write("kept", kept, batch_id, ("_eday",))
-            batch_max = rows.agg(F.max(self.event_ms)).first()[0]
             known = [v for v in (prev_hwm, batch_max) if v is not None]
             hwm = max(known) if known else None
             self.tables.write("hwm", spark.createDataFrame([(hwm,)], "hwm long"), batch_id)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import MS_PER_DAY, MS_PER_MINUTE, MS_PER_SECOND, local_date, local_day_start_ms
 from eventide.operators.lateness import DROPPED, arrival_watermarks, lateness_status
-from eventide.operators.scans import block_of, block_width
+from eventide.operators.scans import block_of, width_for
 from eventide.sources.feed import FEED_COORDS, reject_reason, typed_messages, with_fields
 from eventide.streaming.state import BatchTables
 
@@ -58,7 +58,9 @@ class WarehouseLoader:
             self.tables.write("detail", detail, batch_id)
             prev_hwm = self.tables.last_value(spark, "hwm", "hwm", batch_id)
             order_ms = F.unix_millis("kafka_ts")
-            origin, width = block_width(detail, order_ms, 1 << 20)
+            lo, hi, n, batch_max = detail.agg(F.min(order_ms), F.max(order_ms), F.count(order_ms),
+                                              F.max("chat_create_time")).first()
+            origin, width = width_for(lo, hi, n, 1 << 20)
             wm = arrival_watermarks(detail, [F.col("kafka_ts"), F.col("kafka_partition"), F.col("kafka_offset")],
                                     block_of(order_ms, origin, width), "chat_create_time", self.delay_ms, out="_in")
             carried = F.lit(None).cast("long") if prev_hwm is None else F.lit(prev_hwm - self.delay_ms)
@@ -70,7 +72,6 @@ class WarehouseLoader:
             group = kept.where(F.col("talker").contains("@chatroom") & F.col("sender").isNotNull() & (F.length("sender") > 0))
             self.tables.write("summary", group.groupBy(local_date("chat_create_time").alias("day"), "wx_id", "talker", "sender")
                               .agg(F.count(F.lit(1)).alias("messages")), batch_id)
-            batch_max = detail.agg(F.max("chat_create_time")).first()[0]
             known = [v for v in (prev_hwm, batch_max) if v is not None]
             self.tables.write("hwm", spark.createDataFrame([(max(known) if known else None,)], "hwm long"), batch_id)
             detail.unpersist()

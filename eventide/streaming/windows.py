@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import MS_PER_DAY
 from eventide.operators.lateness import DROPPED, arrival_watermarks, lateness_status
-from eventide.operators.scans import block_of, block_width
+from eventide.operators.scans import block_of, width_for
 from eventide.streaming.state import BatchTables
 
 
@@ -95,7 +95,8 @@ class WatermarkedWindows:
         try:
             prev_hwm = self.tables.last_value(spark, "hwm", "hwm", batch_id)
             first = F.col(self.order[0])
-            origin, width = block_width(rows, first, self.rows_per_block)
+            lo, hi, n, batch_max = rows.agg(F.min(first), F.max(first), F.count(first), F.max(self.event_ms)).first()
+            origin, width = width_for(lo, hi, n, self.rows_per_block)
             wm = arrival_watermarks(rows, [F.col(c) for c in self.order], block_of(first, origin, width),
                                     self.event_ms, self.delay_ms, out="_inbatch")
             carried = F.lit(None).cast("long") if prev_hwm is None else F.lit(prev_hwm - self.delay_ms)
@@ -119,7 +120,6 @@ class WatermarkedWindows:
             late = late.select(
                 *self.order, *self.late_columns, self.event_ms, "window_end_ms", "watermark")
             self.tables.write("late", late, batch_id)
-            batch_max = rows.agg(F.max(self.event_ms)).first()[0]
             hwm = max(v for v in (prev_hwm, batch_max) if v is not None) if (prev_hwm, batch_max) != (None, None) else None
             self.tables.write("hwm", spark.createDataFrame([(hwm,)], "hwm long"), batch_id)
             self._emit(spark, batch_id, prev_hwm, hwm)
