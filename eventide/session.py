@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,9 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused sub-folder of the shared folder for one run of one job."""
-    root = shared_dir(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new, unused sub-folder of the shared folder for one run of one job.
+
+    The folder is not created here: the first writer creates it, so writers that refuse to
+    overwrite can write to it directly."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
