@@ -8,8 +8,8 @@ is that component. Points come in order of time, so a document stops as soon as
 be earliest anywhere.
 
 Documents whose bags are equal are one class from the start. Of the rest, those that agree on all
-rows of a band meet in a bucket. Each bucket compares its members with its first one; only members
-that stay apart from it are then compared with the whole bucket. Every comparison that counts is
+rows of a band meet in a bucket. Each bucket compares its members with its first and last one; only
+members that stay apart from these are then compared with the whole bucket. Every comparison that counts is
 exact, on the full bags, and classes are the connected components of the links found.
 """
 
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm import wordhash
@@ -112,40 +112,27 @@ def _lists(values: np.ndarray) -> pa.Array:
 
 
 def _bagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's whole bag: its sorted shingles as 64-bit integers, repeats told apart by their number."""
+    """Each text's whole bag as 32-bit integers, a shingle's repeats told apart by their number."""
     for batch in batches:
         data, offsets = wordhash.text_bytes(batch.column("text"))
         for start, stop in wordhash.blocks(offsets):
             row, shingle, count = bags(wordhash.hashed_words(data[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start]))
             nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            key = np.repeat(shingle, count) + nth.astype(np.uint64) * wordhash.ODD
+            key = wordhash.mixed(np.repeat(shingle, count) + nth.astype(np.uint64) * wordhash.ODD).astype(np.uint32).view(np.int32)
             ends = np.searchsorted(np.repeat(row, count), np.arange(stop - start + 1))
-            members = [np.sort(key[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, stop - start), pa.array(members, pa.binary())], names=["id", "members"])
+            members = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, stop - start), members], names=["id", "members"])
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        alike = []
-        for a, b in zip(batch.column("members_a"), batch.column("members_b"), strict=True):
-            x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            both = np.sort(np.concatenate((x, y)), kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            alike.append(shared / (len(both) - shared))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(alike, pa.float64())], names=["a", "b", "similarity"])
-
-
-def _exact(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """``pairs (a, b)`` with the weighted Jaccard similarity of their whole bags."""
-    one = members.select(F.col("id").alias("a"), F.col("members").alias("members_a"))
-    two = members.select(F.col("id").alias("b"), F.col("members").alias("members_b"))
-    return pairs.join(one, "a").join(two, "b").mapInArrow(_compared, "a long, b long, similarity double")
+def _near(a: Column, b: Column) -> Column:
+    """Whether two sketches are close enough for a similarity of ``MIN_SIMILARITY``."""
+    return sum(F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(SKETCH_WORDS)) <= MAX_DIFFERENT_BITS
 
 
-def _near(a: str, b: str):
-    """Whether two sketches are close enough for a similarity of ``MIN_SIMILARITY``."""
-    different = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_WORDS))
-    return different <= MAX_DIFFERENT_BITS
+def _alike(a: Column, b: Column) -> Column:
+    """Whether two whole bags have a weighted Jaccard similarity of at least ``MIN_SIMILARITY``."""
+    shared = F.size(F.array_intersect(a, b))
+    return shared * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * (F.size(a) + F.size(b)) - 1e-6
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -159,45 +146,44 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
     signed = saved(docs.mapInArrow(_signed, SIGNATURE), "signatures")
-    named = signed.groupBy("bag").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
-    unique = saved(named, "bags")
-    copies = signed.select("doc_id", "bag").join(unique.filter("n > 1").select("bag", "id"), "bag").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+    named = signed.groupBy("bag").agg(F.min_by(F.struct("doc_id", "sketch", "bands"), "doc_id").alias("one"), F.count("*").alias("n"))
+    unique = saved(named.select("bag", "n", F.col("one.doc_id").alias("id"), "one.sketch", "one.bands"), "bags")
+    same = unique.filter("n > 1").select("bag", F.col("id").alias("b"))
+    copies = signed.select(F.col("doc_id").alias("a"), "bag").join(same.hint("merge"), "bag").select("a", "b")
 
+    # Joins with tables that grow with the corpus merge at every size, so the plan is the same at every size.
     rows = unique.select("id", F.explode("bands").alias("bucket"))
     firsts = rows.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    members = saved(rows.join(firsts, "bucket"), "buckets")
-    sketches = unique.select("id", "sketch")
-
-    def sketched(pairs: DataFrame) -> DataFrame:
-        """Distinct pairs whose sketches allow a link."""
-        x = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sa"))
-        y = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sb"))
-        different = sum(F.bit_count(F.col("sa")[k].bitwiseXOR(F.col("sb")[k])) for k in range(SKETCH_WORDS))
-        return pairs.distinct().join(x, "a").join(y, "b").filter(different <= MAX_DIFFERENT_BITS).select("a", "b")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Links among ``pairs``, by their whole bags; only texts in a pair are read again."""
-        pairs = saved(pairs, "pairs")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        held = saved(docs.join(needed, "doc_id", "left_semi").mapInArrow(_bagged, "id long, members binary"), "members")
-        return saved(_exact(pairs, held).filter(F.col("similarity") >= MIN_SIMILARITY).select("a", "b"), "links")
-
-    stars = members.filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    ends = members.filter("id <> last").select(F.col("id").alias("a"), F.col("last").alias("b"))
-    links = linked(sketched(stars.union(ends)))
+    members = saved(rows.join(firsts.hint("merge"), "bucket"), "buckets")
+    met = members.select(F.col("id").alias("doc_id")).distinct()
+    held = docs.join(met.hint("merge"), "doc_id", "left_semi").mapInArrow(_bagged, "id long, members array<int>")
+    held = saved(held.join(unique.select("id", "sketch").hint("merge"), "id"), "members")
+
+    ends = members.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b"))
+    pairs = ends.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    one, two = (held.select(F.col("id").alias(k), F.struct("members", "sketch").alias(f"of_{k}")).hint("merge") for k in "ab")
+    pairs = pairs.join(one, "a").join(two, "b")
+    linked = _near(F.col("of_a.sketch"), F.col("of_b.sketch")) & _alike(F.col("of_a.members"), F.col("of_b.members"))
+    links = saved(pairs.filter(linked).select("a", "b"), "links")
     found = connected_components(links)
 
-    # Members that are not yet with their bucket's first one meet the whole bucket.
+    # In each bucket, members that are not yet with the first one meet all others. A pair leaves the join only as a link.
     placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     centre = found.select(F.col("id").alias("first"), F.col("component").alias("centre"))
-    placed = placed.join(centre, "first", "left").withColumn("centre", F.coalesce("centre", "first"))
-    placed = saved(placed.join(sketches, "id").select("bucket", "id", "component", "centre", "sketch"), "placed")
-    apart, all_ = placed.filter("component <> centre").alias("x"), placed.alias("y")
-    rest = apart.join(
-        all_,
-        (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & _near("x", "y"),
-    ).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-    classes = connected_components(links.union(linked(rest)).union(copies))
+    placed = placed.join(centre, "first", "left").withColumn("apart", F.col("component") != F.coalesce("centre", "first"))
+    placed = saved(placed.select("bucket", "id", "component", "apart"), "placed")
+    open_buckets = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.max("apart").alias("open")).filter("open and n > 3")
+    placed = placed.join(open_buckets.select("bucket"), "bucket", "left_semi").join(held.hint("merge"), "id")
+    x, y = placed.filter("apart").alias("x"), placed.alias("y")
+    rest = x.join(
+        y.hint("merge"),
+        (F.col("x.bucket") == F.col("y.bucket"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (~F.col("y.apart") | (F.col("x.id") > F.col("y.id")))
+        & _near(F.col("x.sketch"), F.col("y.sketch"))
+        & _alike(F.col("x.members"), F.col("y.members")),
+    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    classes = connected_components(links.union(rest).union(copies))
     return (
         docs.select("doc_id").distinct()
         .join(classes.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
