@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from eventide.llm import near_dedup, quality
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.llm import licenses, line_templates, mixture, near_dedup, packing, quality, vector_dedup, warc
 from eventide.sources.tables import read_table
 
+#: Vocabulary file in the folder that TOKENIZER_DIR names.
+VOCABULARY = "word_bpe_49k.json"
+
+
+def vocabulary_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+def source_tree() -> list[Column]:
+    """Domain, language and source. A source's domain is its name without the closing number."""
+    return [F.regexp_replace("source", "[0-9]+$", ""), F.col("lang"), F.col("source")]
+
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and line-first verdict of every document."""
@@ -18,3 +33,39 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-duplicates of every document, and whether it is the one of its class to keep."""
     classes = near_dedup.near_duplicate_classes(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return classes.withColumn("kept", classes.doc_id == classes.class_id)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.license_scan(read_table(spark, tables_dir, "documents"))
+
+
+def template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that follow a template recurring across documents."""
+    return line_templates.without_templates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    return packing.packed(read_table(spark, tables_dir, "documents"), vocabulary_path())
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of a mixture evened out over domains, languages and sources, with their epochs."""
+    docs = mixture.mixed(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source"), source_tree())
+    return docs.select("doc_id", "lang", "source", "epochs")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of near-duplicate vectors within each label."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back: its payload's size, digest and kind of record."""
+    records = warc.archived(read_table(spark, tables_dir, "pages"))
+    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"), "target_uri",
+    )
