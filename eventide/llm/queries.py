@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import licenses, line_templates, mixture, near_dedup, packing, quality, vector_dedup, warc
+from eventide.llm import extraction, licenses, line_templates, mixture, near_dedup, packing, quality, vector_dedup, warc
 from eventide.sources.tables import read_table
 
 #: Vocabulary file in the folder that TOKENIZER_DIR names.
@@ -69,3 +69,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"), "target_uri",
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extracted(read_table(spark, tables_dir, "pages"))
