@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import extraction, licenses, line_templates, mixture, near_dedup, packing, quality, vector_dedup, warc
+from eventide.llm import extraction, licenses, line_templates, mixture, near_dedup, packing, quality, repeats, vector_dedup, warc
 from eventide.sources.tables import read_table
 
 #: Vocabulary file in the folder that TOKENIZER_DIR names.
@@ -74,3 +74,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return extraction.extracted(read_table(spark, tables_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps without passages of earlier documents."""
+    return repeats.without_repeats(read_table(spark, tables_dir, "documents"))
