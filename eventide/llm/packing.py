@@ -34,35 +34,33 @@ BINS = "fill int, pieces binary"
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
+class _Words(dict):
+    """Token ids of words as little-endian 32-bit integers, each worked out when first asked for."""
+
+    def __init__(self, encode: Callable) -> None:
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > WORDS_REMEMBERED:
+            self.clear()
+        lower = word.lower()
+        if lower != word and word.isascii() and "<" not in word:
+            ids = self[lower]  # the vocabulary is lower-case; "<" may start the name of a special token
+        elif len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]  # a full stop or comma behind a letter is a token of its own
+        else:
+            ids = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+
 @cache
 def _encoder(path: str) -> Callable[[str], bytes]:
-    """Token ids of a text as little-endian 32-bit integers, remembered word by word.
-
-    The vocabulary splits at white space before anything else, so a text's ids are those of its
-    words in a row."""
+    """Token ids of a text. The vocabulary splits at white space before anything else, so they are those of its words in a row."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    known: dict[str, bytes] = {}
-
-    def learn(words: list[str]) -> None:
-        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found, strict=True))
-
-    def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = {w for w in words if w not in known}
-        if new:
-            if len(known) > WORDS_REMEMBERED:
-                known.clear()
-                new = set(words)
-            # A full stop or comma behind a letter is a token of its own.
-            ended = {w for w in new if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()}
-            learn([w for w in {*(new - ended), *(w[:-1] for w in ended), ".", ","} if w not in known])
-            known.update((w, known[w[:-1]] + known[w[-1]]) for w in ended)
-        return b"".join(map(known.__getitem__, words))
-
-    return encode
+    known = _Words(Tokenizer.from_file(path).encode)
+    return lambda text: b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
