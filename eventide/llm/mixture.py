@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.quality import words_of
+from eventide.llm.quality import WORDED, words_of
+from eventide.llm.staging import saved
 
 #: Slots of equal width that the order of an epoch falls into; running sums go by slot.
 SLOT_BITS = 12
@@ -77,16 +78,18 @@ def mixed(
     budget by the documents on it. An input column called ``epochs`` is replaced. See ``leaf_budgets``.
     """
     path = F.array(*(F.coalesce(level.cast("string"), F.lit("")) for level in levels))
-    order = F.xxhash64(F.lit(seed), "epoch", "doc_id", "text")
+    order = lambda text: F.xxhash64(F.lit(seed), "epoch", "doc_id", text)
 
-    sized = docs.select("doc_id", "text", path.alias("path"), F.size(words_of(F.col("text"))).cast("long").alias("tokens")).filter("tokens > 0")
+    # Words are counted once; everything that follows needs a text's hash at most.
+    tokens = F.size(words_of(F.col("text"))).cast("long")
+    sized = saved(docs.select("doc_id", F.xxhash64("text").alias("text"), path.alias("path"), tokens.alias("tokens")), "sizes").filter("tokens > 0")
     leaves = sized.groupBy("path").agg(F.sum("tokens").alias("tokens"))
     plan = leaf_budgets(leaves, len(levels), total, max_epochs, targets, evenness)
     plan = plan.select("path", F.floor(F.col("budget") / F.col("tokens") + 1e-9).alias("epoch"), "budget", F.col("tokens").alias("held"))
     plan = plan.withColumn("part", F.greatest(F.col("budget") - F.col("epoch") * F.col("held"), F.lit(0.0))).select("path", "epoch", "part")
 
     # Where each leaf's order is cut: sums by slot find the slot, a running sum within it the document.
-    placed = sized.join(plan, "path").select("path", "part", "tokens", order.alias("place"))
+    placed = sized.join(plan, "path").select("path", "part", "tokens", order(F.col("text")).alias("place"))
     placed = placed.withColumn("slot", F.shiftright("place", 64 - SLOT_BITS))
     by_slot = placed.groupBy("path", "slot", "part").agg(F.sum("tokens").alias("tokens"))
     running = F.sum("tokens").over(Window.partitionBy("path").orderBy("slot"))
@@ -106,5 +109,5 @@ def mixed(
     plan = plan.join(cuts, "path", "left").select(F.col("path").alias("_path"), "epoch", "cut")
     own = [c for c in docs.columns if c != "epochs"]
     chosen = docs.withColumn("_path", path).join(plan, "_path")
-    taken = F.col("epoch") + F.when(order <= F.col("cut"), 1).otherwise(0)
-    return chosen.withColumn("epochs", taken.cast("int")).filter((F.col("epochs") > 0) & (F.size(words_of(F.col("text"))) > 0)).select(*own, "epochs")
+    taken = F.col("epoch") + F.when(order(F.xxhash64("text")) <= F.col("cut"), 1).otherwise(0)
+    return chosen.withColumn("epochs", taken.cast("int")).filter((F.col("epochs") > 0) & F.col("text").rlike(WORDED)).select(*own, "epochs")

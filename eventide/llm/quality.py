@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: White space between words.
 GAPS = r"[\x20\x09-\x0D]+"
+#: What a text or line with a word holds.
+WORDED = r"[^\x20\x09-\x0D]"
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Symbols, and the separators of menus, breadcrumb trails and tag lists.
@@ -124,7 +126,7 @@ def measured(
     whole = F.coalesce(F.col(text), F.lit(""))
 
     def with_lines(words: Column, lines: Column, good: Column) -> Column:
-        worded = F.filter(lines, lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+        worded = F.filter(lines, lambda x: x.rlike(WORDED))
         chars = F.length(F.array_join(words, ""))
         n = F.size(words).cast("long")
 
@@ -159,7 +161,11 @@ def measured(
 
 def cleaned(docs: DataFrame, **rules) -> DataFrame:
     """The documents that pass, with failing lines removed and ``n_chars`` recounted if present."""
-    out = measured(docs, **rules).filter("quality.kept").withColumn("text", F.col("quality.cleaned"))
+    judged = measured(docs, **rules)
+    others = [c for c in docs.columns if c not in ("text", "quality")]
+    # Unlike a condition, which Spark would work out once more before the columns, a generator judges each text once.
+    passed = F.explode(F.filter(F.array("quality"), lambda q: q["kept"])).alias("_passed")
+    out = judged.select(*others, *([docs["quality"]] if "quality" in docs.columns else []), passed).withColumn("text", F.col("_passed.cleaned"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
