@@ -14,6 +14,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(text) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.btrim(_col(text), F.lit(" \t\n\x0b\f\r"))
+
+
 def clean_text(text, noise_pattern: str = NOISE_PATTERN) -> Column:
     """Remove noise characters. Case and Unicode forms are kept, so matching stays exact."""
     return F.regexp_replace(_col(text), noise_pattern, "")

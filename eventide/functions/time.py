@@ -25,8 +25,8 @@ def _col(c) -> Column:
 
 
 def local_day_index(ms, offset_ms: int = BUSINESS_OFFSET_MS) -> Column:
-    """Days since 1970-01-01 of the local calendar date of an epoch-ms value."""
-    return F.floor((_col(ms) + F.lit(offset_ms)) / F.lit(MS_PER_DAY)).cast("int")
+    """Days since 1970-01-01 of the local calendar date of an epoch-ms value; null beyond the calendar."""
+    return F.floor(F.try_add(_col(ms), F.lit(offset_ms)) / F.lit(MS_PER_DAY)).try_cast("int")
 
 
 def local_date(ms, offset_ms: int = BUSINESS_OFFSET_MS) -> Column:

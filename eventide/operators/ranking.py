@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import fresh_dir
+
 
 def top_n(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..n within each group by ``order`` (ties must be broken by ``order``)."""
@@ -47,7 +49,10 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    # Written once: a second run of the range exchange could cut the partitions elsewhere.
+    path = fresh_dir(spark, "positions")
+    ranged.withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
+    tagged = spark.read.parquet(path)
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33)) \
                    .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

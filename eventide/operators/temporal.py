@@ -30,28 +30,28 @@ def latest_versions(versions: DataFrame, key: str, ts: str = "ts", seq: str = "s
 
 
 def as_of_join(probes: DataFrame, intervals: DataFrame, key: str, probe_ts: str, value_cols: list[str],
-               bucket_ms: int = MS_PER_DAY, broadcast_rows: int = 1_000_000) -> DataFrame:
+               bucket_ms: int = MS_PER_DAY) -> DataFrame:
     """Left join each probe to the interval of its key valid at ``probe_ts``.
 
     ``intervals`` carries ``key, valid_from, valid_to`` and ``value_cols``. Probes without a
     valid interval (before the first version, unknown or null key) get nulls.
     """
-    pms = F.unix_millis(F.col(probe_ts))
-    lo, hi = probes.agg(F.min(pms), F.max(pms)).first()
+    bucket = bucket_ms * 1000
+    at = F.unix_micros(F.col(probe_ts))
+    lo, hi = probes.agg(F.min(at), F.max(at)).first()
     if lo is None:
         lo = hi = 0
-    first_b, last_b = lo // bucket_ms, hi // bucket_ms
-    start = F.greatest(F.floor(F.unix_millis("valid_from") / bucket_ms).cast("long"), F.lit(first_b))
-    # valid_to is exclusive: the last bucket is that of valid_to - 1 ms.
-    stop = F.least(F.coalesce(F.floor((F.unix_millis("valid_to") - 1) / bucket_ms).cast("long"), F.lit(last_b)),
+    first_b, last_b = lo // bucket, hi // bucket
+    start = F.greatest(F.floor(F.unix_micros("valid_from") / bucket).cast("long"), F.lit(first_b))
+    # valid_to is exclusive: the last bucket is that of the microsecond before it.
+    stop = F.least(F.coalesce(F.floor((F.unix_micros("valid_to") - 1) / bucket).cast("long"), F.lit(last_b)),
                    F.lit(last_b))
     iv = intervals.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    iv = iv.where(start <= stop)  # the others end before the first probe or start after the last
     iv = iv.select(F.col(key).alias("_k"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
                    *value_cols, F.explode(F.sequence(start, stop)).alias("_b"))
     iv = iv.where(F.col("_b").isNotNull())
-    if iv.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        iv = F.broadcast(iv)
-    p = probes.withColumn("_b", F.floor(pms / bucket_ms).cast("long"))
+    p = probes.withColumn("_b", F.floor(at / bucket).cast("long"))
     cond = ((p[key] == iv["_k"]) & (p["_b"] == iv["_b"]) & (p[probe_ts] >= iv["_from"])
             & (iv["_to"].isNull() | (p[probe_ts] < iv["_to"])))
     joined = p.join(iv, cond, "left")

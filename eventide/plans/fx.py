@@ -58,10 +58,9 @@ def pair_average(spark: SparkSession, tables: str, block_ids: int = 1 << 20) ->
         .select(F.col("r_currency").alias("key"), "probe_id", "amount")
     p = p.withColumn("_blk", block_of(F.col("probe_id"), 0, block_ids))
     pos = blocked_running(p, ["key"], [F.col("probe_id")], "_blk", F.lit(1).cast("long"), "_pos")
-    pairs = pos.groupBy("key", ((F.col("_pos") + 1) / 2).cast("long").alias("pair")) \
+    pairs = pos.groupBy("key", F.expr("(_pos + 1) div 2").alias("pair")) \
         .agg(F.sum("amount").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    s = F.col("_s")
-    return pairs.where(F.col("_n") == 2).select("key", "pair", ((s - F.pmod(s, F.lit(2))) / 2).cast("long").alias("mean"))
+    return pairs.where(F.col("_n") == 2).select("key", "pair", F.expr("(_s - pmod(_s, 2)) div 2").alias("mean"))
 
 
 PAIR_AVERAGE_SQL = """

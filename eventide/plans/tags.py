@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.text import trimmed
 from eventide.operators.scans import block_of, blocked_running
 from eventide.sources.tables import read_table
 
 
 def tokens(lines: DataFrame) -> DataFrame:
     """One row per kept token: ``line_no, position, token``; tokens are trimmed, empty ones dropped."""
-    kept = F.filter(F.transform(F.split(F.col("value"), ",", -1), lambda x: F.trim(x)), lambda x: F.length(x) > 0)
+    kept = F.filter(F.transform(F.split(F.col("value"), ",", -1), trimmed), lambda x: F.length(x) > 0)
     return lines.select("line_no", F.posexplode(kept).alias("_p", "token")) \
         .select("line_no", (F.col("_p") + 1).alias("position"), "token")
 

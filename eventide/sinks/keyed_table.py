@@ -1,7 +1,7 @@
 """A versioned keyed table on Parquet: puts are appended per batch, reads resolve the latest.
 
 ``put`` writes cell puts as batch ``n`` (idempotent per batch id, see
-:mod:`eventide.sinks.batches`). ``snapshot`` keeps the value with the largest (batch, version)
+:mod:`eventide.sinks.batches`). ``snapshot`` keeps the value with the largest (version, batch)
 per (row_key, cell). ``compact`` writes the snapshot to a new location so reads stay cheap as
 batches accumulate.
 """
@@ -19,16 +19,18 @@ def put(puts: DataFrame, path: str, batch_id: int) -> None:
     write_batch(puts, path, batch_id)
 
 
+def _latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest put of each cell with its version, whatever the order in which batches came."""
+    newest = F.max_by(F.struct("value", "version"), F.struct("version", "batch_id")).alias("_put")
+    return read_batches(spark, path, None).groupBy("row_key", "cell").agg(newest).select("row_key", "cell", "_put.*")
+
+
 def snapshot(spark: SparkSession, path: str) -> DataFrame:
     if not table_exists(spark, path):
         return spark.createDataFrame([], "row_key string, cell string, value string")
-    t = read_batches(spark, path, None)
-    return t.groupBy("row_key", "cell").agg(
-        F.max_by("value", F.struct("batch_id", "version")).alias("value"))
+    return _latest(spark, path).drop("version")
 
 
 def compact(spark: SparkSession, path: str, target: str) -> None:
-    """Write the current snapshot as a single batch table at a new location ``target``."""
-    snap = snapshot(spark, path).withColumn(
-        "version", F.struct(F.lit(None).cast("string").alias("updateTime"), F.lit(0).cast("long").alias("id")))
-    write_batch(snap, target, 0)
+    """Write the current cells, with their versions, as a single batch table at a new location ``target``."""
+    write_batch(_latest(spark, path), target, 0)

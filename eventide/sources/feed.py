@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.text import trimmed
 from eventide.functions.time import integer_text
 
 FEED_COORDS = ["kafka_partition", "kafka_offset"]
@@ -29,7 +30,10 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 
 def with_fields(feed: DataFrame) -> DataFrame:
     """Add ``fields`` (the parsed map, null when the value is not one JSON object)."""
-    return feed.withColumn("fields", F.from_json(F.col("value"), "map<string,string>"))
+    # As the only item of an array: text behind the object, or a second one, then fails to parse or adds an item.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<map<string,string>>", strict)
+    return feed.withColumn("fields", F.when(F.size(items) == 1, F.get(items, 0)))
 
 
 def field(name: str) -> Column:
@@ -43,7 +47,7 @@ def int_field(name: str, as_type: str = "long") -> Column:
 def reject_reason() -> Column:
     """'empty', 'not_object', 'bad_time' or null (not a reject), in that order of precedence."""
     return (
-        F.when(F.trim(F.coalesce(F.col("value"), F.lit(""))) == "", F.lit(EMPTY))
+        F.when(trimmed(F.coalesce(F.col("value"), F.lit(""))) == "", F.lit(EMPTY))
         .when(F.col("fields").isNull(), F.lit(NOT_OBJECT))
         .when(int_field("chatCreateTime").isNull(), F.lit(BAD_TIME))
     )

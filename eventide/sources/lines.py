@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.text import trimmed
 from eventide.functions.time import parse_local_time
 
 INTEGER_PATTERN = r"^[+-]?\d+$"
 
 
 def line_fields(value: str = "value") -> Column:
-    return F.transform(F.split(F.col(value), ",", -1), lambda x: F.trim(x))
+    return F.transform(F.split(F.col(value), ",", -1), trimmed)
 
 
 def field_at(i: int) -> Column:

@@ -26,12 +26,11 @@ def start(rows: DataFrame, handler, root: str, trigger: dict | None = None) -> S
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def run_available(rows: DataFrame, handler, root: str, timeout_s: int = 900) -> None:
-    """Process everything available now, then return (raises if it does not finish in time)."""
+def run_available(rows: DataFrame, handler, root: str) -> None:
+    """Process everything available now, however long it takes, then return."""
     q = start(rows, handler, root)
     try:
-        if not q.awaitTermination(timeout_s):
-            raise TimeoutError("stream did not finish")
+        q.awaitTermination()
     finally:
         if q.isActive:
             q.stop()
@@ -39,7 +38,7 @@ def run_available(rows: DataFrame, handler, root: str, timeout_s: int = 900) ->
         raise RuntimeError(str(q.exception()))
 
 
-def drain(query: StreamingQuery, timeout_s: int = 900, poll_s: float = 0.5) -> None:
+def drain(query: StreamingQuery, poll_s: float = 0.5) -> None:
     """Wait until a query has committed all available input, then stop it.
 
     For queries that keep running after their input is exhausted (stateful operators in
@@ -48,8 +47,7 @@ def drain(query: StreamingQuery, timeout_s: int = 900, poll_s: float = 0.5) -> N
     """
     import time
 
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and time.monotonic() < deadline:
+    while query.isActive:
         progress = query.lastProgress
         if not query.status["isDataAvailable"] and progress is not None and progress["numInputRows"] == 0:
             break
@@ -224,7 +222,7 @@ def report_rows(raw: DataFrame) -> DataFrame:
 def city_risk_handler(root: str):
     from eventide.streaming.buffered import LateFilteredBuffer
 
-    return LateFilteredBuffer(root, "event_ms", ["arrival"], delay_ms=5 * MS_PER_SECOND, horizon_ms=0,
+    return LateFilteredBuffer(root, "event_ms", ["arrival"], delay_ms=5 * MS_PER_SECOND, horizon_ms=1,
                               reach_ms=14 * MS_PER_DAY,
                               columns=["city", "event_ms", "cn", "type", "other"],
                               schema="city string, event_ms long, cn int, type int, other string",
