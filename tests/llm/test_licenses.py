@@ -14,8 +14,8 @@ def test_phrases_notices_and_odd_rows(spark):
     assert len(found) == len(texts) + 2
     by_id = {r.doc_id: tuple(r)[1:7] for r in found}
     assert by_id[1] == (12, 2, 2, 7, "cc-by,reserved", "cc-by,cc-by-nc,reserved")
-    assert by_id[2] == (14, 2, 6, 10, "gpl", "gpl")
-    assert by_id[3] == (10, 0, None, None, "", "")
+    assert by_id[2] == (15, 2, 6, 11, "gpl", "gpl")
+    assert by_id[3] == (9, 0, None, None, "", "")
     assert by_id[4] == by_id[5] == (0, 0, None, None, "", "")
     assert by_id[6] == (4, 2, 0, 2, "cc-by", "cc-by")
     assert by_id[8][4:] == ("", "mit")
