@@ -1,8 +1,8 @@
 """Removal of re-delivered rows.
 
-Re-deliveries are exact copies of one record, so keeping any copy per key is exact. The
-de-duplication is a hash aggregate on the key: one shuffle on a near-unique key, which spreads
-evenly however skewed the other columns are.
+Re-deliveries are exact copies of one record, so distinct rows are distinct records. With the id
+among the columns this is a hash aggregate without values: one shuffle on a near-unique key, which
+spreads evenly however skewed the other columns are, and no sort.
 """
 
 from __future__ import annotations
@@ -29,4 +29,4 @@ def unique_messages(df: DataFrame, columns: Sequence[str] | None = None, require
     if columns is not None:
         keep = ["id"] + [c for c in columns if c != "id"]
         df = df.select(*keep)
-    return df.dropDuplicates(["id"])
+    return df.distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import MS_PER_MINUTE, MS_PER_SECOND, millis_ts, ts_millis
+from eventide.functions.time import MS_PER_MINUTE, MS_PER_SECOND, local_date, millis_ts, ts_millis
 from eventide.operators.windows import sliding_window_sums, tumbling_start
 from eventide.sources.lines import parse_ad_clicks, parse_app_events
 from eventide.sources.tables import read_table
@@ -69,6 +69,42 @@ FROM w GROUP BY ALL
 """
 
 
+#: Steps of the marketing funnel, in order.
+FUNNEL = ("click", "download", "install", "uninstall")
+
+
+def app_channel_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Users per channel who clicked, then downloaded, installed and uninstalled, by UTC+8 day of their first click.
+
+    A step counts from its earliest event at or after the step before it. Each step is a join and a
+    minimum per user and channel, so no user's events have to fit in one task.
+    """
+    key = ["user_id", "channel"]
+    events = app_event_ingest(spark, tables).select(*key, "behavior", ts_millis("event_time").alias("ms"))
+    of = lambda step: events.where(F.col("behavior") == step)
+    reached = of(FUNNEL[0]).groupBy(*key).agg(F.min("ms").alias("first")).withColumn("at", F.col("first"))
+    steps = reached.withColumn("step", F.lit(FUNNEL[0]))
+    for step in FUNNEL[1:]:
+        later = of(step).join(reached, key).where(F.col("ms") >= F.col("at"))
+        reached = later.groupBy(*key, "first").agg(F.min("ms").alias("at"))
+        steps = steps.unionByName(reached.withColumn("step", F.lit(step)))
+    users = lambda step, name: F.count_if(F.col("step") == step).alias(name)
+    return steps.groupBy(local_date("first").alias("day"), "channel").agg(
+        users("click", "clicked"), users("download", "downloaded"), users("install", "installed"), users("uninstall", "uninstalled"))
+
+
+APP_CHANNEL_FUNNEL_SQL = f"""
+WITH e AS (SELECT f[1] AS u, f[3] AS channel, f[2] AS b, f[4]::BIGINT AS ms FROM {_APP} WHERE {_APP_OK}),
+c AS (SELECT u, channel, min(ms) AS c FROM e WHERE b = 'click' GROUP BY ALL),
+d AS (SELECT u, channel, min(ms) AS d FROM e JOIN c USING (u, channel) WHERE b = 'download' AND ms >= c GROUP BY ALL),
+i AS (SELECT u, channel, min(ms) AS i FROM e JOIN d USING (u, channel) WHERE b = 'install' AND ms >= d GROUP BY ALL),
+x AS (SELECT u, channel, min(ms) AS x FROM e JOIN i USING (u, channel) WHERE b = 'uninstall' AND ms >= i GROUP BY ALL)
+SELECT '1970-01-01'::DATE + CAST(floor((c + 28800000) / 86400000) AS INTEGER) AS day, channel,
+       count(*) AS clicked, count(d) AS downloaded, count(i) AS installed, count(x) AS uninstalled
+FROM c LEFT JOIN d USING (u, channel) LEFT JOIN i USING (u, channel) LEFT JOIN x USING (u, channel) GROUP BY ALL
+"""
+
+
 def ad_click_totals(spark: SparkSession, tables: str, size_ms: int = 10 * MS_PER_MINUTE,
                     slide_ms: int = 5 * MS_PER_MINUTE) -> DataFrame:
     """Sum of clicks per theme and item per sliding window (10 min every 5 min)."""

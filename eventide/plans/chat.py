@@ -16,6 +16,7 @@ from eventide.operators.dedup import unique_messages
 from eventide.operators.distinct import approx_distinct
 from eventide.operators.lateness import DROPPED, id_order_watermarks, lateness_status
 from eventide.operators.ranking import rank_all, top_n
+from eventide.operators.scans import block_of, block_width, blocked_running
 from eventide.operators.sequences import idle_runs, next_within, runs_within
 from eventide.operators.windows import sliding_window_sums, tumbling_start
 from eventide.sources.tables import read_table
@@ -428,3 +429,41 @@ def reconcile_counts(spark: SparkSession, tables: str) -> DataFrame:
     recount = daily_chat_pv(spark, tables)
     keys = ["day", "wx_id", "talker", "sender"]
     return reconcile(streamed, recount, keys, "messages", "streamed", "recount")
+
+
+def staff_response_times(spark: SparkSession, tables: str, rows_per_block: int = 1 << 20) -> DataFrame:
+    """How long contacts wait for a reply in private chats, per account and UTC+8 day of the wait's start.
+
+    A wait runs from the first message received since the account last wrote to the next one sent.
+    The row before each message comes from a blocked running maximum, so a busy conversation is
+    split into blocks; among the rows where the direction changes, an answer follows its start.
+    """
+    conversation, order = ["wxId", "talker"], [F.col("ms"), F.col("id")]
+    m = messages(spark, tables, ["wxId", "talker", "isSend", "chatCreateTime"])
+    m = m.where(~F.col("talker").contains("@chatroom") & F.col("isSend").isin(0, 1)).withColumnRenamed("chatCreateTime", "ms")
+    origin, width = block_width(m, F.col("ms"), rows_per_block)
+    row = F.struct("ms", "id", "isSend")
+    before = lambda rows, out: blocked_running(rows, conversation, order, "_blk", row, out, agg="max", frame="rows_before")
+
+    m = before(m.withColumn("_blk", block_of(F.col("ms"), origin, width)), "previous")
+    sent_before = F.col("previous.isSend")
+    turns = m.where(F.when(F.col("isSend") == 0, F.coalesce(sent_before, F.lit(1)) == 1).otherwise(sent_before == 0)).drop("previous")
+    turns = before(turns, "start")
+    answer = F.col("isSend") == 1
+    waits = turns.select("wxId", F.when(answer, F.col("start.ms")).otherwise(F.col("ms")).alias("since"),
+                         F.when(answer, F.col("ms") - F.col("start.ms")).alias("length"), answer.alias("answer"))
+    return waits.groupBy(local_date("since").alias("day"), F.col("wxId").alias("wx_id")).agg(
+        F.count_if(~F.col("answer")).alias("waits"), F.count("length").alias("answered"),
+        F.median("length").alias("median_ms"), F.max("length").alias("max_ms"))
+
+
+STAFF_RESPONSE_TIMES_SQL = """
+WITH m AS (SELECT DISTINCT id, wxId, talker, isSend, chatCreateTime AS ms FROM messages
+           WHERE chatCreateTime IS NOT NULL AND NOT contains(talker, '@chatroom') AND isSend IN (0, 1)),
+p AS (SELECT *, lag(isSend) OVER (PARTITION BY wxId, talker ORDER BY ms, id) AS previous FROM m),
+t AS (SELECT *, lead(ms) OVER (PARTITION BY wxId, talker ORDER BY ms, id) AS answered FROM p
+      WHERE (isSend = 0 AND coalesce(previous, 1) = 1) OR (isSend = 1 AND previous = 0))
+SELECT '1970-01-01'::DATE + CAST(floor((ms + 28800000) / 86400000) AS INTEGER) AS day, wxId AS wx_id, count(*) AS waits,
+       count(answered) AS answered, median(answered - ms) AS median_ms, max(answered - ms) AS max_ms
+FROM t WHERE isSend = 0 GROUP BY ALL
+"""

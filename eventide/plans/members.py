@@ -48,6 +48,31 @@ FROM r WHERE rank <= 10
 """
 
 
+def new_member_activation(spark: SparkSession, tables: str, within_ms: int = 7 * MS_PER_DAY) -> DataFrame:
+    """Members who joined each group per UTC+8 day, and those who wrote there within ``within_ms`` of joining.
+
+    A member joins once, at the earliest addition. Messages meet members on group and sender.
+    """
+    member = ["room_id", "wxid"]
+    joined = member_additions(spark, tables).groupBy(*member).agg(F.min("add_ms").alias("since"))
+    written = messages(spark, tables, ["talker", "roomMsgWxId", "chatCreateTime"]).where(has_sender()).select(
+        F.col("talker").alias("room_id"), F.col("roomMsgWxId").alias("wxid"), F.col("chatCreateTime").alias("ms"))
+    soon = (F.col("ms") >= F.col("since")) & (F.try_subtract("ms", "since") < within_ms)
+    active = joined.join(written, member).where(soon).select(*member, "since").distinct()
+    both = joined.withColumn("active", F.lit(False)).union(active.withColumn("active", F.lit(True)))
+    return both.groupBy(local_date("since").alias("day"), "room_id").agg(
+        F.count_if(~F.col("active")).alias("joined"), F.count_if("active").alias("active"))
+
+
+NEW_MEMBER_ACTIVATION_SQL = f"""
+WITH j AS (SELECT roomId, wxid, min(ms) AS since FROM {_ADDS} GROUP BY ALL)
+SELECT '1970-01-01'::DATE + CAST(floor((since + 28800000) / 86400000) AS INTEGER) AS day, roomId AS room_id, count(*) AS joined,
+       count(*) FILTER (EXISTS (SELECT 1 FROM messages m WHERE m.talker = j.roomId AND m.roomMsgWxId = j.wxid
+                                AND m.chatCreateTime >= since AND m.chatCreateTime < since + 604800000)) AS active
+FROM j GROUP BY ALL
+"""
+
+
 def room_daily_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC+8 day, account and group: messages, active senders, top sender, new members."""
     m = messages(spark, tables, ["wxId", "talker", "roomMsgWxId", "chatCreateTime"]).where(is_group())

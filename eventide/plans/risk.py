@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.risk import risk_level
 from eventide.functions.time import MS_PER_DAY, parse_local_time
+from eventide.operators.scans import block_of, block_width, blocked_running_many
 from eventide.sources.tables import read_table
 
 
@@ -21,33 +22,27 @@ def parse_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
-def rolling_levels(reports: DataFrame, span_ms: int = 14 * MS_PER_DAY, chunk_ms: int | None = None,
+def rolling_levels(reports: DataFrame, span_ms: int = 14 * MS_PER_DAY, rows_per_block: int = 1 << 20,
                    outbreak_weight: str = "type") -> DataFrame:
     """Risk level of each report from its city's sums over [ts - span, ts], ends included.
 
-    Reports are placed in (city, time chunk) partitions. A report also counts in the next chunk
-    when it lies within ``span`` of that chunk's start, so a window over one partition sees every
-    report a home report can reach, and a busy city is split into chunk-sized tasks.
+    Every report adds its numbers at its time and takes them back just after ``span``. One running
+    sum over both kinds of rows then holds the rolling sums, at a cost that grows with the reports
+    alone; a busy city is split into blocks of time of about ``rows_per_block`` rows.
     ``outbreak_weight`` 'type' sums the outbreak flag; 'cases' sums cases of outbreak reports.
     """
-    chunk = chunk_ms or span_ms
-    if chunk < span_ms:
-        raise ValueError("chunk must be at least the span")
-    ms = F.unix_millis("ts")
-    home = F.floor(ms / F.lit(chunk)).cast("long")
-    reaches_next = (ms + F.lit(span_ms)) >= (home + 1) * F.lit(chunk)
     outbreak = F.coalesce(F.col("type"), F.lit(0)).cast("long")
     if outbreak_weight == "cases":
         outbreak = outbreak * F.coalesce(F.col("cn"), F.lit(0)).cast("long")
-    staged = reports.select(
-        "city", "ts", "other", ms.alias("_ms"), home.alias("_home"),
-        F.coalesce(F.col("cn"), F.lit(0)).cast("long").alias("_cn"), outbreak.alias("_ob"),
-        F.explode(F.when(reaches_next, F.array(home, home + 1)).otherwise(F.array(home))).alias("_chunk"),
-    )
-    w = Window.partitionBy("city", "_chunk").orderBy("_ms").rangeBetween(-span_ms, 0)
-    summed = staged.select("*", F.sum("_cn").over(w).alias("cases"), F.sum("_ob").over(w).alias("outbreaks"))
-    home_rows = summed.where(F.col("_chunk") == F.col("_home"))
-    return home_rows.select("city", "ts", risk_level("cases", "outbreaks").alias("level"), "other", "cases", "outbreaks")
+    enter = reports.select("city", "ts", "other", F.unix_millis("ts").alias("_ms"),
+                           F.coalesce(F.col("cn"), F.lit(0)).cast("long").alias("_cn"), outbreak.alias("_ob"), F.lit(True).alias("_in"))
+    leave = enter.groupBy("city", (F.col("_ms") + F.lit(span_ms + 1)).alias("_ms")).agg(
+        (-F.sum("_cn")).alias("_cn"), (-F.sum("_ob")).alias("_ob"), F.lit(False).alias("_in"))
+    origin, width = block_width(enter, F.col("_ms"), rows_per_block)
+    rows = enter.unionByName(leave, allowMissingColumns=True).withColumn("_blk", block_of(F.col("_ms"), origin, width))
+    summed = blocked_running_many(rows, ["city"], [F.col("_ms")], "_blk", [
+        (F.col("_cn"), "sum", "range_through", "cases"), (F.col("_ob"), "sum", "range_through", "outbreaks")])
+    return summed.where("_in").select("city", "ts", risk_level("cases", "outbreaks").alias("level"), "other", "cases", "outbreaks")
 
 
 def city_risk_level(spark: SparkSession, tables: str) -> DataFrame:

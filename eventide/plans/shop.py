@@ -13,7 +13,7 @@ from eventide.functions.hashing import BITMAP_BITS, bitmap_offset
 from eventide.functions.time import MS_PER_HOUR, MS_PER_MINUTE, millis_ts
 from eventide.operators.distinct import approx_distinct, bitmap_distinct
 from eventide.operators.ranking import top_n
-from eventide.operators.scans import blocked_running
+from eventide.operators.scans import block_of, block_width, blocked_running
 from eventide.operators.windows import sliding_window_sums, tumbling_start
 from eventide.sources.avro import read_avro
 from eventide.sources.tables import read_table
@@ -119,20 +119,21 @@ def hourly_uv_approx(spark: SparkSession, tables: str, lg_k: int = 14) -> DataFr
     return uv.select(millis_ts("window_end_ms").alias("window_end"), "uv")
 
 
-def running_uv(spark: SparkSession, tables: str) -> DataFrame:
+def running_uv(spark: SparkSession, tables: str, rows_per_block: int = 1 << 20) -> DataFrame:
     """For every view, the distinct users seen so far in its hour.
 
     Order within an hour is (timestamp, userId, itemId nulls first); identical rows tie. Each
     user's first view of the hour is found by aggregation and added as a +1 marker row with the
     same order key; the running sum of markers then gives the count, computed as a blocked prefix
-    scan over one-minute blocks so a busy hour is not one task.
+    scan over blocks of about ``rows_per_block`` views so a busy hour is not one task.
     """
     v = _hourly_views(spark, tables)
     firsts = v.groupBy("window_end_ms", "userId").agg(F.min(F.struct("timestamp", "itemId")).alias("_f"))
     markers = firsts.select("window_end_ms", "userId", F.col("_f.itemId").alias("itemId"),
                             F.col("_f.timestamp").alias("timestamp"), F.lit(1).alias("_w"), F.lit(True).alias("_m"))
     rows = v.select("window_end_ms", "userId", "itemId", "timestamp", F.lit(0).alias("_w"), F.lit(False).alias("_m"))
-    both = rows.unionByName(markers).withColumn("_blk", F.floor(F.col("timestamp") / 60).cast("long"))
+    origin, width = block_width(v, F.col("timestamp"), rows_per_block)
+    both = rows.unionByName(markers).withColumn("_blk", block_of(F.col("timestamp"), origin, width))
     order = [F.col("timestamp").asc(), F.col("userId").asc(), F.col("itemId").asc_nulls_first()]
     scanned = blocked_running(both, ["window_end_ms"], order, "_blk", F.col("_w").cast("long"), "uv",
                               agg="sum", frame="range_through")

@@ -94,8 +94,8 @@ def test_risk_window_includes_both_ends(spark, tmp_path):
     from eventide.plans.risk import parse_reports, rolling_levels
     from eventide.sources.tables import read_table
     parsed = parse_reports(read_table(spark, d, "case_reports"))[0]
-    for chunk in (None, 15 * 86_400_000, 40 * 86_400_000):
-        got = sorted((r.ts, r.cases, r.level) for r in rolling_levels(parsed, chunk_ms=chunk).collect())
+    for block in (1 << 20, 2, 1):
+        got = sorted((r.ts, r.cases, r.level) for r in rolling_levels(parsed, rows_per_block=block).collect())
         # Exactly 14 days back still counts; one second more does not.
         assert [(c, lv) for _, c, lv in got] == [(60, 2), (100, 1), (40, 2), (40, 2), (0, 4)]
 
