@@ -208,8 +208,10 @@ def trained(labelled: list[tuple[list[Block], list[tuple], list[bool]]], steps:
 
 def fitted(pages: DataFrame, n_pages: int = LABELLED_PAGES) -> Model:
     """A model trained on up to ``n_pages`` pages of ``pages (html)`` that mark their article, picked by hash."""
-    marked = pages.select("html").filter(F.lower("html").rlike("<(article|main)[ >]"))
-    sample = marked.orderBy(F.xxhash64("html"), "html").limit(n_pages).collect()
+    marked = pages.select("html", F.xxhash64("html").alias("hash")).filter(F.lower("html").rlike("<(article|main)[ >]"))
+    # Of each of n_pages groups of hashes the smallest: only these pages themselves go to the driver.
+    picked = [r["hash"] for r in marked.groupBy(F.pmod("hash", F.lit(n_pages))).agg(F.min("hash").alias("hash")).collect()]
+    sample = marked.filter(F.col("hash").isin(picked)).dropDuplicates(["hash"]).orderBy("hash").collect()
     return trained([x for x in (labels_by_markup(r["html"]) for r in sample) if x])
 
 
