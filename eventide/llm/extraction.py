@@ -14,6 +14,7 @@ import html
 import math
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -37,11 +38,22 @@ PARAGRAPHS = frozenset("p li dt dd tr td th option".split())
 #: Elements and words in names that set their block apart, one feature each. Paragraphs and headings
 #: stand in every part of a page; the blocks around them tell what they are.
 ELEMENTS = tuple("article main nav header footer aside form button menu ul ol li table div section figure blockquote pre body html".split())
-HINTS = (
-    "content|article|post|story|entry|text|body|main", "nav|menu|breadcrumb|tabs|pager", "^ad$|^ads|advert|sponsor|promo|banner", "comment|reply|discuss|disqus",
-    "foot|copyright|legal", "head|masthead|logo", "side|widget|related|recommend|popular|share|social|tag", "cookie|consent|notice|alert|modal|popup|newsletter|subscribe|login|signup",
+HINTS = tuple(frozenset(words.split()) for words in (
+    "content article post story entry text body main",
+    "nav navbar navigation menu breadcrumb breadcrumbs tabs pager pagination",
+    "sponsor sponsors promo promos promoted promotion banner",
+    "foot footer copyright legal contentinfo",
+    "head header masthead logo",
+    "side sidebar widget widgets related recommended recommendations popular share sharing social tag tags complementary",
+    "cookie cookies consent notice alert modal popup newsletter subscribe login signup",
+    "ad ads advert adverts advertisement advertisements adsbygoogle sponsored comment comments reply replies disqus",
+))
+#: Words that leave a name of the last hint's words as clear as it is: "comment-list", but not "comments-open".
+NEUTRAL = frozenset(
+    "area block body bottom box container content google inner item left list outer post right section slot thread top unit user wrap wrapper".split()
 )
-HINT_PATTERNS = tuple(re.compile(h, re.I) for h in HINTS)
+#: The words of a name, set apart by signs or by capitals.
+NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 #: Of a block's place: one for all, its element, its names. Of its text: any, long, mostly links, ended like a sentence.
 N_PLACE, N_TEXT = 1 + len(ELEMENTS) + len(HINTS), 4
 #: Elements by which a page labels its own blocks.
@@ -50,15 +62,18 @@ OTHER_MARKS = frozenset("nav header footer aside form button menu".split())
 LABELLED_PAGES = 400
 
 
-#: Blocks that by their element or name are no article text stay out whatever they hold.
+#: Blocks that by their element or name are no article text stay out whatever they hold: menus, forms, adverts, comments.
 CERTAIN = -200
+#: Other names only speak against their block; what is around it and in it can outweigh them.
+DOUBTFUL = -3
 #: Weights that training starts from and returns to where the labelled pages hold no case. The last
 #: is what a parent that is content adds.
 PRIOR = np.zeros(N_PLACE + 1)
 PRIOR[0], PRIOR[-1] = -4, 8
 PRIOR[[1 + ELEMENTS.index(e) for e in sorted(CONTENT_MARKS)]] = 12
 PRIOR[[1 + ELEMENTS.index(e) for e in sorted(OTHER_MARKS)]] = CERTAIN
-PRIOR[1 + len(ELEMENTS) + 1 : 1 + len(ELEMENTS) + len(HINTS)] = CERTAIN
+PRIOR[1 + len(ELEMENTS) + 1 : len(ELEMENTS) + len(HINTS)] = DOUBTFUL
+PRIOR[len(ELEMENTS) + len(HINTS)] = CERTAIN
 
 
 class Block(NamedTuple):
@@ -109,6 +124,18 @@ def parsed(page: str) -> tuple[list[Block], list[tuple[int, str]], list[int]]:
     return blocks, texts, linked
 
 
+@lru_cache(maxsize=10_000)
+def hints_of(names: str) -> tuple[int, ...]:
+    """The numbers of the hints that a block's names give, by whole words."""
+    found = set()
+    for name in names.split():
+        words = {word.lower() for word in NAME_WORDS.findall(name)}
+        found.update(k for k, hint in enumerate(HINTS[:-1]) if words & hint)
+        if words & HINTS[-1] and words <= HINTS[-1] | NEUTRAL:
+            found.add(len(HINTS) - 1)
+    return tuple(sorted(found))
+
+
 def features(blocks: list[Block], texts: list[tuple[int, str]], linked: list[int]) -> list[tuple[list[int], list[bool]]]:
     """For each block, the numbers of the features of place that hold, and the features of its text, if any."""
     chars, ended = [0] * len(blocks), [False] * len(blocks)
@@ -123,7 +150,7 @@ def features(blocks: list[Block], texts: list[tuple[int, str]], linked: list[int
         if block.element in ELEMENTS:
             place.append(1 + ELEMENTS.index(block.element))
         if block.names:
-            place += [1 + len(ELEMENTS) + k for k, hint in enumerate(HINT_PATTERNS) if any(map(hint.search, block.names.split()))]
+            place += [1 + len(ELEMENTS) + k for k in hints_of(block.names)]
         rows.append((place, [True, chars[i] > 80, 2 * linked[i] > chars[i], ended[i]] if chars[i] else []))
     return rows
 

@@ -29,6 +29,17 @@ def test_articles_come_whole_and_alone(spark):
     assert all(r.n_chars == len(r.text) for r in texts)
 
 
+def test_names_that_only_resemble_furniture_do_not_cost_text():
+    model = extraction.trained([extraction.labels_by_markup(PAGE.format(n=i)) for i in range(30)])
+    # Made up for the test.
+    page = (
+        "<body class='single tag-news'><div class='site-header'>The Site</div><article class='post tag-news comments-open'><h1 class='headline'>A drug</h1>"
+        "<p>It helps.</p><h2 id='side-effects'>Side effects</h2><p>Few.</p><section id='related-work'><h2>Related work</h2><p>Others tried.</p></section>"
+        "<div class='ad-slot'>Buy it.</div><div class='comment-list'><p>I disagree with it all.</p></div></article><div class='sidebar'><p>Also read this.</p></div></body>"
+    )
+    assert extraction.main_text(page, model) == "A drug It helps. Side effects Few. Related work Others tried."
+
+
 def test_marginals_equal_enumeration():
     import itertools
     import math
