@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.near_dedup import near_duplicate_classes
 from eventide.llm.quality import bound, words_of
 from eventide.llm.staging import saved
 
@@ -46,33 +47,48 @@ def leaves_of(line: Column) -> Column:
     return bound(F.transform(words_of(F.lower(line)), lambda t: F.when(t.rlike("[0-9]"), "").otherwise(t)), paths)
 
 
+def near_copies(docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` of every document of ``docs (doc_id, text)`` with a near-duplicate among them."""
+    classes = saved(near_duplicate_classes(docs), "classes")
+    shared = classes.groupBy("class_id").agg(F.count("*").alias("n")).filter("n > 1")
+    return classes.join(shared, "class_id", "left_semi").select("doc_id")
+
+
 def without_templates(docs: DataFrame, min_docs: int = 8, max_lost: float = 0.5) -> DataFrame:
     """``docs`` with template lines removed from ``text``, ``n_lines`` before and ``n_dropped``.
 
     A template recurs in at least ``min_docs`` documents. A document that would lose more than
-    ``max_lost`` of its characters is a copy or a variant of others rather than a page with
-    furniture; it stays whole, for document-level de-duplication to judge. A null text stays null
-    with no lines. Repeated rows are treated alike and count once. Columns of ``docs`` with the
-    added names are replaced.
+    ``max_lost`` of its characters stays whole if it is a near-duplicate of another one, for
+    document-level de-duplication to judge; a page that is mostly furniture loses it all the same.
+    A null text stays null with no lines. Repeated rows are treated alike and count once. Columns of
+    ``docs`` with the added names are replaced.
     """
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    lines = F.transform(F.split("text", "\n"), leaves_of)
-    keyed = docs.filter("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("_text"), lines.alias("lines"))
+    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(F.length(x).alias("chars"), leaves_of(x).alias("leaves")))
+    keyed = docs.filter("doc_id is not null and text is not null").select(
+        "doc_id", F.xxhash64("text").alias("_text"), F.length("text").alias("chars"), lines.alias("lines")
+    )
     keyed = saved(keyed, "lines")
-    met = keyed.select("doc_id", F.explode(F.array_distinct(F.flatten("lines"))).alias("leaf"))
+    met = keyed.select("doc_id", F.explode(F.array_distinct(F.flatten("lines.leaves"))).alias("leaf"))
     templates = met.groupBy("leaf").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).filter(F.col("n") >= min_docs).drop("n")
-    hits = keyed.select("doc_id", "_text", F.posexplode("lines").alias("line", "leaves")).select("doc_id", "_text", "line", F.explode("leaves").alias("leaf"))
-    gone = (
-        hits.join(templates, "leaf").filter("doc_id <> first").groupBy("doc_id", "_text").agg(F.collect_set("line").alias("_gone"))
-        .withColumnRenamed("doc_id", "_doc").withColumnRenamed("_text", "_hash")
+    hits = keyed.select("doc_id", "_text", "chars", F.posexplode("lines").alias("line", "of"))
+    hits = hits.select("doc_id", "_text", "chars", F.struct("line", "of.chars").alias("line"), F.explode("of.leaves").alias("leaf"))
+    found = hits.join(templates, "leaf").groupBy("doc_id", "_text", "chars").agg(
+        F.collect_set("line").alias("known"), F.collect_set(F.when(F.col("doc_id") != F.col("first"), F.col("line"))).alias("gone")
     )
+    share = lambda held: F.aggregate(held, F.lit(0), lambda total, x: total + x["chars"] + 1) / (F.col("chars") + 1)
+    found = saved(found.select("doc_id", "_text", F.col("gone.line").alias("gone"), share("known").alias("known"), share("gone").alias("lost")), "found")
+    # What a document has in common with its near copies is known in them too, also in the first one, which loses nothing.
+    alike = found.filter(F.col("known") > max_lost / 2).select("doc_id").distinct()
+    copies = near_copies(saved(docs.select("doc_id", "text").join(alike, "doc_id", "left_semi"), "alike"))
+    whole = found.filter(F.col("lost") > max_lost).select("doc_id").distinct().join(copies, "doc_id", "left_semi").select("doc_id", F.lit(True).alias("whole"))
+    gone = found.filter(F.size("gone") > 0).join(whole, "doc_id", "left").filter(F.col("whole").isNull() | (F.col("lost") <= max_lost))
+    gone = gone.select(F.col("doc_id").alias("_doc"), F.col("_text").alias("_hash"), F.col("gone").alias("_gone"))
     out = docs.select(*own).join(gone, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
     all_lines = F.split(F.col("text"), "\n")
     left = F.array_join(F.filter(all_lines, lambda x, i: ~F.array_contains("_gone", i)), "\n")
-    out = out.withColumn("_left", F.when(F.col("_gone").isNotNull(), left))
-    applied = F.coalesce(F.length("_left") >= (1 - max_lost) * F.length("text"), F.lit(False))
     return out.select(
-        *(F.when(applied, F.col("_left")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in own),
+        *(F.when(F.col("_gone").isNotNull(), left).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in own),
         F.coalesce(F.size(all_lines), F.lit(0)).alias("n_lines"),
-        F.when(applied, F.size("_gone")).otherwise(0).alias("n_dropped"),
+        F.when(F.col("_gone").isNotNull(), F.size("_gone")).otherwise(0).alias("n_dropped"),
     )

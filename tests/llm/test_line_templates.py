@@ -21,3 +21,13 @@ def test_recurring_templates_go_but_for_the_first(spark):
     assert by_id[200].text is None and by_id[200].n_lines == 0 and by_id[201].text == ""
     assert by_id[None].text == page(3)
     assert without_templates(docs.limit(0)).count() == 0
+
+
+def test_pages_of_mostly_furniture_lose_it(spark):
+    # Made up for the test.
+    footer = "All prices include tax but not the cost of sending, which depends on weight and country.\nOur shop is open on every working day from nine until five."
+    words = "amber birch cedar delta ember flint grove heath inlet jetty".split()
+    own = [f"{w} {w}wood stands by {w}ton {w}ly." for w in words]
+    docs = spark.createDataFrame([(i, f"{x}\n{footer}") for i, x in enumerate(own)], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in without_templates(docs).collect()}
+    assert texts == {i: x if i else f"{x}\n{footer}" for i, x in enumerate(own)}
