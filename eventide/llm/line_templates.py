@@ -3,7 +3,8 @@
 A fixed-depth tree sorts lines as log parsers do: by the number of tokens, then by their leading
 tokens, with tokens that hold a digit as variable fields. Below that, a line belongs to one leaf for
 each quarter of its remaining tokens, in which that quarter is a variable field too; lines that
-differ in one place, such as a name or a title, share a leaf. A leaf met in enough documents is a
+differ in one place, such as a name or a title, share a leaf. In short lines each single token takes
+the place of a quarter. A leaf met in enough documents is a
 template: its lines go everywhere but in its first document, so no wording is lost altogether.
 """
 
@@ -18,14 +19,22 @@ from eventide.llm.staging import saved
 
 #: Shorter lines recur by chance.
 MIN_TOKENS = 4
-#: Lines with fewer tokens have no quarters to vary.
+#: In lines with fewer tokens a single token varies instead of a quarter.
 VARIABLE_TOKENS = 12
 LEADING = 2
 QUARTERS = 4
+#: Such short lines may differ in one token by chance: their template needs this many different
+#: tokens there, and more documents by this factor.
+MIN_VALUES = 8
+SHORT_FACTOR = 2
 
 
 def leaves_of(line: Column) -> Column:
-    """The tree's leaves for one line, as hashes; none for a short line."""
+    """The tree's leaves for one line, as hashes; none for a short line. Where a single token varies,
+    ``value`` is one of 64 numbers for that token; elsewhere it is null."""
+
+    def leaf(value: Column, *parts: Column) -> Column:
+        return F.struct(F.xxhash64(*parts).alias("leaf"), value.cast("tinyint").alias("value"))
 
     def paths(tokens: Column) -> Column:
         n = F.size(tokens)
@@ -34,19 +43,27 @@ def leaves_of(line: Column) -> Column:
         def by_quarter(quarters: Column) -> Column:
             return F.transform(
                 F.sequence(F.lit(0), F.lit(QUARTERS - 1)),
-                lambda varied: F.xxhash64(n, F.slice(tokens, 1, LEADING), varied, F.transform(quarters, lambda q, i: F.when(i != varied, q))),
+                lambda varied: leaf(F.lit(None), n, F.slice(tokens, 1, LEADING), varied, F.transform(quarters, lambda q, i: F.when(i != varied, q))),
             )
 
         quarters = F.transform(F.sequence(F.lit(0), F.lit(QUARTERS - 1)), lambda i: F.xxhash64(F.slice(tokens, LEADING + 1 + i * width, width)))
+        by_token = F.transform(
+            tokens, lambda t, i: leaf(F.pmod(F.xxhash64(t), F.lit(64)), n, i, F.slice(tokens, 1, i), F.slice(tokens, i + 2, n))
+        )
         return (
-            F.when(n < MIN_TOKENS, F.array().cast("array<bigint>"))
-            .when(n < VARIABLE_TOKENS, F.array(F.xxhash64(n, tokens)))
+            F.when(n < MIN_TOKENS, F.array().cast("array<struct<leaf:bigint,value:tinyint>>"))
+            .when(n < VARIABLE_TOKENS, F.concat(F.array(leaf(F.lit(None), n, tokens)), by_token))
             .otherwise(bound(quarters, by_quarter))
         )
 
     return bound(F.transform(words_of(F.lower(line)), lambda t: F.when(t.rlike("[0-9]"), "").otherwise(t)), paths)
 
 
+def once_each(leaves: Column) -> Column:
+    """Every leaf once, with one of its values."""
+    return bound(F.sort_array(F.array_distinct(leaves)), lambda x: F.filter(x, lambda e, i: ~F.get(x, i - 1)["leaf"].eqNullSafe(e["leaf"])))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` of every document of ``docs (doc_id, text)`` with a near-duplicate among them."""
     classes = saved(near_duplicate_classes(docs), "classes")
@@ -57,7 +74,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
 def without_templates(docs: DataFrame, min_docs: int = 8, max_lost: float = 0.5) -> DataFrame:
     """``docs`` with template lines removed from ``text``, ``n_lines`` before and ``n_dropped``.
 
-    A template recurs in at least ``min_docs`` documents. A document that would lose more than
+    A template recurs in at least ``min_docs`` documents, or twice as many where one token of a short
+    line varies. A document that would lose more than
     ``max_lost`` of its characters stays whole if it is a near-duplicate of another one, for
     document-level de-duplication to judge; a page that is mostly furniture loses it all the same.
     A null text stays null with no lines. Repeated rows are treated alike and count once. Columns of
@@ -69,10 +87,13 @@ def without_templates(docs: DataFrame, min_docs: int = 8, max_lost: float = 0.5)
         "doc_id", F.xxhash64("text").alias("_text"), F.length("text").alias("chars"), lines.alias("lines")
     )
     keyed = saved(keyed, "lines")
-    met = keyed.select("doc_id", F.explode(F.array_distinct(F.flatten("lines.leaves"))).alias("leaf"))
-    templates = met.groupBy("leaf").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).filter(F.col("n") >= min_docs).drop("n")
+    met = keyed.select("doc_id", F.explode(once_each(F.flatten("lines.leaves"))).alias("of")).select("doc_id", "of.*")
+    values = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("value").cast("int")))
+    counted = met.groupBy("leaf").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.bit_count(values).alias("values"))
+    enough = F.when(F.col("values").isNull(), F.col("n") >= min_docs).otherwise((F.col("n") >= SHORT_FACTOR * min_docs) & (F.col("values") >= MIN_VALUES))
+    templates = counted.filter(enough).select("leaf", "first")
     hits = keyed.select("doc_id", "_text", "chars", F.posexplode("lines").alias("line", "of"))
-    hits = hits.select("doc_id", "_text", "chars", F.struct("line", "of.chars").alias("line"), F.explode("of.leaves").alias("leaf"))
+    hits = hits.select("doc_id", "_text", "chars", F.struct("line", "of.chars").alias("line"), F.explode("of.leaves.leaf").alias("leaf"))
     found = hits.join(templates, "leaf").groupBy("doc_id", "_text", "chars").agg(
         F.collect_set("line").alias("known"), F.collect_set(F.when(F.col("doc_id") != F.col("first"), F.col("line"))).alias("gone")
     )

@@ -31,3 +31,14 @@ def test_pages_of_mostly_furniture_lose_it(spark):
     docs = spark.createDataFrame([(i, f"{x}\n{footer}") for i, x in enumerate(own)], "doc_id long, text string")
     texts = {r.doc_id: r.text for r in without_templates(docs).collect()}
     assert texts == {i: x if i else f"{x}\n{footer}" for i, x in enumerate(own)}
+
+
+def test_short_lines_with_one_varying_word_are_templates(spark):
+    # Made up for the test.
+    names = "anna ben carla david emma felix greta henry iris jonas klara leo maria nils olga paul quinn rosa sven tina".split()
+    story = lambda x: f"{x} {x}wood {x}ton {x}ly {x}ing {x}er {x}est {x}ful {x}less {x}ness {x}ish {x}ward {x}like {x}some."
+    # The same word in all but one document: a chance match, not a varying field.
+    text = lambda i, x: f"Posted by {x} in Travel\n{story(x)}" + ("\nThank you very little indeed" if i == 19 else "\nThank you very much indeed" if i < 7 else "")
+    docs = spark.createDataFrame([(i, text(i, x)) for i, x in enumerate(names)], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in without_templates(docs).collect()}
+    assert texts == {i: text(i, x) if i == 0 else text(i, x).split("\n", 1)[1] for i, x in enumerate(names)}
