@@ -1,7 +1,7 @@
 """Line-first cleaning: judge every line, drop the failures, then reject documents that lost too much.
 
 A line is dropped when it is navigation (separator-joined labels), a run of symbols, shouting,
-known boilerplate, or does not end like a sentence. A document is kept when it passes the base
+known boilerplate, or neither ends like a sentence nor runs on in the next line. A document is kept when it passes the base
 rules (enough words, little repetition) and its remaining lines hold enough of its characters.
 Everything is one projection of built-in functions: no shuffle, no Python.
 """
@@ -34,6 +34,8 @@ BOILERPLATE = (
 
 #: Longer lines are prose that mentions such a phrase.
 FURNITURE_CHARS = 200
+#: Prose wrapped at a fixed width has lines of at least this length, and none over the other.
+WRAPPED_CHARS, MAX_WIDTH = 40, 100
 WINDOW = 8
 
 
@@ -96,8 +98,17 @@ def _count(text: Column, characters: str) -> Column:
     return F.when(text.rlike(f"[{characters}]"), held).otherwise(0)
 
 
-def line_passes(line: Column) -> Column:
-    """Whether one line reads like text. Lines without a word pass: they only set paragraphs apart."""
+def _runs_on(body: Column, following: Column, width: Column) -> Column:
+    """Whether a sentence goes on in the ``following`` line: in lower case, or because its first word
+    did not fit into the ``width`` of the text."""
+    word = F.length(F.regexp_extract(following, r"^[^\x20\x09-\x0D]+", 0))
+    wrapped = (width <= MAX_WIDTH) & (word > 0) & (F.length(body) + 1 + word > width)
+    return F.coalesce((F.length(body) >= WRAPPED_CHARS) & (following.rlike(r"^[\x20\x09-\x0D]*\p{Ll}") | wrapped), F.lit(False))
+
+
+def line_passes(line: Column, following: Column, width: Column) -> Column:
+    """Whether one line reads like text, given the next line and the length of the text's longest one.
+    Lines without a word pass: they only set paragraphs apart."""
 
     def judged(body: Column) -> Column:
         marked = bound(_count(body, MARKS), lambda marks: (marks >= 2) & (marks * 4 > F.size(words_of(body))))
@@ -105,12 +116,18 @@ def line_passes(line: Column) -> Column:
         furniture = (F.length(body) <= FURNITURE_CHARS) & bound(
             F.lower(body), lambda low: reduce(or_, (low.contains(phrase) for phrase in BOILERPLATE))
         )
-        ended = F.substring(body, -4, 4).rlike(SENTENCE_END)
+        ended = F.substring(body, -4, 4).rlike(SENTENCE_END) | _runs_on(body, following, width)
         return (body == "") | (ended & ~marked & ~shouted & ~furniture)
 
     return bound(F.btrim(line, F.lit(BLANKS)), judged)
 
 
+def _passing(lines: Column) -> Column:
+    """The lines that read like text."""
+    longest = F.array_max(F.transform(lines, lambda x: F.length(x)))
+    return bound(longest, lambda width: F.filter(lines, lambda x, i: line_passes(x, F.get(lines, i + 1), width)))
+
+
 def measured(
     docs: DataFrame, text: str = "text", min_words: int = 20, max_repeated: int = 30, min_left: float = 0.5
 ) -> DataFrame:
@@ -153,7 +170,7 @@ def measured(
         words_of(whole),
         lambda words: bound(
             F.split(whole, "\n"),
-            lambda lines: bound(F.filter(lines, line_passes), lambda good: with_lines(words, lines, good)),
+            lambda lines: bound(_passing(lines), lambda good: with_lines(words, lines, good)),
         ),
     )
     return docs.withColumn("quality", value)

@@ -1,4 +1,5 @@
 import re
+import textwrap
 from collections import Counter
 
 from eventide.llm import quality
@@ -41,3 +42,12 @@ def test_failing_lines_go_and_clean_text_stays(spark):
     assert out.columns == docs.columns
     assert sorted(out.collect()) == [(1, clean, len(clean)), (2, clean, len(clean)), (2, clean, len(clean))]
     assert quality.cleaned(docs.limit(0)).count() == 0
+
+
+def test_wrapped_prose_stays_whole(spark):
+    # Made up for the test.
+    prose = "In the spring Anna Berg went by train to Lower Saxony, where Karl Stein and Maria Wolf had bought an old mill near Celle, and she stayed there until the first snow fell on the roofs of the village. Nobody had told her how quiet the River Aller would be."
+    wrapped = textwrap.fill(prose, 60)
+    menu = "home\nabout us\nour prices\ncontact\n"
+    docs = spark.createDataFrame([(1, wrapped), (2, menu + wrapped)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in quality.cleaned(docs).collect()} == {1: wrapped, 2: wrapped}
