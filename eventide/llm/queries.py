@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import extraction, licenses, line_templates, mixture, near_dedup, packing, quality, repeats, vector_dedup, warc
+from eventide.llm import extraction, licenses, line_templates, mixture, near_dedup, packing, quality, repeats, sharding, vector_dedup, warc
 from eventide.sources.tables import read_table
 
 #: Vocabulary file in the folder that TOKENIZER_DIR names.
@@ -79,3 +79,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps without passages of earlier documents."""
     return repeats.without_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of 16 with near equal bytes; documents of equal text share one."""
+    text = F.coalesce("text", F.lit(""))
+    sized = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("name")
+    )
+    placed = sharding.sharded(sized, ["name", "text_crc32", "size"], "size", shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
