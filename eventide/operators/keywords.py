@@ -6,20 +6,26 @@ deletes it. Each enabling change is valid from its ts until the id's next change
 matched against the dictionary of its own time.
 
 Matching cleans texts and words of noise characters and looks for the cleaned word as a
-substring. A dictionary whose size is checked to be small is broadcast and matched by a
-nested-loop join on each task. A larger one is matched by an equi-join: every substring of a
-text whose length equals some word length is joined on (length, substring), which shuffles by
-substring and has no size limit.
+substring. An index files each word under one fragment of its characters. A text looks up the
+fragments it holds, and only the words found there are compared with it, so the cost follows the
+length of the texts, not the size of the dictionary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import clean_text, occurrences
+from eventide.session import fresh_dir
 
-BROADCAST_WORDS_MAX = 50_000
+# Characters of a fragment; a shorter word is its own fragment.
+FRAGMENT = 3
+# Bits of the filter that tells which fragments the index may hold. A fixed size: with more words it
+# lets more fragments pass that the join then drops.
+FILTER_BITS = 1 << 16
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
@@ -58,42 +64,60 @@ def cleaned_intervals(changes: DataFrame) -> DataFrame:
     ).where(F.length("word") > 0)
 
 
-def _dictionary_is_small(words: DataFrame, limit: int) -> bool:
-    return words.limit(limit + 1).count() <= limit
+def fragment_index(words: DataFrame) -> DataFrame:
+    """Distinct ``words``, each with the ``fragment`` it is filed under: of its fragments, the one that fewest words hold."""
+    size = F.least(F.length("word"), F.lit(FRAGMENT))
+    starts = F.sequence(F.lit(1), F.length("word") - size + 1)
+    parts = words.withColumn("fragment", F.explode(F.array_distinct(F.transform(starts, lambda i: F.substring(F.col("word"), i, size)))))
+    held = parts.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("fragment")))
+    return held.groupBy(*words.columns).agg(F.min_by("fragment", F.struct("_n", F.xxhash64("fragment"))).alias("fragment"))
+
+
+def _slot(fragment: Column) -> tuple[Column, Column]:
+    """Number of the filter's integer and of the bit in it."""
+    return F.hash(fragment).bitwiseAND(F.lit(FILTER_BITS // 64 - 1)), F.ascii(fragment).bitwiseAND(F.lit(63))
+
+
+def fragments_held(text: Column, index: DataFrame) -> Column:
+    """The distinct fragments of ``text`` that ``index`` may hold: all that it does, and few others."""
+    at, bit = _slot(F.col("fragment"))
+    slots = index.select(at.alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"), F.length("fragment").alias("length"))
+    found = slots.groupBy("at").agg(F.bit_or("bit").alias("bits"), F.collect_set("length").alias("lengths")).collect()
+    bits = {r["at"]: r["bits"] for r in found}
+    known = F.lit(np.array([bits.get(i, 0) for i in range(FILTER_BITS // 64)], np.int64))
+
+    def may_be_held(fragment: Column) -> Column:
+        at, bit = _slot(fragment)
+        return F.getbit(F.get(known, at), bit) == 1
+
+    # A look-ahead matches at every character without taking it, so fragments overlap.
+    lengths = sorted({n for r in found for n in r["lengths"]}) or [FRAGMENT]
+    parts = F.concat(*(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in lengths))
+    return F.array_distinct(F.filter(parts, may_be_held))
 
 
-def matches(texts: DataFrame, words: DataFrame, text_col: str, time_col: str | None = None,
-            broadcast_limit: int = BROADCAST_WORDS_MAX) -> DataFrame:
+def matches(texts: DataFrame, words: DataFrame, text_col: str, time_col: str | None = None) -> DataFrame:
     """Pairs of a text row and a word it contains: ``texts`` columns plus ``word``.
 
     ``texts[text_col]`` must already be cleaned. ``words`` has ``word`` and, when ``time_col``
     is given, the validity bounds ``from_ms`` and ``to_ms`` checked against ``texts[time_col]``.
+    Repeated rows of ``words`` count once.
     """
-    w = words.alias("w")
-    t = texts.alias("t")
-    timed = time_col is not None
-    in_time = (F.col(f"t.{time_col}") >= F.col("w.from_ms")) & (
-        F.col("w.to_ms").isNull() | (F.col(f"t.{time_col}") < F.col("w.to_ms"))) if timed else F.lit(True)
-    if _dictionary_is_small(words, broadcast_limit):
-        cond = F.col(f"t.{text_col}").contains(F.col("w.word")) & in_time
-        return t.join(F.broadcast(w), cond, "inner").select("t.*", F.col("w.word").alias("word"))
-    lengths = [r[0] for r in words.select(F.length("word")).distinct().collect()]
-    grams = t.select("t.*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_len"))
-    grams = grams.select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.length(F.col(text_col)) - F.col("_len") + 1, F.lit(0))))
-                         .alias("_pos"))
-    grams = grams.where(F.col("_pos") >= 1).withColumn("_gram", F.substring(F.col(text_col), F.col("_pos"), F.col("_len")))
-    cols = [c for c in texts.columns]
-    grams = grams.dropDuplicates(cols + ["_gram"]).alias("g")
-    wl = words.withColumn("_len", F.length("word")).alias("w")
-    cond = (F.col("g._gram") == F.col("w.word")) & (F.col("g._len") == F.col("w._len"))
-    if timed:
-        cond = cond & (F.col(f"g.{time_col}") >= F.col("w.from_ms")) & (
-            F.col("w.to_ms").isNull() | (F.col(f"g.{time_col}") < F.col("w.to_ms")))
-    return grams.join(wl, cond, "inner").select(*[F.col(f"g.{c}") for c in cols], F.col("w.word").alias("word"))
+    # Written once: the filter and the join read it, and Spark knows its size when it plans the join.
+    path = fresh_dir(words.sparkSession, "keyword-index")
+    fragment_index(words).write.parquet(path)
+    index = words.sparkSession.read.parquet(path)
+    filed = index.alias("w")
+    t = texts.withColumn("_fragment", F.explode(fragments_held(F.col(text_col), index))).alias("t")
+    cond = (F.col("t._fragment") == F.col("w.fragment")) & F.col(f"t.{text_col}").contains(F.col("w.word"))
+    if time_col is not None:
+        cond = cond & (F.col(f"t.{time_col}") >= F.col("w.from_ms")) & (
+            F.col("w.to_ms").isNull() | (F.col(f"t.{time_col}") < F.col("w.to_ms")))
+    return t.join(filed, cond).select(*[F.col(f"t.{c}") for c in texts.columns], F.col("w.word").alias("word"))
 
 
 def hit_counts(texts: DataFrame, words: DataFrame, text_col: str) -> DataFrame:
     """Per text row and distinct word it contains, the number of (overlapping) occurrences."""
     distinct_words = words.select("word").distinct()
-    pairs = matches(texts, distinct_words, text_col).dropDuplicates(texts.columns + ["word"])
+    pairs = matches(texts, distinct_words, text_col)
     return pairs.withColumn("hits", occurrences(F.col(text_col), F.col("word")).cast("long"))

@@ -15,7 +15,8 @@ from eventide.operators.distinct import approx_distinct, bitmap_distinct
 from eventide.operators.ranking import top_n
 from eventide.operators.scans import block_of, block_width, blocked_running
 from eventide.operators.windows import sliding_window_sums, tumbling_start
-from eventide.sources.avro import read_avro
+from eventide.sources.avro import decoded_records, read_avro
+from eventide.sources.feed import FEED_COORDS, distinct_records
 from eventide.sources.tables import read_table
 
 # Column order of the headerless behaviour CSV files.
@@ -27,6 +28,12 @@ BEHAVIOR_AVRO_SCHEMA = """{"type": "record", "name": "UserBehavior", "fields": [
   {"name": "timestamp", "type": ["null", "long"]}]}"""
 
 
+# One message of the behaviour topic.
+BEHAVIOR_RECORD_SCHEMA = """{"type": "record", "name": "UserBehavior", "fields": [
+  {"name": "userId", "type": "long"}, {"name": "itemId", "type": "long"}, {"name": "categoryId", "type": "int"},
+  {"name": "behavior", "type": "string"}, {"name": "timestamp", "type": "long"}]}"""
+
+
 def read_behavior_csv(spark: SparkSession, path: str) -> DataFrame:
     """Behaviour log from headerless CSV in the fixed five-column order (typed, not inferred)."""
     return spark.read.schema(BEHAVIOR_SCHEMA).option("header", "false").option("mode", "PERMISSIVE").csv(path)
@@ -37,6 +44,19 @@ def read_behavior_avro(spark: SparkSession, path: str) -> DataFrame:
     return read_avro(spark, path, BEHAVIOR_AVRO_SCHEMA).select("userId", "itemId", "categoryId", "behavior", "timestamp")
 
 
+def behavior_topic(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """(behaviour records, rejects with raw value and reason) of the distinct messages of the Avro topic."""
+    feed = read_table(spark, tables, "behavior_avro_feed").select(*FEED_COORDS, "kafka_ts", "value")
+    decoded = decoded_records(distinct_records(feed), BEHAVIOR_RECORD_SCHEMA)
+    records = decoded.where(F.col("reason").isNull()).drop("value", "reason")
+    return records, decoded.where(F.col("reason").isNotNull()).select(*FEED_COORDS, "value", "reason")
+
+
+def avro_user_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Behaviour records off the Avro topic; messages that are no record are set aside."""
+    return behavior_topic(spark, tables)[0]
+
+
 def views(behavior: DataFrame) -> DataFrame:
     """Rows that are page views with a user, item and time; 'PV' and '' are not views."""
     return behavior.where((F.col("behavior") == "pv") & F.col("timestamp").isNotNull())

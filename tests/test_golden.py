@@ -149,14 +149,22 @@ def test_keyword_changelog_states(spark, tmp_path):
     assert ("k1", "alpha", t(2).replace(tzinfo=None)) in iv and ("k1", "gamma", None) in iv and len(iv) == 5
 
 
-def test_large_dictionary_path_matches_broadcast(spark, sf001):
-    from eventide.operators.keywords import cleaned_intervals, matches
-    from eventide.sources.tables import read_table
-    texts = alerts._texts(spark, sf001)
-    words = cleaned_intervals(read_table(spark, sf001, "keyword_changes"))
-    small = {(r.id, r.word) for r in matches(texts, words, "_clean", "chatCreateTime").collect()}
-    large = {(r.id, r.word) for r in matches(texts, words, "_clean", "chatCreateTime", broadcast_limit=0).collect()}
-    assert small == large and len(small) > 0
+def test_matches_and_hits_equal_a_search_for_every_word(spark):
+    import random
+
+    from eventide.operators.keywords import hit_counts, matches
+    rng = random.Random(1)
+    made_up = lambda least, most: "".join(rng.choice("aabcö中😀") for _ in range(rng.randint(least, most)))
+    texts = [(i, i % 10, made_up(0, 30)) for i in range(300)] + [(900, 5, None), (901, None, "aaaa")]
+    words = [(made_up(1, 6), rng.randrange(10), rng.choice([None, 8])) for _ in range(80)] + [("abcabcabca", 0, None)]
+    t = spark.createDataFrame(texts, "id long, at long, text string")
+    w = spark.createDataFrame(words, "word string, from_ms long, to_ms long")
+    got = sorted((r.id, r.word) for r in matches(t, w, "text", "at").collect())
+    want = [(i, x) for i, at, text in texts for x, lo, hi in set(words) if text and x in text and at is not None and lo <= at and (hi is None or at < hi)]
+    assert got == sorted(want) and len(want) > 500
+    hits = {(r.id, r.word): r.hits for r in hit_counts(t, w, "text").collect()}
+    assert hits == {(i, x): n for i, _, text in texts if text for x in {x for x, _, _ in words} if (n := sum(text.startswith(x, k) for k in range(len(text))))}
+    assert matches(t, w.limit(0), "text", "at").count() == 0
 
 
 def test_hash_examples(spark, tmp_path):

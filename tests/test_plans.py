@@ -37,3 +37,9 @@ def test_filters_pushed_to_scan(spark, sf001, job, column):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert any(column in p for p in pushed), pushed
+
+
+@pytest.mark.parametrize("job", [alerts.keyword_alerts, alerts.keyword_hits, alerts.flagged_message_store], ids=lambda j: j.__name__)
+def test_keywords_are_looked_up(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
