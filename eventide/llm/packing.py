@@ -46,8 +46,9 @@ class _Words(dict):
         lower = word.lower()
         if lower != word and word.isascii() and "<" not in word:
             ids = self[lower]  # the vocabulary is lower-case; "<" may start the name of a special token
-        elif len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]  # a full stop or comma behind a letter is a token of its own
+        elif len(word) > 1 and word[-1] in ".," and word[-2].isascii() and word[-2].isalpha():
+            # A full stop or comma behind a letter is a token of its own. Other letters may be decomposed and end in a mark.
+            ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids

@@ -39,5 +39,14 @@ def test_pieces_hold_every_token_once_and_lie_without_gaps(spark):
     assert sum(r.doc_id == 0 for r in found) == 2 and None in pieces
 
 
+def test_ids_equal_the_tokenizers_on_texts_of_all_scripts():
+    rng = random.Random(7)
+    tokenizer, encode = Tokenizer.from_file(PATH), packing._encoder(PATH)
+    ranges = [(32, 127), (0xA0, 0x250), (0x370, 0x530), (0x590, 0x700), (0x900, 0xE80), (0x1E00, 0x2070), (0x3040, 0x3200), (0x4E00, 0x4F00), (0xAC00, 0xAD00), (0x1F600, 0x1F650)]
+    made_up = lambda: "".join(chr(rng.randrange(*rng.choice(ranges))) if rng.random() < 0.8 else rng.choice("  .,\n\t'") for _ in range(rng.randrange(1, 60)))
+    for text in ["वह पहाड़, नदी और बाढ़.", "İ. Straße, Ünal. É, e\u0301."] + [made_up() for _ in range(5000)]:
+        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+
+
 def test_empty_table(spark):
     assert packing.packed(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
