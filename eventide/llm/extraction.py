@@ -34,6 +34,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr input link meta param source track".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("p li dt dd tr td th option".split())
 #: Elements and words in names that set their block apart, one feature each. Paragraphs and headings
 #: stand in every part of a page; the blocks around them tell what they are.
@@ -74,6 +75,10 @@ PRIOR[[1 + ELEMENTS.index(e) for e in sorted(CONTENT_MARKS)]] = 12
 PRIOR[[1 + ELEMENTS.index(e) for e in sorted(OTHER_MARKS)]] = CERTAIN
 PRIOR[1 + len(ELEMENTS) + 1 : len(ELEMENTS) + len(HINTS)] = DOUBTFUL
 PRIOR[len(ELEMENTS) + len(HINTS)] = CERTAIN
+#: Chances of each feature of text in blocks that are content and in others, as they are on pages of
+#: many kinds: long prose that ends like a sentence counts by itself. They weigh as much as this many labelled blocks.
+TEXT_PRIOR = np.array([[1.0, 0.6, 0.01, 0.85], [1.0, 0.01, 0.5, 0.1]])
+TEXT_PRIOR_BLOCKS = 20_000
 
 
 class Block(NamedTuple):
@@ -143,7 +148,7 @@ def features(blocks: list[Block], texts: list[tuple[int, str]], linked: list[int
         text = text.strip()
         if text:
             chars[at] += len(text)
-            ended[at] = text[-1] in ".!?…。！？"
+            ended[at] = text[-1] in ".!?…。！？" or blocks[at].element in HEADINGS  # a heading needs no mark
     rows = []
     for i, block in enumerate(blocks):
         place = [0]
@@ -223,7 +228,8 @@ def trained(labelled: list[tuple[list[Block], list[tuple], list[bool]]], steps:
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (y - p) - ridge * (weights - PRIOR)
         weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(PRIOR)), slope)
-    counts = np.ones((2, 2, N_TEXT))
+    # By label, whether the feature holds, and feature.
+    counts = 1 + TEXT_PRIOR_BLOCKS * np.stack([1 - TEXT_PRIOR[::-1], TEXT_PRIOR[::-1]], axis=1)
     for (_, text), label in zip(rows, y.astype(int).tolist(), strict=True):
         if text:
             counts[label, np.array(text, int), np.arange(N_TEXT)] += 1
@@ -258,8 +264,8 @@ def extracted(pages: DataFrame, model: Model | None = None) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its length ``n_chars`` for every row of ``pages``.
 
     Null and empty pages, and pages without content, give an empty text. Repeated rows give equal
-    results. Without any page that marks its article to learn from, only the prior weights count and
-    little text is taken; pass a ``model`` trained elsewhere.
+    results. Without any page that marks its article to learn from, the prior weights decide; pass a
+    ``model`` trained elsewhere to have others.
     """
     columns = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     return columns.mapInArrow(_extracting(model or fitted(pages)), "page_id long, url string, text string, n_chars long")

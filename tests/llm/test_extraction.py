@@ -40,6 +40,25 @@ def test_names_that_only_resemble_furniture_do_not_cost_text():
     assert extraction.main_text(page, model) == "A drug It helps. Side effects Few. Related work Others tried."
 
 
+def test_pages_without_semantic_elements():
+    # Made up for the test.
+    river = "The river rose by two metres in the night, and the town has closed its lower bridge until Friday at least."
+    sand = "Volunteers carried sand to the school, where forty people spent the night on camp beds in the hall."
+    wood = "Cut the old wood back to the ground in late winter, before the new buds have opened, and burn what you cut."
+    hall = "The committee met on Monday and agreed to paint the hall, to mend the roof, and to ask for money from the county."
+    pages = {
+        f"<body><div id='top'><a href='/'>Home</a> <a href='/n'>News</a></div><div class='content'><h1>River rises</h1><p>{river}</p><p>Nobody was hurt.</p>"
+        f"<p>{sand}</p></div><div class='footer'>&copy; The Paper</div></body>": f"River rises {river} Nobody was hurt. {sand}",
+        f"<body><table><tr><td><a href='/a'>One</a><br><a href='/b'>Two</a></td><td><h2>How to prune</h2><p>{wood}</p><p>Water well.</p></td></tr></table></body>":
+            f"How to prune {wood} Water well.",
+        f"<body><div><div><div><h1>Notes</h1>{hall}<br>It meets again in May.</div></div><div class='sidebar'><a href='/x'>Also read this</a></div></div></body>":
+            f"Notes {hall} It meets again in May.",
+    }
+    marked = [extraction.labels_by_markup(PAGE.format(n=i)) for i in range(30)]
+    for model in (extraction.trained([]), extraction.trained(marked)):
+        assert [extraction.main_text(page, model) for page in pages] == list(pages.values())
+
+
 def test_marginals_equal_enumeration():
     import itertools
     import math
