@@ -4,8 +4,12 @@ A fixed-depth tree sorts lines as log parsers do: by the number of tokens, then
 tokens, with tokens that hold a digit as variable fields. Below that, a line belongs to one leaf for
 each quarter of its remaining tokens, in which that quarter is a variable field too; lines that
 differ in one place, such as a name or a title, share a leaf. In short lines each single token takes
-the place of a quarter. A leaf met in enough documents is a
-template: its lines go everywhere but in its first document, so no wording is lost altogether.
+the place of a quarter. A leaf met in enough documents is a template.
+
+Near copies of one document count once: what only they have in common is their own text. So leaves
+are counted twice, first by document, which leaves few of them, and then by class of near copies.
+Template lines go everywhere but in the first class that has them, and in all members of a class alike, so
+that document-level de-duplication still finds the copies and no wording is lost altogether.
 """
 
 from __future__ import annotations
@@ -27,11 +31,16 @@ QUARTERS = 4
 #: tokens there, and more documents by this factor.
 MIN_VALUES = 8
 SHORT_FACTOR = 2
+#: Lines with this many tokens are passages, which don't recur by chance: the second class is enough.
+LONG_TOKENS = 50
+#: Documents share more than this part of their text with others before their near copies are looked
+#: for. What less than that loses can't part it from its copies.
+MIN_SHARED = 0.15
 
 
 def leaves_of(line: Column) -> Column:
     """The tree's leaves for one line, as hashes; none for a short line. Where a single token varies,
-    ``value`` is one of 64 numbers for that token; elsewhere it is null."""
+    ``value`` is one of 64 numbers for that token; in a long line it is -1, elsewhere null."""
 
     def leaf(value: Column, *parts: Column) -> Column:
         return F.struct(F.xxhash64(*parts).alias("leaf"), value.cast("tinyint").alias("value"))
@@ -43,7 +52,7 @@ def leaves_of(line: Column) -> Column:
         def by_quarter(quarters: Column) -> Column:
             return F.transform(
                 F.sequence(F.lit(0), F.lit(QUARTERS - 1)),
-                lambda varied: leaf(F.lit(None), n, F.slice(tokens, 1, LEADING), varied, F.transform(quarters, lambda q, i: F.when(i != varied, q))),
+                lambda varied: leaf(F.when(n >= LONG_TOKENS, -1), n, F.slice(tokens, 1, LEADING), varied, F.transform(quarters, lambda q, i: F.when(i != varied, q))),
             )
 
         quarters = F.transform(F.sequence(F.lit(0), F.lit(QUARTERS - 1)), lambda i: F.xxhash64(F.slice(tokens, LEADING + 1 + i * width, width)))
@@ -59,52 +68,50 @@ def leaves_of(line: Column) -> Column:
     return bound(F.transform(words_of(F.lower(line)), lambda t: F.when(t.rlike("[0-9]"), "").otherwise(t)), paths)
 
 
-def once_each(leaves: Column) -> Column:
-    """Every leaf once, with one of its values."""
-    return bound(F.sort_array(F.array_distinct(leaves)), lambda x: F.filter(x, lambda e, i: ~F.get(x, i - 1)["leaf"].eqNullSafe(e["leaf"])))
-
-
-def near_copies(docs: DataFrame) -> DataFrame:
-    """The ``doc_id`` of every document of ``docs (doc_id, text)`` with a near-duplicate among them."""
-    classes = saved(near_duplicate_classes(docs), "classes")
-    shared = classes.groupBy("class_id").agg(F.count("*").alias("n")).filter("n > 1")
-    return classes.join(shared, "class_id", "left_semi").select("doc_id")
+def recurring(leaves: DataFrame, min_docs: int, *extra: Column) -> DataFrame:
+    """Leaves that enough rows of ``leaves (leaf, value)`` hold to be templates, with ``extra`` aggregates."""
+    bit = F.when(F.col("value") >= 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("value").cast("int")))
+    counted = leaves.groupBy("leaf").agg(F.count("*").alias("n"), F.bit_count(F.bit_or(bit)).alias("values"), F.min("value").alias("least"), *extra)
+    enough = (
+        F.when(F.col("least") < 0, F.col("n") >= 2)
+        .when(F.col("values").isNull(), F.col("n") >= min_docs)
+        .otherwise((F.col("n") >= SHORT_FACTOR * min_docs) & (F.col("values") >= MIN_VALUES))
+    )
+    return counted.filter(enough).drop("n", "values", "least")
 
 
-def without_templates(docs: DataFrame, min_docs: int = 8, max_lost: float = 0.5) -> DataFrame:
+def without_templates(docs: DataFrame, min_docs: int = 8) -> DataFrame:
     """``docs`` with template lines removed from ``text``, ``n_lines`` before and ``n_dropped``.
 
-    A template recurs in at least ``min_docs`` documents, or twice as many where one token of a short
-    line varies. A document that would lose more than
-    ``max_lost`` of its characters stays whole if it is a near-duplicate of another one, for
-    document-level de-duplication to judge; a page that is mostly furniture loses it all the same.
+    A template recurs in at least ``min_docs`` classes of near copies (a document without copies is its own
+    class), in twice as many where one token of a short line varies, and in two if it is a whole passage.
     A null text stays null with no lines. Repeated rows are treated alike and count once. Columns of
     ``docs`` with the added names are replaced.
     """
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     lines = F.transform(F.split("text", "\n"), lambda x: F.struct(F.length(x).alias("chars"), leaves_of(x).alias("leaves")))
     keyed = docs.filter("doc_id is not null and text is not null").select(
-        "doc_id", F.xxhash64("text").alias("_text"), F.length("text").alias("chars"), lines.alias("lines")
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("_text"), F.length("text").alias("chars"), lines.alias("lines")
     )
     keyed = saved(keyed, "lines")
-    met = keyed.select("doc_id", F.explode(once_each(F.flatten("lines.leaves"))).alias("of")).select("doc_id", "of.*")
-    values = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("value").cast("int")))
-    counted = met.groupBy("leaf").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.bit_count(values).alias("values"))
-    enough = F.when(F.col("values").isNull(), F.col("n") >= min_docs).otherwise((F.col("n") >= SHORT_FACTOR * min_docs) & (F.col("values") >= MIN_VALUES))
-    templates = counted.filter(enough).select("leaf", "first")
-    hits = keyed.select("doc_id", "_text", "chars", F.posexplode("lines").alias("line", "of"))
-    hits = hits.select("doc_id", "_text", "chars", F.struct("line", "of.chars").alias("line"), F.explode("of.leaves.leaf").alias("leaf"))
-    found = hits.join(templates, "leaf").groupBy("doc_id", "_text", "chars").agg(
-        F.collect_set("line").alias("known"), F.collect_set(F.when(F.col("doc_id") != F.col("first"), F.col("line"))).alias("gone")
-    )
-    share = lambda held: F.aggregate(held, F.lit(0), lambda total, x: total + x["chars"] + 1) / (F.col("chars") + 1)
-    found = saved(found.select("doc_id", "_text", F.col("gone.line").alias("gone"), share("known").alias("known"), share("gone").alias("lost")), "found")
-    # What a document has in common with its near copies is known in them too, also in the first one, which loses nothing.
-    alike = found.filter(F.col("known") > max_lost / 2).select("doc_id").distinct()
-    copies = near_copies(saved(docs.select("doc_id", "text").join(alike, "doc_id", "left_semi"), "alike"))
-    whole = found.filter(F.col("lost") > max_lost).select("doc_id").distinct().join(copies, "doc_id", "left_semi").select("doc_id", F.lit(True).alias("whole"))
-    gone = found.filter(F.size("gone") > 0).join(whole, "doc_id", "left").filter(F.col("whole").isNull() | (F.col("lost") <= max_lost))
-    gone = gone.select(F.col("doc_id").alias("_doc"), F.col("_text").alias("_hash"), F.col("gone").alias("_gone"))
+
+    # Joins with tables that grow with the corpus merge at every size, so the plan is the same at every size.
+    each = keyed.select(F.explode(F.array_distinct(F.flatten("lines.leaves"))).alias("of")).select("of.*")
+    common = recurring(each, min_docs).hint("merge")
+    held = keyed.select("doc_id", "_text", F.posexplode("lines").alias("line", "of"))
+    held = saved(held.select("doc_id", "_text", "line", F.explode("of.leaves").alias("of")).select("doc_id", "_text", "line", "of.*").join(common, "leaf"), "held")
+
+    shared = held.groupBy("doc_id", "_text").agg(F.collect_set("line").alias("shared")).join(keyed.select("doc_id", "_text", "chars", "lines.chars").toDF("doc_id", "_text", "chars", "of").hint("merge"), ["doc_id", "_text"])
+    part = F.aggregate("shared", F.lit(0), lambda total, i: total + F.get("of", i) + 1) / (F.col("chars") + 1)
+    alike = shared.filter(part > MIN_SHARED).select("doc_id").distinct()
+    classes = near_duplicate_classes(saved(docs.select("doc_id", "text").join(alike.hint("merge"), "doc_id", "left_semi"), "alike"))
+    held = held.join(saved(classes, "classes").hint("merge"), "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    held = saved(held, "classed")
+    by_class = held.groupBy("leaf", "class_id").agg(F.min("value").alias("value"))
+    templates = recurring(by_class, min_docs, F.min("class_id").alias("first"))
+    gone = held.join(templates.hint("merge"), "leaf").filter("class_id <> first").groupBy("doc_id", "_text").agg(F.collect_set("line").alias("_gone"))
+
+    gone = gone.select(F.col("doc_id").alias("_doc"), F.col("_text").alias("_hash"), "_gone").hint("merge")
     out = docs.select(*own).join(gone, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
     all_lines = F.split(F.col("text"), "\n")
     left = F.array_join(F.filter(all_lines, lambda x, i: ~F.array_contains("_gone", i)), "\n")

@@ -1,4 +1,5 @@
 from eventide.llm.line_templates import without_templates
+from eventide.llm.near_dedup import deduplicated
 
 
 def test_recurring_templates_go_but_for_the_first(spark):
@@ -42,3 +43,30 @@ def test_short_lines_with_one_varying_word_are_templates(spark):
     docs = spark.createDataFrame([(i, text(i, x)) for i, x in enumerate(names)], "doc_id long, text string")
     texts = {r.doc_id: r.text for r in without_templates(docs).collect()}
     assert texts == {i: text(i, x) if i == 0 else text(i, x).split("\n", 1)[1] for i, x in enumerate(names)}
+
+
+def test_survivors_of_copies_lose_shared_lines(spark):
+    # Made up for the test.
+    words = "amber birch cedar delta ember flint grove heath inlet jetty knoll larch".split()
+    footer = "All prices include tax but not the cost of sending."
+    story = lambda w: " ".join(f"{w}{end} {end}{w}" for end in "wood ton ly ing er est ful less ness ish ward like some".split()) + "."
+    pages = [(i, f"{story(words[max(i, 2) if i < 3 else i])}\n{footer}") for i in range(12)]  # 0, 1 and 2 are copies
+    found = without_templates(spark.createDataFrame(pages, "doc_id long, text string"))
+    kept = {r.doc_id: r.text for r in deduplicated(found).collect()}
+    assert kept == {i: text if i == 0 else text.split("\n")[0] for i, text in pages if i not in (1, 2)}
+
+
+def test_passages_go_from_the_second_document_on(spark):
+    # Made up for the test.
+    passage = " ".join(f"word{'abcdefgh'[i % 8]}{'ijklmnop'[i // 8]}" for i in range(60)) + "."
+    own = lambda c: "\n".join(" ".join(f"{c}{x}{y}" for y in "qrstuvwxyz") for x in "abcdefghijkl")
+    rows = [(i, f"{own(c)}\n{passage}" if i < 2 else own(c)) for i, c in enumerate("mno")]
+    found = {r.doc_id: r.text for r in without_templates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: rows[0][1], 1: own("n"), 2: own("o")}
+
+
+def test_repeated_rows_count_once(spark):
+    # Made up for the test.
+    rows = [(i % 7, f"Every reader of this page sees this very line.\nPage {'abcdefg'[i % 7] * 3} has one of its own.") for i in range(40)]
+    found = without_templates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r)[:2] for r in found) == sorted(rows)
