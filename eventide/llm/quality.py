@@ -9,8 +9,6 @@ Everything is one projection of built-in functions: no shuffle, no Python.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +21,9 @@ BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Symbols, and the separators of menus, breadcrumb trails and tag lists.
 MARKS = SYMBOLS + "»›•·"
-#: A sentence's last characters, closing quotes and brackets included.
-SENTENCE_END = r"""[.!?…。！？:;]["'”’»)\]]*$"""
+#: A sentence's last characters, closing quotes and brackets included: the marks of many scripts, and
+#: the letters of Thai and Lao, which put none.
+SENTENCE_END = r"""[.!?…。！？:;।॥؟۔؛։።။།។\u0E01-\u0EFF]["'”’»)\]]*$"""
 #: Phrases of page furniture, matched in lower case.
 BOILERPLATE = (
     "accept cookies", "all cookies", "cookie policy", "enable javascript", "javascript is disabled",
@@ -32,8 +31,8 @@ BOILERPLATE = (
     "click here", "read more", "share this", "lorem ipsum", "skip to content", "back to top",
 )
 
-#: Longer lines are prose that mentions such a phrase.
-FURNITURE_CHARS = 200
+#: Lines of which such phrases are a smaller part are prose that mentions them.
+FURNITURE_SHARE = 3
 #: Prose wrapped at a fixed width has lines of at least this length, and none over the other.
 WRAPPED_CHARS, MAX_WIDTH = 40, 100
 WINDOW = 8
@@ -113,9 +112,9 @@ def line_passes(line: Column, following: Column, width: Column) -> Column:
     def judged(body: Column) -> Column:
         marked = bound(_count(body, MARKS), lambda marks: (marks >= 2) & (marks * 4 > F.size(words_of(body))))
         shouted = ~body.rlike(r"\p{Ll}") & body.rlike(r"\p{Lu}.* ")
-        furniture = (F.length(body) <= FURNITURE_CHARS) & bound(
-            F.lower(body), lambda low: reduce(or_, (low.contains(phrase) for phrase in BOILERPLATE))
-        )
+        longest = FURNITURE_SHARE * sum(map(len, BOILERPLATE))
+        phrases = lambda low: sum(F.when(low.contains(phrase), len(phrase)).otherwise(0) for phrase in BOILERPLATE)
+        furniture = F.when(F.length(body) <= longest, FURNITURE_SHARE * bound(F.lower(body), phrases) >= F.greatest(F.length(body), F.lit(1))).otherwise(False)
         ended = F.substring(body, -4, 4).rlike(SENTENCE_END) | _runs_on(body, following, width)
         return (body == "") | (ended & ~marked & ~shouted & ~furniture)
 

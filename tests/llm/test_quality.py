@@ -51,3 +51,18 @@ def test_wrapped_prose_stays_whole(spark):
     menu = "home\nabout us\nour prices\ncontact\n"
     docs = spark.createDataFrame([(1, wrapped), (2, menu + wrapped)], "doc_id long, text string")
     assert {r.doc_id: r.text for r in quality.cleaned(docs).collect()} == {1: wrapped, 2: wrapped}
+
+
+def test_prose_of_many_scripts_and_about_policies_stays(spark):
+    # Made up for the test.
+    texts = [
+        "नदी रात में दो मीटर ऊपर आ गई और शहर ने नीचे वाला पुल शुक्रवार तक बंद कर दिया है ताकि लोग सुरक्षित रहें।\nकिसी को चोट नहीं लगी और सब लोग अपने घर लौट गए।",
+        "แม่น้ำ เพิ่ม ขึ้น สอง เมตร ใน เวลา กลางคืน และ เมือง ปิด สะพาน ล่าง จนถึง วันศุกร์\nไม่มี ใคร ได้รับ บาดเจ็บ และ ทุกคน กลับ บ้าน แล้ว",
+        "هل ارتفع النهر مترين في الليل وأغلقت المدينة الجسر السفلي حتى يوم الجمعة على الأقل يا صديقي العزيز؟\nلم يصب أحد بأذى وعاد الجميع إلى منازلهم بسلام.",
+        "دریا رات میں دو میٹر بلند ہوا اور شہر نے نیچے والا پل جمعہ تک بند کر دیا ہے تاکہ لوگ محفوظ رہیں۔",
+        "The company changed its privacy policy in May, and it told all of its customers by letter.\nMost of them did not read more than the first line of it.",
+    ]
+    furniture = "Click here to read more.\nSubscribe to our newsletter!\nPrivacy Policy and Terms of Use.\n"
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(9, furniture + texts[-1])], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in quality.cleaned(docs).collect()}
+    assert found == {**dict(enumerate(texts)), 9: texts[-1]}
