@@ -4,6 +4,7 @@ Every pair of neighbouring words of every text is joined to the places of the sa
 templates. Matches of one alignment share the difference of their places, their diagonal: counting
 by diagonal separates real alignments from chance pairs. Short phrases must fill a diagonal; longer
 notices may lose or gain words, so neighbouring diagonals are merged before their span is verified.
+Where notices of several licences fit the same words, the best covered one counts.
 """
 
 from __future__ import annotations
@@ -20,14 +21,21 @@ NOTICES = (
     ("apache", "licensed under the apache license version 2 0"),
     ("apache", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("public-domain", "this is free and unencumbered software released into the public domain"),
 )
+#: The conditions of the Creative Commons licences, as short and as long names give them.
+CREATIVE_COMMONS = (
+    ("by", "attribution"), ("by sa", "attribution sharealike"), ("by nd", "attribution noderivatives"), ("by nc", "attribution noncommercial"),
+    ("by nc sa", "attribution noncommercial sharealike"), ("by nc nd", "attribution noncommercial noderivatives"),
+)
+NOTICES += tuple((f"cc-{short.replace(' ', '-')}", f"licensed under cc {short} 4 0") for short, _ in CREATIVE_COMMONS)
+NOTICES += tuple(
+    (f"cc-{short.replace(' ', '-')}", f"this work is licensed under a creative commons {long} 4 0 international license") for short, long in CREATIVE_COMMONS
+)
 #: Diagonals at most this far apart belong to one alignment with words added or left out.
 DRIFT = 3
 MIN_COVERAGE = 0.75
@@ -73,10 +81,18 @@ def license_scan(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame
     spans = merged.groupBy(*key, "run").agg(
         F.first("label").alias("label"), F.first("exact").alias("exact"), F.first("pairs").alias("pairs"),
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("covered"), F.min("start").alias("start"), F.max("stop").alias("stop"),
+        F.count("*").alias("diagonals"),
     )
     spans = spans.withColumn("coverage", F.col("covered") / F.col("pairs")).filter(
-        (F.col("coverage") >= MIN_COVERAGE) & (F.col("stop") - F.col("start") < F.col("pairs") + DRIFT)
+        (F.col("coverage") >= MIN_COVERAGE) & (F.col("stop") - F.col("start") < F.col("pairs") + DRIFT * F.col("diagonals"))
     )
+    # Notices whose spans overlap form one group, in which the best covered one stays, of equals the longest.
+    document = Window.partitionBy("doc_id", "_text", "exact").orderBy("start", "stop", "template")
+    reached = F.max("stop").over(document.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("group", F.sum("apart").over(document))
+    rank = F.struct("coverage", "pairs")
+    best = F.max(rank).over(Window.partitionBy("doc_id", "_text", "exact", "group"))
+    spans = spans.withColumn("best", best).filter(F.col("exact") | (rank == F.col("best")))
     base = F.when(F.col("exact"), F.col("start"))
     labels = spans.groupBy("doc_id", "_text").agg(
         F.count(base).alias("n_base"), F.min(base).cast("long").alias("first_word"), F.max(base).cast("long").alias("last_word"),
