@@ -105,8 +105,9 @@ def mixed(
         .filter(F.col("before") + F.coalesce("sum", F.lit(0)) < F.col("part"))
         .groupBy("path").agg(F.max("place").alias("cut"))
     )
-    # A leaf without a cut takes no part of a further epoch.
-    plan = plan.join(cuts, "path", "left").select(F.col("path").alias("_path"), "epoch", "cut")
+    # A leaf without a cut takes no part of a further epoch. Once it is written, Spark knows how small the plan is
+    # and sends it to the documents, not their texts to their leaf.
+    plan = saved(plan.join(cuts, "path", "left").select(F.col("path").alias("_path"), "epoch", "cut"), "plan")
     own = [c for c in docs.columns if c != "epochs"]
     chosen = docs.withColumn("_path", path).join(plan, "_path")
     taken = F.col("epoch") + F.when(order(F.xxhash64("text")) <= F.col("cut"), 1).otherwise(0)

@@ -23,6 +23,17 @@ def source_tree() -> list[Column]:
     return [F.regexp_replace("source", "[0-9]+$", ""), F.col("lang"), F.col("source")]
 
 
+#: Target weights of the languages within each domain. Others weigh by their size.
+LANGUAGE_WEIGHTS = (("en", 0.6), ("de", 0.15), ("fr", 0.15), ("es", 0.1))
+
+
+def language_targets(docs: DataFrame) -> DataFrame:
+    """The targets of ``LANGUAGE_WEIGHTS`` for every domain of ``docs``."""
+    weights = F.array(*(F.struct(F.lit(lang).alias("lang"), F.lit(weight).alias("weight")) for lang, weight in LANGUAGE_WEIGHTS))
+    domains = docs.select(F.coalesce(source_tree()[0], F.lit("")).alias("domain")).distinct()
+    return domains.select("domain", F.inline(weights)).select(F.array("domain", "lang").alias("path"), "weight")
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and line-first verdict of every document."""
     judged = quality.measured(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
@@ -51,9 +62,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents of a mixture evened out over domains, languages and sources, with their epochs."""
-    docs = mixture.mixed(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source"), source_tree())
-    return docs.select("doc_id", "lang", "source", "epochs")
+    """Documents of a mixture with target weights for languages, evened out over domains and sources, with their epochs."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return mixture.mixed(docs, source_tree(), targets=language_targets(docs)).select("doc_id", "lang", "source", "epochs")
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
