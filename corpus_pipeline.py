@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import line_templates, mixture, near_dedup, packing, quality
-from eventide.llm.queries import source_tree, vocabulary_path
+from eventide.llm.queries import language_targets, source_tree, vocabulary_path
 from eventide.llm.staging import saved
 
 
@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mixture of sources asks for, one row for each time."""
-    mixed = mixture.mixed(docs, source_tree())
+    mixed = mixture.mixed(docs, source_tree(), targets=language_targets(docs))
     return mixed.withColumn("epochs", F.explode(F.sequence(F.lit(1), "epochs"))).select(*docs.columns)
 
 
