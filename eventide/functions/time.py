@@ -82,3 +82,13 @@ def integer_text(text) -> Column:
     """Long value of text that is an optionally signed decimal integer, else null."""
     t = _col(text)
     return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("long"))
+
+
+# The first and last millisecond of the years 1 to 9999, which timestamps and calendars cover.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def event_millis(text) -> Column:
+    """Epoch milliseconds of text that is an integer and a time of the calendar, else null."""
+    ms = integer_text(text)
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)

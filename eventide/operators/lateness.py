@@ -29,7 +29,7 @@ def arrival_watermarks(df: DataFrame, order: Sequence[Column], block: Column, ev
     """
     staged = df.withColumn("_ablk", block)
     scanned = blocked_running(staged, [], order, "_ablk", F.col(event_ms), "_prior", agg="max", frame="rows_before")
-    return scanned.withColumn(out, F.col("_prior") - F.lit(delay_ms)).drop("_prior", "_ablk")
+    return scanned.withColumn(out, F.try_subtract(F.col("_prior"), F.lit(delay_ms))).drop("_prior", "_ablk")
 
 
 def id_order_watermarks(df: DataFrame, id_col: str, event_ms: str, delay_ms: int, out: str = "watermark",

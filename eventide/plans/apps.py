@@ -123,6 +123,35 @@ FROM w GROUP BY ALL
 """
 
 
+#: Clicks of a user on one ad that count in a day.
+MOST_CLICKS = 5
+
+
+def daily_ad_clicks(spark: SparkSession, tables: str) -> DataFrame:
+    """Clicks of each user on each ad by UTC+8 day."""
+    clicks = ad_click_ingest(spark, tables).where(F.col("clk_cnt") >= 1)
+    return clicks.groupBy(local_date(ts_millis("reach_time")).alias("day"), "theme_id", "item_id", "user_id").agg(F.sum("clk_cnt").alias("clicks"))
+
+
+def blacklisted_users(spark: SparkSession, tables: str, most: int = MOST_CLICKS) -> DataFrame:
+    """The blacklist: users with more than ``most`` clicks on one ad in a day."""
+    return daily_ad_clicks(spark, tables).where(F.col("clicks") > most)
+
+
+def ad_click_blacklist(spark: SparkSession, tables: str, most: int = MOST_CLICKS) -> DataFrame:
+    """Daily clicks of each ad, the clicks left when a user counts ``most`` times at most, and how many users that stops."""
+    return daily_ad_clicks(spark, tables).groupBy("day", "theme_id", "item_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum(F.least("clicks", F.lit(most))).alias("counted"), F.count_if(F.col("clicks") > most).alias("blacklisted"))
+
+
+AD_CLICK_BLACKLIST_SQL = f"""
+WITH u AS (SELECT '1970-01-01'::DATE + CAST(floor((epoch_ms(t) + 28800000) / 86400000) AS INTEGER) AS day, f[2] AS theme_id, f[3] AS item_id,
+                  f[1] AS user_id, sum(f[6]::INTEGER)::BIGINT AS n
+           FROM {_AD} WHERE {_AD_OK} AND f[6]::INTEGER >= 1 GROUP BY ALL)
+SELECT day, theme_id, item_id, sum(n)::BIGINT AS clicks, sum(least(n, 5))::BIGINT AS counted, count(*) FILTER (n > 5) AS blacklisted FROM u GROUP BY ALL
+"""
+
+
 def earliest_per_window(spark: SparkSession, tables: str, size_ms: int = 5 * MS_PER_SECOND) -> DataFrame:
     """The earliest record per user key in each tumbling window."""
     events = app_event_ingest(spark, tables).select(F.col("user_id").alias("key"), ts_millis("event_time").alias("millis"))

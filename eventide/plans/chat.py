@@ -392,45 +392,6 @@ WHERE wm IS NULL OR wm < end_ms - 1 + 5000 GROUP BY ALL
 """
 
 
-# --------------------------------------------------------------------------- stream-equivalent totals
-
-def late_aware_daily_counts(spark: SparkSession, tables: str, delay_ms: int = 5 * MS_PER_SECOND,
-                            lateness_ms: int = 0, block_ids: int = 1 << 20) -> DataFrame:
-    """Final daily totals a stream reading messages in id order would hold: messages whose UTC+8
-    day window had closed (watermark past its end plus lateness) when they arrived are dropped."""
-    m = messages(spark, tables, ["wxId", "talker", "roomMsgWxId", "chatCreateTime"])
-    wm = id_order_watermarks(m, "id", "chatCreateTime", delay_ms, block_ids=block_ids)
-    end = local_day_start_ms("chatCreateTime") + F.lit(MS_PER_DAY)
-    kept = wm.where(lateness_status("watermark", end, lateness_ms) != DROPPED)
-    return kept.groupBy(local_date("chatCreateTime").alias("day"), F.col("wxId").alias("wx_id"), "talker",
-                        F.col("roomMsgWxId").alias("sender")).agg(F.count(F.lit(1)).alias("messages"))
-
-
-def reconcile(left: DataFrame, right: DataFrame, keys: list[str], value: str, left_name: str,
-              right_name: str) -> DataFrame:
-    """Keys whose ``value`` differs between two summaries, including keys missing on one side.
-
-    A full outer join on the keys with nulls equal; values compare null-safely.
-    """
-    from functools import reduce
-
-    l = left.select(*[F.col(k).alias(f"_l_{k}") for k in keys], F.col(value).alias(left_name))
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(value).alias(right_name))
-    cond = reduce(lambda a, b: a & b, [F.col(f"_l_{k}").eqNullSafe(F.col(f"_r_{k}")) for k in keys])
-    j = l.join(r, cond, "full_outer")
-    out = j.select(*[F.coalesce(F.col(f"_l_{k}"), F.col(f"_r_{k}")).alias(k) for k in keys], left_name, right_name)
-    return out.where(~F.col(left_name).eqNullSafe(F.col(right_name)))
-
-
-def reconcile_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily counts the stream kept (late messages dropped) against an offline recount of all
-    messages: one row per (day, account, conversation, sender) whose counts differ."""
-    streamed = late_aware_daily_counts(spark, tables)
-    recount = daily_chat_pv(spark, tables)
-    keys = ["day", "wx_id", "talker", "sender"]
-    return reconcile(streamed, recount, keys, "messages", "streamed", "recount")
-
-
 def staff_response_times(spark: SparkSession, tables: str, rows_per_block: int = 1 << 20) -> DataFrame:
     """How long contacts wait for a reply in private chats, per account and UTC+8 day of the wait's start.
 

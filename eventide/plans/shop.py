@@ -6,11 +6,11 @@ seconds. A view is a row whose behaviour is exactly 'pv'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.hashing import BITMAP_BITS, bitmap_offset
-from eventide.functions.time import MS_PER_HOUR, MS_PER_MINUTE, millis_ts
+from eventide.functions.time import MS_PER_HOUR, MS_PER_MINUTE, local_date, millis_ts
 from eventide.operators.distinct import approx_distinct, bitmap_distinct
 from eventide.operators.ranking import top_n
 from eventide.operators.scans import block_of, block_width, blocked_running
@@ -205,3 +205,41 @@ USER_BITMAP_OFFSETS_SQL = f"""
 SELECT userId AS user_id, {_OFFSET_SQL} AS "offset"
 FROM (SELECT DISTINCT userId FROM user_behavior WHERE userId IS NOT NULL)
 """
+
+
+def visitor_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Of the users first seen on a UTC+8 day, how many are active on each later day, and their share."""
+    rows = read_table(spark, tables, "user_behavior").where(F.col("timestamp").isNotNull())
+    active = rows.select("userId", local_date(F.col("timestamp") * 1000).alias("day")).distinct()
+    first = active.groupBy("userId").agg(F.min("day").alias("cohort_day"))
+    counts = active.join(first, "userId").groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later")).agg(F.count(F.lit(1)).alias("users"))
+    size = F.max("users").over(Window.partitionBy("cohort_day"))  # on its first day the whole cohort is active
+    return counts.withColumn("share", F.col("users") / size)
+
+
+VISITOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT userId, CAST(floor((timestamp + 28800) / 86400) AS INTEGER) AS d FROM user_behavior WHERE timestamp IS NOT NULL),
+f AS (SELECT userId, min(d) AS c FROM a GROUP BY userId),
+n AS (SELECT c, d - c AS days_later, count(*) AS users FROM a JOIN f USING (userId) GROUP BY ALL)
+SELECT '1970-01-01'::DATE + c AS cohort_day, days_later, users, users / (SELECT count(*) FROM f WHERE f.c = n.c) AS share FROM n
+"""
+
+
+def bought_together(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """For each item, the ``n`` other items that most of its buyers also bought, ties by item id.
+
+    Pairs meet in a join by user and are counted where they arise, before they are shuffled by item.
+    """
+    buys = read_table(spark, tables, "user_behavior").where((F.col("behavior") == "buy") & F.col("itemId").isNotNull())
+    buys = buys.select("userId", F.col("itemId").alias("item_id")).distinct()
+    pairs = buys.join(buys.withColumnRenamed("item_id", "other_item_id"), "userId").where(F.col("item_id") != F.col("other_item_id"))
+    common = pairs.groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("buyers"))
+    return top_n(common, ["item_id"], [F.col("buyers").desc(), F.col("other_item_id")], n).select("item_id", "rank", "other_item_id", "buyers")
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT userId, itemId FROM user_behavior WHERE behavior = 'buy' AND itemId IS NOT NULL),
+p AS (SELECT a.itemId AS item_id, b.itemId AS other_item_id, count(*) AS buyers FROM b a JOIN b ON a.userId = b.userId AND a.itemId <> b.itemId GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY buyers DESC, other_item_id) AS rank FROM p)
+SELECT item_id, rank::INTEGER AS rank, other_item_id, buyers FROM r WHERE rank <= 10
+"""

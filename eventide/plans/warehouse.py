@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import MS_PER_DAY, MS_PER_MINUTE, MS_PER_SECOND, local_date, local_day_start_ms
 from eventide.operators.lateness import DROPPED, arrival_watermarks, lateness_status
 from eventide.operators.scans import block_of
-from eventide.sources.feed import distinct_records, replay_from, split_feed, with_fields
+from eventide.sources.feed import as_written, distinct_records, replay_from, split_feed, with_fields
 from eventide.sources.tables import read_table
 
 
@@ -57,7 +57,7 @@ FROM {_FEED} WHERE CASE WHEN trim(value) = '' OR NOT {_OBJ} THEN true ELSE {_i('
 def raw_landing(spark: SparkSession, tables: str) -> DataFrame:
     """Every distinct record that is a JSON object, with all its top-level fields as text."""
     parsed = with_fields(distinct_records(read_table(spark, tables, "message_feed")))
-    return parsed.where(F.col("fields").isNotNull()).select("kafka_partition", "kafka_offset", "kafka_ts", "fields")
+    return parsed.where(F.col("fields").isNotNull()).select("kafka_partition", "kafka_offset", "kafka_ts", as_written("fields", "value").alias("fields"))
 
 
 def feed_replay(spark: SparkSession, tables: str, start="earliest") -> DataFrame:
@@ -107,3 +107,30 @@ FROM w WHERE (wm IS NULL OR wm < end_ms - 1 + 300000)
   AND contains(talker, '@chatroom') AND sender IS NOT NULL AND sender <> ''
 GROUP BY ALL
 """
+
+
+def backfilled(summary: DataFrame, late: DataFrame) -> DataFrame:
+    """The daily ``summary`` with the ``late`` detail rows added to their own days: ``messages``, of which ``added`` came late.
+
+    Starts from the summary without late rows, so doing it again changes nothing."""
+    keys = ["day", "wx_id", "talker", "sender"]
+    parts = summary.withColumn("added", F.lit(0).cast("long")).unionByName(daily_group_summary(late).withColumn("added", F.col("messages")))
+    return parts.groupBy(*keys).agg(F.sum("messages").alias("messages"), F.sum("added").alias("added"))
+
+
+def summary_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """The warehouse's daily summary made complete with its late records."""
+    accepted, _ = split_feed(read_table(spark, tables, "message_feed"))
+    classified = classify_arrivals(accepted)
+    return backfilled(daily_group_summary(classified.where(F.col("status") != DROPPED)), classified.where(F.col("status") == DROPPED))
+
+
+SUMMARY_BACKFILL_SQL = f"""
+WITH a AS (SELECT '1970-01-01'::DATE + CAST(floor(({_i('chatCreateTime')} + 28800000) / 86400000) AS INTEGER) AS day,
+                  json_extract_string(value, '$.wxId') AS wx_id, json_extract_string(value, '$.talker') AS talker, json_extract_string(value, '$.roomMsgWxId') AS sender
+           FROM {_FEED} WHERE trim(value) <> '' AND {_OBJ} AND {_i('chatCreateTime')} IS NOT NULL),
+n AS (SELECT day, wx_id, talker, sender, count(*) AS messages FROM a WHERE contains(talker, '@chatroom') AND sender <> '' GROUP BY ALL),
+k AS ({CHAT_WAREHOUSE_SQL})
+SELECT n.*, n.messages - coalesce(k.messages, 0) AS added
+FROM n LEFT JOIN k ON n.day = k.day AND n.wx_id IS NOT DISTINCT FROM k.wx_id AND n.talker = k.talker AND n.sender = k.sender
+"""

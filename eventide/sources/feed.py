@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.text import trimmed
-from eventide.functions.time import integer_text
+from eventide.functions.time import event_millis, integer_text
 
 FEED_COORDS = ["kafka_partition", "kafka_offset"]
 
@@ -30,10 +30,21 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 
 def with_fields(feed: DataFrame) -> DataFrame:
     """Add ``fields`` (the parsed map, null when the value is not one JSON object)."""
-    # As the only item of an array: text behind the object, or a second one, then fails to parse or adds an item.
+    # The value and then its own hash as the items of an array. Text behind the object, or a second
+    # one, then breaks the array, ends it early or adds an item.
+    end = F.xxhash64("value").cast("string")
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    items = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<map<string,string>>", strict)
-    return feed.withColumn("fields", F.when(F.size(items) == 1, F.get(items, 0)))
+    items = F.from_json(F.concat(F.lit("["), "value", F.lit(',{"'), end, F.lit('":""}]')), "array<map<string,string>>", strict)
+    whole = (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), end)
+    return feed.withColumn("fields", F.when(whole, F.get(items, 0)))
+
+
+def as_written(fields, value) -> Column:
+    """``fields`` with fractions and exponents as they stand in ``value``: parsing turns 1.50 into 1.5 and 1e3 into 1000.0."""
+    name = lambda key: F.concat(F.lit('"\\Q'), F.regexp_replace(key, r"\\E", r"\\E\\\\E\\Q"), F.lit(r'\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    text = lambda key: F.call_function("regexp_extract", F.col(value), name(key), F.lit(1))
+    same = lambda key, parsed: text(key).try_cast("double") == parsed.try_cast("double")
+    return F.transform_values(fields, lambda key, parsed: F.when(parsed.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & same(key, parsed), text(key)).otherwise(parsed))
 
 
 def field(name: str) -> Column:
@@ -49,7 +60,7 @@ def reject_reason() -> Column:
     return (
         F.when(trimmed(F.coalesce(F.col("value"), F.lit(""))) == "", F.lit(EMPTY))
         .when(F.col("fields").isNull(), F.lit(NOT_OBJECT))
-        .when(int_field("chatCreateTime").isNull(), F.lit(BAD_TIME))
+        .when(event_millis(field("chatCreateTime")).isNull(), F.lit(BAD_TIME))
     )
 
 
@@ -59,7 +70,7 @@ def typed_messages(parsed: DataFrame) -> DataFrame:
         "kafka_partition", "kafka_offset", "kafka_ts",
         int_field("id").alias("id"), field("wxId").alias("wx_id"), field("talker").alias("talker"),
         int_field("type", "int").alias("type"), int_field("isSend", "int").alias("is_send"),
-        int_field("chatCreateTime").alias("chat_create_time"), field("roomMsgWxId").alias("sender"),
+        event_millis(field("chatCreateTime")).alias("chat_create_time"), field("roomMsgWxId").alias("sender"),
         int_field("msgId").alias("msg_id"), int_field("msgSvrId").alias("msg_svr_id"),
         field("content").alias("content"),
         int_field("status", "int").alias("status"), field("talkerId").alias("talker_id"),

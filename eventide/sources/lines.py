@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.text import trimmed
-from eventide.functions.time import parse_local_time
+from eventide.functions.time import event_millis, parse_local_time
 
 INTEGER_PATTERN = r"^[+-]?\d+$"
 
@@ -24,34 +24,41 @@ def field_at(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
 
+def tagged_app_events(lines: DataFrame, value: str = "value") -> DataFrame:
+    """``lines`` with the fields of ``userId,behavior,channel,epoch_ms``: ``user_id, behavior, channel, event_time``.
+
+    ``reason`` tells why a line is no event, and is null for events. A time outside the calendar is as
+    bad as one that is no number."""
+    staged = lines.withColumn("_f", line_fields(value)).withColumn("_ms", event_millis(field_at(3)))
+    reason = F.when(F.coalesce(F.size("_f"), F.lit(0)) != 4, "field_count").when(F.col("_ms").isNull(), "bad_time")
+    return staged.select(*lines.columns, field_at(0).alias("user_id"), field_at(1).alias("behavior"), field_at(2).alias("channel"),
+                         F.timestamp_millis("_ms").alias("event_time"), reason.alias("reason"))
+
+
 def parse_app_events(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """``userId,behavior,channel,epoch_ms`` lines -> ``user_id, behavior, channel, event_time``."""
-    staged = lines.select(F.col(value).alias("value"), line_fields(value).alias("_f"))
-    ok = (F.size("_f") == 4) & field_at(3).rlike(INTEGER_PATTERN) & field_at(3).try_cast("long").isNotNull()
-    tagged = staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    rows = tagged.where("_ok").select(
-        field_at(0).alias("user_id"), field_at(1).alias("behavior"), field_at(2).alias("channel"),
-        F.timestamp_millis(field_at(3).try_cast("long")).alias("event_time"),
-    )
-    rejects = tagged.where(~F.col("_ok")).select(
-        "value", F.when(F.size("_f") != 4, F.lit("field_count")).otherwise(F.lit("bad_time")).alias("reason"))
-    return rows, rejects
+    """App events ``user_id, behavior, channel, event_time``, and rejected lines with their reason."""
+    return _split(tagged_app_events(lines.select(F.col(value).alias("value"))))
+
+
+def _split(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return tagged.where(F.col("reason").isNull()).drop("value", "reason"), tagged.where(F.col("reason").isNotNull()).select("value", "reason")
 
 
 AD_CLICK_FIELDS = ["user_id", "theme_id", "item_id", "leaf_cate_id", "cate_level1_id"]
 
 
-def parse_ad_clicks(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """``userId,theme,item,leaf_cate,cate_level1,clk_cnt,yyyy-MM-dd HH:mm:ss`` (UTC+8) lines."""
-    staged = lines.select(F.col(value).alias("value"), line_fields(value).alias("_f"))
+def tagged_ad_clicks(lines: DataFrame, value: str = "value") -> DataFrame:
+    """``lines`` with the fields of ``userId,theme,item,leaf_cate,cate_level1,clk_cnt,yyyy-MM-dd HH:mm:ss`` (UTC+8) and ``reason``."""
+    staged = lines.withColumn("_f", line_fields(value))
     staged = staged.withColumn("_t", F.when(F.size("_f") == 7, parse_local_time(field_at(6))))
     clk = F.when(field_at(5).rlike(INTEGER_PATTERN), field_at(5).try_cast("int"))
     staged = staged.withColumn("_clk", F.when(F.size("_f") == 7, clk))
-    ok = (F.size("_f") == 7) & F.col("_clk").isNotNull() & F.col("_t").isNotNull()
-    tagged = staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    rows = tagged.where("_ok").select(*[field_at(i).alias(n) for i, n in enumerate(AD_CLICK_FIELDS)],
-                                      F.col("_clk").alias("clk_cnt"), F.col("_t").alias("reach_time"))
-    reason = (F.when(F.size("_f") != 7, F.lit("field_count"))
-              .when(F.col("_clk").isNull(), F.lit("bad_count")).otherwise(F.lit("bad_time")))
-    rejects = tagged.where(~F.col("_ok")).select("value", reason.alias("reason"))
-    return rows, rejects
+    reason = (F.when(F.coalesce(F.size("_f"), F.lit(0)) != 7, F.lit("field_count"))
+              .when(F.col("_clk").isNull(), F.lit("bad_count")).when(F.col("_t").isNull(), F.lit("bad_time")))
+    return staged.select(*lines.columns, *[field_at(i).alias(n) for i, n in enumerate(AD_CLICK_FIELDS)],
+                         F.col("_clk").alias("clk_cnt"), F.col("_t").alias("reach_time"), reason.alias("reason"))
+
+
+def parse_ad_clicks(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Ad clicks, and rejected lines with their reason."""
+    return _split(tagged_ad_clicks(lines.select(F.col(value).alias("value"))))

@@ -1,15 +1,10 @@
 """Keyword alerts on a message stream while the dictionary changes on a second stream.
 
 Both streams are unioned into one query, tagged by ``kind``, so one micro-batch handler sees
-changes and messages in a single order and there is no race between two writers. Per batch:
-
-* new changes are appended to the durable changelog (batch-partitioned), so a restart keeps
-  the dictionary and new entries are seen without restarting;
-* new messages are appended to the message buffer, partitioned by event day (re-deliveries are
-  removed on the stream with :func:`dedupe`, whose state lives in the state store);
-* candidates are the new messages plus buffered messages at or after the earliest new change;
-  they are matched against the validity intervals of the whole changelog, and alerts for ids
-  not alerted before are written once, with their JSON record for the output topic.
+changes and messages in a single order and there is no race between two writers. A message waits
+until the changelog has passed its time (:mod:`eventide.streaming.aligned`), so changes that arrive after
+it still count, deletes included. Then its alert is written, once and for good, with the JSON record
+for the output topic. A heartbeat is a change with ``ts`` and ``seq`` and no ``id``.
 """
 
 from __future__ import annotations
@@ -18,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import clean_text
-from eventide.functions.time import MS_PER_DAY
 from eventide.operators.keywords import cleaned_intervals, matches
-from eventide.streaming.state import BatchTables
+from eventide.streaming.aligned import AlignedItems
 
 MESSAGE_COLUMNS = "id long, wx_id string, talker string, sender string, chat_create_time long, content string, is_send int"
 CHANGE_COLUMNS = "id string, word string, status boolean, ts timestamp, seq long"
-ALERT_COLUMNS = MESSAGE_COLUMNS + ", value string"
+ALERT_COLUMNS = MESSAGE_COLUMNS + ", words array<string>, value string"
 
 
 def tag_messages(messages: DataFrame) -> DataFrame:
@@ -49,53 +43,37 @@ def dedupe(tagged: DataFrame) -> DataFrame:
     return tagged.dropDuplicates(["kind", "msg_id", "seq"])
 
 
+def _alerts(messages: DataFrame, changes: DataFrame) -> DataFrame:
+    """Messages that hold a word enabled at their time, with these words and the record to publish."""
+    texts = messages.where(F.col("content").isNotNull() & (F.length("content") > 0)).withColumn("_clean", clean_text("content"))
+    words = cleaned_intervals(changes.where(F.col("id").isNotNull()))
+    found = matches(texts, words, "_clean", "chat_create_time").groupBy(*messages.columns).agg(F.sort_array(F.collect_set("word")).alias("words"))
+    body = F.struct(F.col("wx_id").alias("wxId"), "talker", F.col("sender").alias("roomMsgWxId"),
+                    F.col("chat_create_time").alias("chatCreateTime"), "content", F.col("is_send").alias("isSend"))
+    return found.withColumn("value", F.to_json(body, {"ignoreNullFields": "false"}))
+
+
 class KeywordAlertStream:
     def __init__(self, root: str):
-        self.tables = BatchTables(root)
+        self.items = AlignedItems(root, MESSAGE_COLUMNS, "chat_create_time", CHANGE_COLUMNS + ", ms long", "ms", _alerts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            changes = batch.where(F.col("kind") == "c").select(
-                F.col("kw_id").alias("id"), "word", "status", "ts", "seq").dropDuplicates(["seq"])
-            self.tables.write("changes", changes, batch_id)
-            new = batch.where((F.col("kind") == "m") & F.col("chat_create_time").isNotNull()).select(
-                F.col("msg_id").alias("id"), "wx_id", "talker", "sender", "chat_create_time", "content", "is_send") \
-                .dropDuplicates(["id"])
-            new = new.withColumn("_eday", F.floor(F.col("chat_create_time") / F.lit(MS_PER_DAY)).cast("long"))
-            self.tables.write("messages", new, batch_id, ("_eday",))
-            stored = self.tables.read(spark, "messages", MESSAGE_COLUMNS + ", _eday long", before=batch_id + 1)
-            first_change = changes.agg(F.min(F.unix_millis("ts"))).first()[0]
-            if first_change is None:
-                candidates = stored.where(F.col("batch_id") == batch_id)
-            else:
-                candidates = stored.where((F.col("_eday") >= F.lit(first_change // MS_PER_DAY))
-                                          & (F.col("chat_create_time") >= F.lit(first_change)))
-            candidates = candidates.drop("batch_id", "_eday")
-            candidates = candidates.where(F.col("content").isNotNull() & (F.length("content") > 0)) \
-                .withColumn("_clean", clean_text("content"))
-            log = self.tables.read(spark, "changes", CHANGE_COLUMNS, before=batch_id + 1).drop("batch_id")
-            matched = matches(candidates, cleaned_intervals(log), "_clean", "chat_create_time").persist()
-            hits = matched.select("id", "wx_id", "talker", "sender", "chat_create_time", "content", "is_send") \
-                .dropDuplicates(["id"])
-            alerted = self.tables.read(spark, "alerts", ALERT_COLUMNS, before=batch_id).select("id")
-            fresh = hits.join(alerted, "id", "left_anti")
-            body = F.struct(F.col("wx_id").alias("wxId"), "talker", F.col("sender").alias("roomMsgWxId"),
-                            F.col("chat_create_time").alias("chatCreateTime"), "content", F.col("is_send").alias("isSend"))
-            self.tables.write("alerts", fresh.withColumn("value", F.to_json(body, {"ignoreNullFields": "false"})), batch_id)
-            # Keyed store of flagged messages: the words each message matched (last write per id wins).
-            words = matched.join(fresh.select("id"), "id").groupBy("id") \
-                .agg(F.sort_array(F.collect_set("word")).alias("words"))
-            self.tables.write("flagged", words.withColumn("match_count", F.size("words")), batch_id)
-            matched.unpersist()
+            changes = batch.where((F.col("kind") == "c") & F.col("ts").isNotNull()).select(
+                F.col("kw_id").alias("id"), "word", "status", "ts", "seq", F.unix_millis("ts").alias("ms")).dropDuplicates(["seq"])
+            messages = batch.where(F.col("kind") == "m").select(
+                F.col("msg_id").alias("id"), "wx_id", "talker", "sender", "chat_create_time", "content", "is_send").dropDuplicates(["id"])
+            self.items.add(messages, changes, batch_id)
         finally:
             batch.unpersist()
 
+    def finish(self, spark: SparkSession) -> None:
+        self.items.finish(spark)
+
     def alerts(self, spark: SparkSession) -> DataFrame:
-        return self.tables.read(spark, "alerts", ALERT_COLUMNS).drop("batch_id")
+        return self.items.results(spark, ALERT_COLUMNS)
 
     def flagged(self, spark: SparkSession) -> DataFrame:
-        t = self.tables.read(spark, "flagged", "id long, words array<string>, match_count int")
-        return t.groupBy("id").agg(F.max_by(F.struct("words", "match_count"), "batch_id").alias("_r")) \
-            .select("id", "_r.words", "_r.match_count")
+        """Each alerting message with the words it matched."""
+        return self.alerts(spark).select("id", "words", F.size("words").alias("match_count"))

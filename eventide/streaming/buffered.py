@@ -27,12 +27,13 @@ class LateFilteredBuffer:
     """foreachBatch handler: drop late rows, buffer the rest, emit final results in event-time order.
 
     ``emit(rows, lo, hi)`` must return the results of items with event time in ``(lo, hi]``,
-    computed from ``rows`` (buffered rows with event time above ``lo - reach``).
+    computed from ``rows`` (buffered rows with event time above ``lo - reach``). Rows without an event
+    time go to the rejects table with their ``reject_columns``, if any are named.
     """
 
     def __init__(self, root: str, event_ms: str, order: Sequence[str], delay_ms: int, horizon_ms: int, reach_ms: int,
                  columns: Sequence[str], schema: str, emit: Emitter, result_schema: str,
-                 rows_per_block: int = 1 << 20):
+                 rows_per_block: int = 1 << 20, reject_columns: Sequence[str] = ()):
         self.tables = BatchTables(root)
         self.event_ms = event_ms
         self.order = list(order)
@@ -44,10 +45,14 @@ class LateFilteredBuffer:
         self.emit = emit
         self.result_schema = result_schema
         self.rows_per_block = rows_per_block
+        self.reject_columns = list(reject_columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col(self.event_ms).isNotNull()).persist()
+        batch = batch.persist()
+        if self.reject_columns:
+            self.tables.write("rejects", batch.where(F.col(self.event_ms).isNull()).select(*self.reject_columns), batch_id)
+        rows = batch.where(F.col(self.event_ms).isNotNull())
         try:
             prev_hwm = self.tables.last_value(spark, "hwm", "hwm", batch_id)
             first = F.col(self.order[0])
@@ -68,7 +73,7 @@ class LateFilteredBuffer:
                 hi = hwm - self.delay_ms - self.horizon_ms
                 self._write_results(spark, batch_id, lo, hi, before=batch_id + 1)
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
     def _write_results(self, spark: SparkSession, batch_id: int, lo, hi, before: int | None) -> None:
         buffered = self.tables.read(spark, "kept", self.schema + ", _eday long", before=before)
@@ -89,6 +94,9 @@ class LateFilteredBuffer:
     def results(self, spark: SparkSession) -> DataFrame:
         return self.tables.read(spark, "results", self.result_schema).drop("batch_id")
 
+    def rejects(self, spark: SparkSession, schema: str) -> DataFrame:
+        return self.tables.read(spark, "rejects", schema).drop("batch_id")
+
 
 def in_range(col: str, lo, hi):
     c = F.col(col)

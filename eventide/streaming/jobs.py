@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import (BUSINESS_OFFSET_MS, MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, MS_PER_SECOND,
-                                     local_date, millis_ts)
-from eventide.operators.ranking import top_n
+                                     event_millis, local_date, millis_ts)
 from eventide.sources.feed import typed_messages, with_fields
-from eventide.sources.lines import INTEGER_PATTERN, field_at, line_fields, parse_app_events
+from eventide.sources.lines import tagged_ad_clicks, tagged_app_events
 from eventide.streaming.windows import WatermarkedWindows, WindowSpec
 
 
@@ -67,9 +66,10 @@ def messages_from_json(raw: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- shop behaviour
 
-def hot_items_handler(root: str) -> WatermarkedWindows:
+def hot_items_handler(root: str, n: int = 3) -> WatermarkedWindows:
+    """Each window emits its ``n`` most viewed items once, when it closes."""
     return WatermarkedWindows(root, ["item_id"], "event_ms", ["arrival"], WindowSpec(60 * MS_PER_MINUTE, 5 * MS_PER_MINUTE),
-                              delay_ms=0, lateness_ms=2 * MS_PER_SECOND, key_types="item_id long", count_if="_view")
+                              delay_ms=0, lateness_ms=2 * MS_PER_SECOND, key_types="item_id long", count_if="_view", top=n)
 
 
 def behaviour_rows(raw: DataFrame) -> DataFrame:
@@ -80,10 +80,8 @@ def behaviour_rows(raw: DataFrame) -> DataFrame:
                       ((F.col("behavior") == "pv") & F.col("userId").isNotNull()).alias("_viewer"))
 
 
-def hot_items_result(spark: SparkSession, handler: WatermarkedWindows, n: int = 3) -> DataFrame:
-    totals = handler.closed(spark).withColumnRenamed("value", "views")
-    ranked = top_n(totals, ["window_end_ms"], [F.col("views").desc(), F.col("item_id").asc()], n)
-    return ranked.select(millis_ts("window_end_ms").alias("window_end"), "rank", "item_id", "views")
+def hot_items_result(spark: SparkSession, handler: WatermarkedWindows) -> DataFrame:
+    return handler.closed(spark).select(millis_ts("window_end_ms").alias("window_end"), "rank", "item_id", F.col("value").alias("views"))
 
 
 def hourly_uv_handler(root: str) -> WatermarkedWindows:
@@ -103,15 +101,14 @@ def chat_rows(raw_json: DataFrame) -> DataFrame:
     return m.dropDuplicates(["id"]).select("id", "wx_id", "talker", "sender", F.col("chat_create_time").alias("event_ms"))
 
 
-def hot_talkers_handler(root: str) -> WatermarkedWindows:
+def hot_talkers_handler(root: str, n: int = 5) -> WatermarkedWindows:
+    """Each window emits its ``n`` busiest conversations once, when it closes."""
     return WatermarkedWindows(root, ["talker"], "event_ms", ["id"], WindowSpec(60 * MS_PER_SECOND, 5 * MS_PER_SECOND),
-                              delay_ms=0, lateness_ms=0, key_types="talker string")
+                              delay_ms=0, lateness_ms=0, key_types="talker string", top=n)
 
 
-def hot_talkers_result(spark: SparkSession, handler: WatermarkedWindows, n: int = 5) -> DataFrame:
-    totals = handler.closed(spark).withColumnRenamed("value", "messages")
-    ranked = top_n(totals, ["window_end_ms"], [F.col("messages").desc(), F.col("talker").asc()], n)
-    return ranked.select(millis_ts("window_end_ms").alias("window_end"), "rank", "talker", "messages")
+def hot_talkers_result(spark: SparkSession, handler: WatermarkedWindows) -> DataFrame:
+    return handler.closed(spark).select(millis_ts("window_end_ms").alias("window_end"), "rank", "talker", F.col("value").alias("messages"))
 
 
 _DAY = WindowSpec(MS_PER_DAY, MS_PER_DAY, offset_ms=MS_PER_DAY - BUSINESS_OFFSET_MS)
@@ -143,27 +140,79 @@ def late_events_result(spark: SparkSession, handler: WatermarkedWindows) -> Data
     return late.select("id", F.col("event_ms").alias("chat_create_time"), local_date("event_ms").alias("day"), "watermark")
 
 
+# --------------------------------------------------------------------------- group members
+
+_MEMBERS = WindowSpec(MS_PER_DAY, MS_PER_HOUR)
+
+
+def member_rows(raw: DataFrame) -> DataFrame:
+    """Member additions of a stream carrying ``arrival``; those without a group advance the watermark only."""
+    return raw.select("arrival", F.col("roomId").alias("room_id"), event_millis("addTime").alias("event_ms"),
+                      F.to_json(F.struct("wxid", event_millis("addTime").alias("at"))).alias("member"), F.coalesce(F.length("roomId") > 0, F.lit(False)).alias("_added"))
+
+
+def member_activity_handler(root: str, n: int = 10) -> WatermarkedWindows:
+    """Each 24-hour window emits its total and its ``n`` groups with the most additions once, when it
+    closes. A repeated addition is the same member at the same time, so it counts once."""
+    return WatermarkedWindows(root, ["room_id"], "event_ms", ["arrival"], _MEMBERS, delay_ms=30 * MS_PER_MINUTE,
+                              lateness_ms=30 * MS_PER_MINUTE, distinct="member", late_columns=["room_id", "member"],
+                              key_types="room_id string", count_if="_added", top=n)
+
+
+def member_activity_result(spark: SparkSession, handler: WatermarkedWindows) -> DataFrame:
+    return handler.closed(spark).select(millis_ts("window_end_ms").alias("window_end"), "room_id", F.col("value").alias("added"), "total", "rank")
+
+
+def members_too_late(spark: SparkSession, handler: WatermarkedWindows) -> DataFrame:
+    """Additions that came too late for all their windows, the last one included."""
+    late = handler.late(spark, "arrival long, room_id string, member string, event_ms long, window_end_ms long, watermark long")
+    last = F.floor(F.col("event_ms") / F.lit(_MEMBERS.slide_ms)).cast("long") * _MEMBERS.slide_ms + _MEMBERS.size_ms
+    return late.where(F.col("window_end_ms") == last).drop("window_end_ms")
+
+
 # --------------------------------------------------------------------------- app events
 
-def app_rows(raw_lines: DataFrame) -> DataFrame:
-    """Valid app events of a line stream carrying ``arrival``; uninstalls advance the watermark
-    but are not counted."""
-    staged = raw_lines.select("arrival", F.col("value"), line_fields("value").alias("_f"))
-    ok = (F.size("_f") == 4) & field_at(3).rlike(INTEGER_PATTERN) & field_at(3).try_cast("long").isNotNull()
-    valid = staged.where(F.coalesce(ok, F.lit(False)))
-    return valid.select("arrival", field_at(2).alias("channel"), field_at(1).alias("behavior"),
-                        field_at(3).try_cast("long").alias("event_ms"), (field_at(1) != "uninstall").alias("_counted"))
+REJECTED_LINES = "arrival long, value string, reason string"
 
 
-def app_line_rejects(raw_lines: DataFrame) -> DataFrame:
-    """Invalid lines of a line stream, with the reason (write them from the same trigger)."""
-    return parse_app_events(raw_lines.drop("arrival"))[1]
+def app_rows(raw_lines: DataFrame) -> DataFrame:
+    """App events of a line stream carrying ``arrival``. Uninstalls advance the watermark but are not
+    counted; lines that are no event have no ``event_ms``, for the handler's rejects."""
+    tagged = tagged_app_events(raw_lines)
+    return tagged.select("arrival", "value", "reason", "channel", "behavior", F.col("user_id").alias("key"),
+                         F.unix_millis("event_time").alias("event_ms"), (F.col("behavior") != "uninstall").alias("_counted"))
 
 
 def channel_counts_handler(root: str) -> WatermarkedWindows:
     return WatermarkedWindows(root, ["channel", "behavior"], "event_ms", ["arrival"],
                               WindowSpec(60 * MS_PER_SECOND, 10 * MS_PER_SECOND), delay_ms=10 * MS_PER_SECOND,
-                              key_types="channel string, behavior string", count_if="_counted")
+                              key_types="channel string, behavior string", count_if="_counted", reject_columns=["arrival", "value", "reason"])
+
+
+def earliest_handler(root: str) -> WatermarkedWindows:
+    """The earliest event of each user in each 5-second window, emitted once when it closes."""
+    return WatermarkedWindows(root, ["key"], "event_ms", ["arrival"], WindowSpec(5 * MS_PER_SECOND, 5 * MS_PER_SECOND), delay_ms=5 * MS_PER_SECOND,
+                              key_types="key string", measure="event_ms", least=True, reject_columns=["arrival", "value", "reason"])
+
+
+def earliest_result(spark: SparkSession, handler: WatermarkedWindows) -> DataFrame:
+    return handler.closed(spark).select(millis_ts("window_end_ms").alias("window_end"), "key", F.col("value").alias("millis"))
+
+
+def ad_click_rows(raw_lines: DataFrame) -> DataFrame:
+    """Ad clicks of a line stream carrying ``arrival``; other lines have no ``event_ms``."""
+    time = F.when(F.col("reason").isNull(), F.unix_millis("reach_time"))
+    return tagged_ad_clicks(raw_lines).select("arrival", "value", "reason", "theme_id", "item_id", "clk_cnt", time.alias("event_ms"))
+
+
+def ad_click_totals_handler(root: str) -> WatermarkedWindows:
+    return WatermarkedWindows(root, ["theme_id", "item_id"], "event_ms", ["arrival"], WindowSpec(10 * MS_PER_MINUTE, 5 * MS_PER_MINUTE),
+                              delay_ms=10 * MS_PER_SECOND, key_types="theme_id string, item_id string", measure="clk_cnt",
+                              reject_columns=["arrival", "value", "reason"])
+
+
+def ad_click_totals_result(spark: SparkSession, handler: WatermarkedWindows) -> DataFrame:
+    return handler.closed(spark).select(millis_ts("window_end_ms").alias("window_end"), "theme_id", "item_id", F.col("value").alias("clicks"))
 
 
 def channel_counts_result(spark: SparkSession, handler: WatermarkedWindows) -> DataFrame:
@@ -198,6 +247,25 @@ def message_bursts_handler(root: str, span_ms: int = 5 * MS_PER_HOUR):
                               emit=_bursts_in, result_schema=BURST_RESULT_SCHEMA)
 
 
+def _timeouts_in(rows: DataFrame, lo, hi, length: int = 10, span_ms: int = 5 * MS_PER_HOUR) -> DataFrame:
+    from eventide.operators.sequences import runs_within
+    from eventide.streaming.buffered import in_range
+
+    runs = runs_within(rows, ["wx_id", "talker", "sender"], "event_ms", "id", length, span_ms)
+    open_ = runs.where(~F.col("complete") & in_range("event_ms", lo, hi))
+    return open_.select("id", "wx_id", "talker", "sender", F.col("event_ms").alias("chat_create_time"))
+
+
+def pattern_timeouts_handler(root: str, span_ms: int = 5 * MS_PER_HOUR):
+    """Messages whose burst did not complete, each reported once the watermark is ``span_ms`` past it."""
+    from eventide.streaming.buffered import LateFilteredBuffer
+
+    return LateFilteredBuffer(root, "event_ms", ["id"], delay_ms=5 * MS_PER_SECOND, horizon_ms=span_ms, reach_ms=0,
+                              columns=["id", "wx_id", "talker", "sender", "event_ms"],
+                              schema="id long, wx_id string, talker string, sender string, event_ms long",
+                              emit=_timeouts_in, result_schema="id long, wx_id string, talker string, sender string, chat_create_time long")
+
+
 RISK_RESULT_SCHEMA = "city string, ts timestamp, level int, other string, cases long, outbreaks long"
 
 
@@ -211,12 +279,12 @@ def _levels_in(rows: DataFrame, lo, hi) -> DataFrame:
 
 
 def report_rows(raw: DataFrame) -> DataFrame:
-    """Valid case reports of a stream carrying ``arrival``: ``arrival, city, event_ms, cn, type, other``."""
+    """Case reports of a stream carrying ``arrival``: ``arrival, city, event_ms, cn, type, other``; those
+    without a valid time or a city have no ``event_ms``, for the handler's rejects."""
     from eventide.functions.time import parse_local_time
 
-    t = parse_local_time("ts")
-    return raw.where(t.isNotNull() & F.col("city").isNotNull()).select(
-        "arrival", "city", F.unix_millis(t).alias("event_ms"), "cn", "type", "other")
+    time = F.when(F.col("city").isNotNull(), F.unix_millis(parse_local_time("ts")))
+    return raw.select("arrival", "ts", "city", time.alias("event_ms"), "cn", "type", "other")
 
 
 def city_risk_handler(root: str):
@@ -226,4 +294,4 @@ def city_risk_handler(root: str):
                               reach_ms=14 * MS_PER_DAY,
                               columns=["city", "event_ms", "cn", "type", "other"],
                               schema="city string, event_ms long, cn int, type int, other string",
-                              emit=_levels_in, result_schema=RISK_RESULT_SCHEMA)
+                              emit=_levels_in, result_schema=RISK_RESULT_SCHEMA, reject_columns=["arrival", "ts", "city"])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import MS_PER_DAY, MS_PER_MINUTE, MS_PER_SECOND, local_date, local_day_start_ms
 from eventide.operators.lateness import DROPPED, arrival_watermarks, lateness_status
 from eventide.operators.scans import block_of, width_for
-from eventide.sources.feed import FEED_COORDS, reject_reason, typed_messages, with_fields
+from eventide.sources.feed import FEED_COORDS, as_written, reject_reason, typed_messages, with_fields
 from eventide.streaming.state import BatchTables
 
 SUMMARY_SCHEMA = "day date, wx_id string, talker string, sender string, messages long"
@@ -61,7 +61,7 @@ class WarehouseLoader:
         parsed = with_fields(records).withColumn("_reason", reject_reason()).persist()
         try:
             self.tables.write("raw", parsed.where(F.col("fields").isNotNull())
-                              .select(*FEED_COORDS, "kafka_ts", "fields"), batch_id)
+                              .select(*FEED_COORDS, "kafka_ts", as_written("fields", "value").alias("fields")), batch_id)
             self.tables.write("rejects", parsed.where(F.col("_reason").isNotNull())
                               .select(*FEED_COORDS, "value", F.col("_reason").alias("reason")), batch_id)
             accepted = typed_messages(parsed.where(F.col("_reason").isNull())).persist()

@@ -9,7 +9,9 @@ For each micro-batch:
    ``watermark >= window end - 1 ms + lateness`` and goes to the late table, otherwise it
    counts. Counted pairs are aggregated per key and window and written as this batch's deltas
    (counts, or distinct values for distinct counts).
-3. Windows the watermark has now closed are emitted once, with their totals over all deltas.
+3. Windows the watermark has now closed are emitted once, with their totals over all deltas, or
+   with the ranking of their keys by these totals. A window closes in one batch, so its ranking is
+   complete when it is written and never changes.
 
 ``finish`` closes the remaining windows when the input has ended.
 """
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import MS_PER_DAY
 from eventide.operators.lateness import DROPPED, arrival_watermarks, lateness_status
+from eventide.operators.ranking import top_n
 from eventide.operators.scans import block_of, width_for
 from eventide.streaming.state import BatchTables
 
@@ -47,13 +50,17 @@ class WatermarkedWindows:
 
     ``rows`` of each batch must carry ``keys``, ``event_ms`` (epoch ms) and the arrival-order
     columns ``order`` (the first numeric). With ``distinct`` the value counted per key and
-    window is the number of distinct values of that column.
+    window is the number of distinct values of that column; with ``measure`` it is that column's sum, or
+    its minimum if ``least``. With ``top`` only the ``top`` keys with
+    the largest values are emitted (ties by key), with their ``rank`` and the window's ``total``.
+    Rows without an event time go to the rejects table with their ``reject_columns``, if any are named.
     """
 
     def __init__(self, root: str, keys: Sequence[str], event_ms: str, order: Sequence[str], window: WindowSpec,
                  delay_ms: int, lateness_ms: int = 0, distinct: str | None = None, late_columns: Sequence[str] = (),
                  key_types: str = "", rows_per_block: int = 1 << 20, count_if: str | None = None,
-                 emit_updates: bool = False):
+                 emit_updates: bool = False, top: int | None = None, measure: str | None = None,
+                 least: bool = False, reject_columns: Sequence[str] = ()):
         self.tables = BatchTables(root)
         self.keys = list(keys)
         self.event_ms = event_ms
@@ -67,6 +74,10 @@ class WatermarkedWindows:
         self.rows_per_block = rows_per_block
         self.count_if = count_if
         self.emit_updates = emit_updates
+        self.top = top
+        self.measure = measure
+        self.reject_columns = list(reject_columns)
+        self.combine = F.min if least else F.sum
 
     # -- schemas of the state tables
     def _delta_schema(self) -> str:
@@ -91,7 +102,10 @@ class WatermarkedWindows:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col(self.event_ms).isNotNull()).persist()
+        batch = batch.persist()
+        if self.reject_columns:
+            self.tables.write("rejects", batch.where(F.col(self.event_ms).isNull()).select(*self.reject_columns), batch_id)
+        rows = batch.where(F.col(self.event_ms).isNotNull())
         try:
             prev_hwm = self.tables.last_value(spark, "hwm", "hwm", batch_id)
             first = F.col(self.order[0])
@@ -109,7 +123,8 @@ class WatermarkedWindows:
             if self.distinct:
                 deltas = counted.select(*self.keys, "window_end_ms", F.col(self.distinct).cast("string").alias("value")).distinct()
             else:
-                deltas = counted.groupBy(*self.keys, "window_end_ms").agg(F.count(F.lit(1)).alias("n"))
+                value = self.combine(self.measure) if self.measure else F.count(F.lit(1))
+                deltas = counted.groupBy(*self.keys, "window_end_ms").agg(value.cast("long").alias("n"))
             deltas = deltas.withColumn("_wday", F.floor(F.col("window_end_ms") / F.lit(MS_PER_DAY)).cast("long"))
             self.tables.write("deltas", deltas, batch_id, ("_wday",))
             if self.emit_updates:
@@ -125,7 +140,7 @@ class WatermarkedWindows:
             self._emit(spark, batch_id, prev_hwm, hwm)
             pairs.unpersist()
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
     def _write_updates(self, spark: SparkSession, batch_id: int) -> None:
         """Running totals, as of this batch, of every key and window this batch changed."""
@@ -156,12 +171,20 @@ class WatermarkedWindows:
             closed = closed & (self._closes_at() > F.lit(prev))
         deltas = self.tables.read(spark, "deltas", self._delta_schema(), before=batch_id + 1) \
             .where(self._window_days(prev, now)).where(closed)
-        self.tables.write("closed", self._totals(deltas), batch_id)
+        self.tables.write("closed", self._results(deltas), batch_id)
 
     def _totals(self, deltas: DataFrame) -> DataFrame:
         if self.distinct:
             return deltas.groupBy(*self.keys, "window_end_ms").agg(F.count_distinct("value").alias("value"))
-        return deltas.groupBy(*self.keys, "window_end_ms").agg(F.sum("n").alias("value"))
+        return deltas.groupBy(*self.keys, "window_end_ms").agg(self.combine("n").alias("value"))
+
+    def _results(self, deltas: DataFrame) -> DataFrame:
+        """What closed windows emit. The total is an aggregate of its own, so ranking can prune before it shuffles."""
+        totals = self._totals(deltas)
+        if self.top is None:
+            return totals
+        whole = totals.groupBy("window_end_ms").agg(F.sum("value").alias("total"))
+        return top_n(totals, ["window_end_ms"], [F.col("value").desc(), *map(F.col, self.keys)], self.top).join(whole, "window_end_ms")
 
     def finish(self, spark: SparkSession) -> None:
         """Close every window not yet emitted (the input has ended)."""
@@ -172,12 +195,16 @@ class WatermarkedWindows:
         open_ = self._closes_at() > F.lit(hwm - self.delay_ms) if hwm is not None else F.lit(True)
         days = self._window_days(hwm - self.delay_ms, None) if hwm is not None else F.lit(True)
         deltas = self.tables.read(spark, "deltas", self._delta_schema()).where(days).where(open_)
-        self.tables.write("closed", self._totals(deltas), last + 1)
+        self.tables.write("closed", self._results(deltas), last + 1)
 
     def closed(self, spark: SparkSession) -> DataFrame:
-        """Totals of every emitted window: ``keys, window_end_ms, value``."""
+        """What every closed window emitted: ``keys, window_end_ms, value``, with ``top`` also ``rank, total``."""
         schema = self.key_types + (", " if self.key_types else "") + "window_end_ms long, value long"
+        schema += ", rank int, total long" if self.top is not None else ""
         return self.tables.read(spark, "closed", schema).drop("batch_id")
 
+    def rejects(self, spark: SparkSession, schema: str) -> DataFrame:
+        return self.tables.read(spark, "rejects", schema).drop("batch_id")
+
     def late(self, spark: SparkSession, schema: str) -> DataFrame:
         return self.tables.read(spark, "late", schema).drop("batch_id")

@@ -199,7 +199,7 @@ def test_bursts_across_chunks_match_whole(spark, sf001):
     from eventide.operators.sequences import runs_within
     m = chat.messages(spark, sf001, chat.KEY + ["chatCreateTime"])
     a = {(r.id, r.complete) for r in runs_within(m, chat.KEY, "chatCreateTime", "id", 10, 48 * H).collect()}
-    b = {(r.id, r.complete) for r in runs_within(m, chat.KEY, "chatCreateTime", "id", 10, 48 * H, chunk_ms=48 * H).collect()}
+    b = {(r.id, r.complete) for r in runs_within(m, chat.KEY, "chatCreateTime", "id", 10, 48 * H, rows_per_chunk=50).collect()}
     assert a == b and any(c for _, c in a)
 
 
@@ -308,8 +308,8 @@ def test_idle_runs_across_many_blocks(spark):
     times += [times[-1] + 2_400_000 + i * 60_000 for i in range(3)]  # 40 min gap, then 3 more
     rows = [(i + 1, "k", t) for i, t in enumerate(times)] + [(100, None, base), (101, None, base + 1_800_000)]
     df = spark.createDataFrame(rows, "id long, key string, ms long")
-    for block in (1_800_000, 3_600_000, 86_400_000):
-        got = {r.id: r.running for r in idle_runs(df, ["key"], "ms", "id", 1_800_000, block_ms=block).collect()}
+    for rows_per_chunk in (2, 5, 12, 1000):
+        got = {r.id: r.running for r in idle_runs(df, ["key"], "ms", "id", 1_800_000, rows_per_chunk).collect()}
         assert [got[i + 1] for i in range(34)] == list(range(1, 32)) + [1, 2, 3]
         assert got[100] == 1 and got[101] == 1  # exactly 30 min later restarts
 
@@ -318,7 +318,7 @@ def test_idle_runs_small_blocks_match(spark, sf001):
     from eventide.operators.sequences import idle_runs
     m = chat.messages(spark, sf001, chat.KEY + ["chatCreateTime"]).where(chat.is_group())
     a = {tuple(r) for r in idle_runs(m, chat.KEY, "chatCreateTime", "id", 1_800_000).select("id", "running").collect()}
-    b = {tuple(r) for r in idle_runs(m, chat.KEY, "chatCreateTime", "id", 1_800_000, block_ms=1_800_000)
+    b = {tuple(r) for r in idle_runs(m, chat.KEY, "chatCreateTime", "id", 1_800_000, rows_per_chunk=50)
          .select("id", "running").collect()}
     assert a == b
 

@@ -1,5 +1,6 @@
 """Odd input made up for these tests: white space, broken JSON, extreme numbers, close times."""
 
+import json
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -7,17 +8,43 @@ from pyspark.sql import functions as F
 from eventide.functions.time import local_date
 from eventide.operators.ranking import global_positions
 from eventide.operators.temporal import as_of_join
+from eventide.plans import apps, warehouse
 from eventide.sinks import keyed_table
-from eventide.sources.feed import reject_reason, with_fields
+from eventide.sources.feed import as_written, reject_reason, with_fields
 from eventide.sources.lines import parse_app_events
+from eventide.sources.tables import read_table
+from tests.tables import write_tables
 
 
 def test_only_one_json_object_is_accepted(spark):
     good = '{"chatCreateTime": "5", "a": [1, {"b": 2}]}'
-    texts = [good, " " + good + "\n", good + " garbage", good + good, good + "," + good, "{'chatCreateTime': 5}", '{"chatCreateTime": NaN}', "\t", "null", "[]", "5"]
+    texts = [good, " " + good + "\n", good + " garbage", good + good, good + "," + good, good + "] junk", good + ",{}] junk", "{'chatCreateTime': 5}", '{"chatCreateTime": NaN}', "\t", "null", "[]", "5"]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
     reasons = {r.i: r.reason for r in with_fields(rows).select("i", reject_reason().alias("reason")).collect()}
-    assert [reasons[i] for i in range(len(texts))] == [None, None] + ["not_object"] * 5 + ["empty"] + ["not_object"] * 3
+    assert [reasons[i] for i in range(len(texts))] == [None, None] + ["not_object"] * 7 + ["empty"] + ["not_object"] * 3
+
+
+def test_numbers_keep_their_text(spark):
+    fields = {"a": "1.50", "b": "1e3", "c": "7", "d": '"2.50"', 'e"\\E(': "-0.10", "f": "12345678901234567890123", "g": '{"a":2.5}', "h": "true", "i": '"1e3"', "j": "null"}
+    raw = "{" + ", ".join(f"{json.dumps(k)} : {v}" for k, v in fields.items()) + "}"
+    parsed = with_fields(spark.createDataFrame([(raw,)], "value string"))
+    got = parsed.select(as_written("fields", "value").alias("f")).first().f
+    assert got == {k: None if v == "null" else json.loads(v) if v[0] == '"' else v for k, v in fields.items() if "E" not in k} | {'e"\\E(': got['e"\\E(']}
+    assert float(got['e"\\E(']) == -0.1
+
+
+def test_a_record_with_an_extreme_time_is_set_aside(spark, tmp_path):
+    extreme = [2**63 - 1, -(2**63), 10**15]
+    lines = [f"u,click,web,{t}" for t in [*extreme, 1709222400000]]
+    records = [("t", 0, i, datetime(2024, 3, 1, 0, i), json.dumps({"id": i, "wxId": "w", "talker": "1@chatroom", "roomMsgWxId": "s", "chatCreateTime": t}))
+               for i, t in enumerate([*extreme, 1709222400000])]
+    base = write_tables(spark, tmp_path, {
+        "app_event_lines": ([(x,) for x in lines], "value string"),
+        "message_feed": (records, "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, value string")})
+    assert apps.app_event_ingest(spark, base).count() == apps.channel_counts(spark, base).agg(F.max("events")).first()[0] == 1
+    assert parse_app_events(read_table(spark, base, "app_event_lines"))[1].where("reason = 'bad_time'").count() == 3
+    assert [r.messages for r in warehouse.chat_warehouse(spark, base).collect()] == [1]
+    assert warehouse.feed_rejects(spark, base).where("reason = 'bad_time'").count() == 3
 
 
 def test_fields_lose_white_space_of_any_kind(spark):

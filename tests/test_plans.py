@@ -13,7 +13,7 @@ JOBS = [
     chat.salted_count, chat.message_dedup, chat.chat_routing, chat.room_active_users, chat.room_leaderboard,
     chat.daily_room_uv_approx, chat.running_daily_counts, chat.count_deltas, chat.idle_expiring_counts,
     chat.message_bursts, chat.pattern_timeouts, chat.image_pairs, chat.late_events, chat.lateness_window_counts,
-    chat.reconcile_counts, apps.channel_counts, apps.ad_click_totals, apps.earliest_per_window,
+    apps.channel_counts, apps.ad_click_totals, apps.earliest_per_window,
     alerts.keyword_alerts, alerts.keyword_hits, alerts.flagged_message_store, alerts.keyword_validity,
     fx.rates_as_of, fx.pair_average, fx.sorted_values, fx.top_values, tags.token_count_windows,
     risk.city_risk_level, members.room_member_activity, members.room_daily_report, warehouse.json_ingest,
