@@ -139,25 +139,36 @@ def hourly_uv_approx(spark: SparkSession, tables: str, lg_k: int = 14) -> DataFr
     return uv.select(millis_ts("window_end_ms").alias("window_end"), "uv")
 
 
-def running_uv(spark: SparkSession, tables: str, rows_per_block: int = 1 << 20) -> DataFrame:
-    """For every view, the distinct users seen so far in its hour.
+def distinct_so_far(views: DataFrame, rows_per_block: int = 1 << 20, known: DataFrame | None = None) -> DataFrame:
+    """``views (window_end_ms, userId, itemId, timestamp)`` with ``uv``, the distinct users seen so far in the window.
 
-    Order within an hour is (timestamp, userId, itemId nulls first); identical rows tie. Each
-    user's first view of the hour is found by aggregation and added as a +1 marker row with the
+    Order within a window is (timestamp, userId, itemId nulls first); identical rows tie. Each
+    user's first view of the window is found by aggregation and added as a +1 marker row with the
     same order key; the running sum of markers then gives the count, computed as a blocked prefix
-    scan over blocks of about ``rows_per_block`` views so a busy hour is not one task.
+    scan over blocks of about ``rows_per_block`` views so a busy hour is not one task. Users in ``known
+    (window_end_ms, userId)`` were seen before all of these views.
     """
-    v = _hourly_views(spark, tables)
+    v = views.select("window_end_ms", "userId", "itemId", "timestamp")
     firsts = v.groupBy("window_end_ms", "userId").agg(F.min(F.struct("timestamp", "itemId")).alias("_f"))
+    if known is not None:
+        firsts = firsts.join(known, ["window_end_ms", "userId"], "left_anti")
     markers = firsts.select("window_end_ms", "userId", F.col("_f.itemId").alias("itemId"),
                             F.col("_f.timestamp").alias("timestamp"), F.lit(1).alias("_w"), F.lit(True).alias("_m"))
-    rows = v.select("window_end_ms", "userId", "itemId", "timestamp", F.lit(0).alias("_w"), F.lit(False).alias("_m"))
+    rows = v.withColumn("_w", F.lit(0)).withColumn("_m", F.lit(False))
     origin, width = block_width(v, F.col("timestamp"), rows_per_block)
     both = rows.unionByName(markers).withColumn("_blk", block_of(F.col("timestamp"), origin, width))
     order = [F.col("timestamp").asc(), F.col("userId").asc(), F.col("itemId").asc_nulls_first()]
     scanned = blocked_running(both, ["window_end_ms"], order, "_blk", F.col("_w").cast("long"), "uv",
-                              agg="sum", frame="range_through")
-    return scanned.where(~F.col("_m")).select(
+                              agg="sum", frame="range_through").where(~F.col("_m"))
+    if known is not None:
+        scanned = scanned.join(known.groupBy("window_end_ms").agg(F.count(F.lit(1)).alias("_k")), "window_end_ms", "left") \
+            .withColumn("uv", F.col("uv") + F.coalesce("_k", F.lit(0)))
+    return scanned.select(*v.columns, "uv")
+
+
+def running_uv(spark: SparkSession, tables: str, rows_per_block: int = 1 << 20) -> DataFrame:
+    """For every view, the distinct users seen so far in its hour."""
+    return distinct_so_far(_hourly_views(spark, tables), rows_per_block).select(
         millis_ts("window_end_ms").alias("window_end"), F.col("userId").alias("user_id"), "timestamp", "uv")
 
 

@@ -30,12 +30,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[s
     writer.parquet(target)
 
 
-def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
-    """batch id -> folder of its newest committed attempt."""
+def committed_batches(spark: SparkSession, path: str, only: int | None = None) -> dict[int, str]:
+    """batch id -> folder of its newest committed attempt; lists one batch's folder if it is the ``only`` one asked for."""
     fs, root, jvm = _path(spark, path)
     if not fs.exists(root):
         return {}
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")) or []
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id={'*' if only is None else only}/attempt=*/_SUCCESS")) or []
     best: dict[int, tuple[int, str]] = {}
     for status in found:
         attempt_dir = status.getPath().getParent()
@@ -52,9 +52,8 @@ def read_batches(spark: SparkSession, path: str, schema: str | None, before: int
 
     ``schema`` declares the data columns; None reads the schema the table's files carry (the
     table must then have at least one committed batch)."""
-    dirs = committed_batches(spark, path)
-    chosen = [d for b, d in sorted(dirs.items())
-              if (before is None or b < before) and (only is None or b == only)]
+    dirs = committed_batches(spark, path, only)
+    chosen = [d for b, d in sorted(dirs.items()) if before is None or b < before]
     reader = spark.read.option("basePath", path.rstrip("/"))
     if schema is None:
         return reader.parquet(*chosen).drop("attempt")

@@ -8,17 +8,20 @@ restarted query resumes after its last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import (BUSINESS_OFFSET_MS, MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, MS_PER_SECOND,
-                                     event_millis, local_date, millis_ts)
+                                     event_millis, floor_to, local_date, millis_ts)
 from eventide.sources.feed import typed_messages, with_fields
 from eventide.sources.lines import tagged_ad_clicks, tagged_app_events
 from eventide.streaming.windows import WatermarkedWindows, WindowSpec
 
 
+_DAY = WindowSpec(MS_PER_DAY, MS_PER_DAY, offset_ms=MS_PER_DAY - BUSINESS_OFFSET_MS)
+
+
 def start(rows: DataFrame, handler, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Run ``handler.process`` on every micro-batch of ``rows``; checkpoint under ``root``."""
     writer = rows.writeStream.foreachBatch(handler.process).option("checkpointLocation", f"{root}/checkpoint")
@@ -93,6 +96,29 @@ def hourly_uv_result(spark: SparkSession, handler: WatermarkedWindows) -> DataFr
     return handler.closed(spark).select(millis_ts("window_end_ms").alias("window_end"), F.col("value").alias("uv"))
 
 
+def visitor_curve_handler(root: str) -> WatermarkedWindows:
+    """Views of each user in each minute, over the UTC+8 day."""
+    return WatermarkedWindows(root, ["minute", "user_id"], "event_ms", ["arrival"], _DAY, delay_ms=10 * MS_PER_SECOND,
+                              key_types="minute long, user_id long", count_if="_pv")
+
+
+def visitor_rows(raw: DataFrame) -> DataFrame:
+    """Behaviour rows with event time and its minute; every timed row advances the watermark, views count."""
+    ms = F.col("timestamp") * 1000
+    return raw.select("arrival", F.col("userId").alias("user_id"), ms.alias("event_ms"), floor_to(ms, MS_PER_MINUTE).alias("minute"),
+                      F.coalesce(F.col("behavior") == "pv", F.lit(False)).alias("_pv"))
+
+
+def visitor_curve_result(spark: SparkSession, handler: WatermarkedWindows) -> DataFrame:
+    """Views and distinct viewers since midnight, a point for each minute with a view, open days included."""
+    seen = handler.so_far(spark)
+    first = seen.groupBy("window_end_ms", "user_id").agg(F.min("minute").alias("minute")).groupBy("window_end_ms", "minute").agg(F.count("user_id").alias("new"))
+    points = seen.groupBy("window_end_ms", "minute").agg(F.sum("value").alias("n")).join(first, ["window_end_ms", "minute"], "left")
+    day = Window.partitionBy("window_end_ms").orderBy("minute")  # at most 1,440 points
+    return points.select(local_date(F.col("window_end_ms") - 1).alias("day"), millis_ts(F.col("minute") + MS_PER_MINUTE).alias("minute_end"),
+                         F.sum("n").over(day).alias("views"), F.coalesce(F.sum("new").over(day), F.lit(0)).alias("visitors"))
+
+
 # --------------------------------------------------------------------------- chat
 
 def chat_rows(raw_json: DataFrame) -> DataFrame:
@@ -111,9 +137,6 @@ def hot_talkers_result(spark: SparkSession, handler: WatermarkedWindows) -> Data
     return handler.closed(spark).select(millis_ts("window_end_ms").alias("window_end"), "rank", "talker", F.col("value").alias("messages"))
 
 
-_DAY = WindowSpec(MS_PER_DAY, MS_PER_DAY, offset_ms=MS_PER_DAY - BUSINESS_OFFSET_MS)
-
-
 def daily_chat_pv_handler(root: str) -> WatermarkedWindows:
     """Daily counts; each trigger (every 10 s in production) also refreshes the running totals
     of the open days it changed."""

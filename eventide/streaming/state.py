@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.sinks.batches import read_batches, write_batch
+from eventide.sinks.batches import committed_batches, read_batches, write_batch
 
 
 class BatchTables:
@@ -24,18 +24,17 @@ class BatchTables:
         """Committed batches of a table (only those with id < ``before`` when given)."""
         return read_batches(spark, self.path(name), schema, before=before)
 
+    def latest(self, spark: SparkSession, name: str, schema: str, before: int) -> DataFrame:
+        """What the latest batch before ``before`` wrote: normally batch ``before - 1``, whose folder alone is
+        listed; only if it is missing are earlier batches listed."""
+        committed = committed_batches(spark, self.path(name), before - 1) or committed_batches(spark, self.path(name))
+        last = max((b for b in committed if b < before), default=-1)
+        return read_batches(spark, self.path(name), schema, only=last).drop("batch_id")
+
     def last_value(self, spark: SparkSession, name: str, column: str, before: int):
-        """The ``column`` value written by the latest batch before ``before`` (None if none).
-
-        Normally that is batch ``before - 1``, read from its own partition; only if it is missing
-        are earlier batches listed."""
-        if before > 0:
-            row = read_batches(spark, self.path(name), f"{column} long", only=before - 1).select(column).limit(1).collect()
-            if row:
-                return row[0][0]
-        df = self.read(spark, name, f"{column} long", before)
-        row = df.orderBy(F.col("batch_id").desc()).select(column).limit(1).collect()
-        return row[0][0] if row else None
+        """The ``column`` value written by the latest batch before ``before`` (None if none)."""
+        row = self.latest(spark, name, f"{column} long", before).first()
+        return row[0] if row else None
 
     def last_batch(self, spark: SparkSession, name: str) -> int | None:
         df = self.read(spark, name, "hwm long")

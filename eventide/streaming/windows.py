@@ -7,11 +7,12 @@ For each micro-batch:
    maximum in arrival order) minus the delay.
 2. Each row is expanded to its windows; a (row, window) pair is dropped when
    ``watermark >= window end - 1 ms + lateness`` and goes to the late table, otherwise it
-   counts. Counted pairs are aggregated per key and window and written as this batch's deltas
-   (counts, or distinct values for distinct counts).
-3. Windows the watermark has now closed are emitted once, with their totals over all deltas, or
-   with the ranking of their keys by these totals. A window closes in one batch, so its ranking is
-   complete when it is written and never changes.
+   counts. Counted pairs are aggregated per key and window and added to the kept totals of the open
+   windows (for distinct counts, to their distinct values), which are written anew with each batch. So a
+   batch reads the last batch's totals, never the day's history.
+3. Windows the watermark has now closed leave these totals and are emitted once, whole or as the
+   ranking of their keys. A window closes in one batch, so its ranking is complete when it is written
+   and never changes.
 
 ``finish`` closes the remaining windows when the input has ended.
 """
@@ -24,10 +25,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import MS_PER_DAY
 from eventide.operators.lateness import DROPPED, arrival_watermarks, lateness_status
 from eventide.operators.ranking import top_n
-from eventide.operators.scans import block_of, width_for
+from eventide.operators.scans import _null_safe_join, block_of, width_for
 from eventide.streaming.state import BatchTables
 
 
@@ -79,23 +79,12 @@ class WatermarkedWindows:
         self.reject_columns = list(reject_columns)
         self.combine = F.min if least else F.sum
 
-    # -- schemas of the state tables
-    def _delta_schema(self) -> str:
-        base = self.key_types + (", " if self.key_types else "") + "window_end_ms long"
-        return base + (", value string" if self.distinct else ", n long") + ", _wday long"
+    def _open_schema(self) -> str:
+        """Kept for each open window: the totals of its keys, or their distinct values."""
+        return self._schema("value string" if self.distinct else "n long")
 
-    @staticmethod
-    def _day(ms) -> int:
-        return ms // MS_PER_DAY
-
-    def _window_days(self, close_lo, close_hi):
-        """Filter on the day partition for windows closing in (close_lo, close_hi]."""
-        cond = F.lit(True)
-        if close_lo is not None:
-            cond = cond & (F.col("_wday") >= F.lit(self._day(close_lo + 1 - self.lateness_ms)))
-        if close_hi is not None:
-            cond = cond & (F.col("_wday") <= F.lit(self._day(close_hi + 1 - self.lateness_ms)))
-        return cond
+    def _schema(self, value: str) -> str:
+        return ", ".join(x for x in (self.key_types, "window_end_ms long", value) if x)
 
     def _closes_at(self):
         return F.col("window_end_ms") - F.lit(1) + F.lit(self.lateness_ms)
@@ -121,14 +110,10 @@ class WatermarkedWindows:
             if self.count_if:
                 counted = counted.where(F.col(self.count_if))
             if self.distinct:
-                deltas = counted.select(*self.keys, "window_end_ms", F.col(self.distinct).cast("string").alias("value")).distinct()
+                new = counted.select(*self.keys, "window_end_ms", F.col(self.distinct).cast("string").alias("value"))
             else:
                 value = self.combine(self.measure) if self.measure else F.count(F.lit(1))
-                deltas = counted.groupBy(*self.keys, "window_end_ms").agg(value.cast("long").alias("n"))
-            deltas = deltas.withColumn("_wday", F.floor(F.col("window_end_ms") / F.lit(MS_PER_DAY)).cast("long"))
-            self.tables.write("deltas", deltas, batch_id, ("_wday",))
-            if self.emit_updates:
-                self._write_updates(spark, batch_id)
+                new = counted.groupBy(*self.keys, "window_end_ms").agg(value.cast("long").alias("n"))
             late = pairs.where(F.col("_status") == DROPPED)
             if self.count_if:
                 late = late.where(F.col(self.count_if))
@@ -137,50 +122,32 @@ class WatermarkedWindows:
             self.tables.write("late", late, batch_id)
             hwm = max(v for v in (prev_hwm, batch_max) if v is not None) if (prev_hwm, batch_max) != (None, None) else None
             self.tables.write("hwm", spark.createDataFrame([(hwm,)], "hwm long"), batch_id)
-            self._emit(spark, batch_id, prev_hwm, hwm)
+            kept = self.tables.latest(spark, "open", self._open_schema(), batch_id).unionByName(new)
+            kept = (kept.distinct() if self.distinct else kept.groupBy(*self.keys, "window_end_ms").agg(self.combine("n").alias("n"))).persist()
+            closed = self._closes_at() <= F.lit(hwm - self.delay_ms) if hwm is not None else F.lit(False)
+            self.tables.write("open", kept.where(~closed), batch_id)
+            self.tables.write("closed", self._results(kept.where(closed)), batch_id)
+            if self.emit_updates:
+                changed = new.select(*self.keys, "window_end_ms").distinct().withColumn("_changed", F.lit(True))
+                totals = _null_safe_join(self._totals(kept), changed, [*self.keys, "window_end_ms"])
+                self.tables.write("updates", totals.where(F.col("_changed")).drop("_changed"), batch_id)
+            kept.unpersist()
             pairs.unpersist()
         finally:
             batch.unpersist()
 
-    def _write_updates(self, spark: SparkSession, batch_id: int) -> None:
-        """Running totals, as of this batch, of every key and window this batch changed."""
-        everything = self.tables.read(spark, "deltas", self._delta_schema(), before=batch_id + 1)
-        mine = everything.where(F.col("batch_id") == batch_id)
-        days = [r[0] for r in mine.select("_wday").distinct().collect()]
-        everything = everything.where(F.col("_wday").isin(days))
-        touched = mine.select(*self.keys, "window_end_ms").distinct()
-        from eventide.operators.scans import _null_safe_join
-
-        totals = self._totals(everything.drop("batch_id", "_wday"))
-        marked = touched.withColumn("_touched", F.lit(True))
-        joined = _null_safe_join(totals, marked, self.keys + ["window_end_ms"])
-        self.tables.write("updates", joined.where(F.col("_touched")).drop("_touched"), batch_id)
-
     def updates(self, spark: SparkSession) -> DataFrame:
         """Every refresh: ``keys, window_end_ms, value, batch_id`` (the running total at that batch)."""
-        schema = self.key_types + (", " if self.key_types else "") + "window_end_ms long, value long"
-        return self.tables.read(spark, "updates", schema)
-
-    def _emit(self, spark: SparkSession, batch_id: int, prev_hwm, hwm) -> None:
-        if hwm is None:
-            return
-        now = hwm - self.delay_ms
-        prev = None if prev_hwm is None else prev_hwm - self.delay_ms
-        closed = self._closes_at() <= F.lit(now)
-        if prev is not None:
-            closed = closed & (self._closes_at() > F.lit(prev))
-        deltas = self.tables.read(spark, "deltas", self._delta_schema(), before=batch_id + 1) \
-            .where(self._window_days(prev, now)).where(closed)
-        self.tables.write("closed", self._results(deltas), batch_id)
-
-    def _totals(self, deltas: DataFrame) -> DataFrame:
+        return self.tables.read(spark, "updates", self._schema("value long"))
+
+    def _totals(self, kept: DataFrame) -> DataFrame:
         if self.distinct:
-            return deltas.groupBy(*self.keys, "window_end_ms").agg(F.count_distinct("value").alias("value"))
-        return deltas.groupBy(*self.keys, "window_end_ms").agg(self.combine("n").alias("value"))
+            return kept.groupBy(*self.keys, "window_end_ms").agg(F.count("value").alias("value"))
+        return kept.withColumnRenamed("n", "value")
 
-    def _results(self, deltas: DataFrame) -> DataFrame:
+    def _results(self, kept: DataFrame) -> DataFrame:
         """What closed windows emit. The total is an aggregate of its own, so ranking can prune before it shuffles."""
-        totals = self._totals(deltas)
+        totals = self._totals(kept)
         if self.top is None:
             return totals
         whole = totals.groupBy("window_end_ms").agg(F.sum("value").alias("total"))
@@ -189,19 +156,18 @@ class WatermarkedWindows:
     def finish(self, spark: SparkSession) -> None:
         """Close every window not yet emitted (the input has ended)."""
         last = self.tables.last_batch(spark, "hwm")
-        if last is None:
-            return
-        hwm = self.tables.last_value(spark, "hwm", "hwm", last + 1)
-        open_ = self._closes_at() > F.lit(hwm - self.delay_ms) if hwm is not None else F.lit(True)
-        days = self._window_days(hwm - self.delay_ms, None) if hwm is not None else F.lit(True)
-        deltas = self.tables.read(spark, "deltas", self._delta_schema()).where(days).where(open_)
-        self.tables.write("closed", self._results(deltas), last + 1)
+        if last is not None:
+            self.tables.write("closed", self._results(self.tables.latest(spark, "open", self._open_schema(), last + 1)), last + 1)
+            self.tables.write("open", spark.createDataFrame([], self._open_schema()), last + 1)
 
     def closed(self, spark: SparkSession) -> DataFrame:
         """What every closed window emitted: ``keys, window_end_ms, value``, with ``top`` also ``rank, total``."""
-        schema = self.key_types + (", " if self.key_types else "") + "window_end_ms long, value long"
-        schema += ", rank int, total long" if self.top is not None else ""
-        return self.tables.read(spark, "closed", schema).drop("batch_id")
+        schema = "value long, rank int, total long" if self.top is not None else "value long"
+        return self.tables.read(spark, "closed", self._schema(schema)).drop("batch_id")
+
+    def so_far(self, spark: SparkSession) -> DataFrame:
+        """Totals of every window as of the last batch, open ones included: ``keys, window_end_ms, value``."""
+        return self.closed(spark).unionByName(self._totals(self.tables.latest(spark, "open", self._open_schema(), 1 << 62)))
 
     def rejects(self, spark: SparkSession, schema: str) -> DataFrame:
         return self.tables.read(spark, "rejects", schema).drop("batch_id")

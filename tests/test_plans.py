@@ -18,7 +18,8 @@ JOBS = [
     fx.rates_as_of, fx.pair_average, fx.sorted_values, fx.top_values, tags.token_count_windows,
     risk.city_risk_level, members.room_member_activity, members.room_daily_report, warehouse.json_ingest,
     warehouse.chat_warehouse, warehouse.raw_landing, keyed.keyed_cells_upsert, keyed.keyed_lookup,
-    keyed.bucketed_row_keys, keyed.chat_normalize,
+    keyed.bucketed_row_keys, keyed.chat_normalize, shop.visitor_retention, shop.bought_together, apps.ad_click_blacklist,
+    warehouse.summary_backfill,
 ]
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
