@@ -5,6 +5,10 @@ per record. Conditions on the record type, target or identifier are pushed down:
 are read first, and the rest of an unwanted record is skipped by its stored length, neither inflated
 nor decoded. ``df.write.format("warc")`` writes compressed archives of bounded size; a manifest names
 the files of the attempts that succeeded, so what lost or repeated tasks left behind is never read.
+
+Archives of other tools are read as well, single files or folders of ``.warc`` and ``.warc.gz``. They store no compressed
+lengths, so an unwanted record is passed over by its content length: skipped in plain files, inflated but not kept
+in compressed ones.
 """
 
 from __future__ import annotations
@@ -43,6 +47,8 @@ GZIP_START = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Compressed bytes read to see a record's headers.
 PEEK = 4096
+#: Bytes of an archive of another tool that are read and held at a time.
+CHUNK = 1 << 20
 
 
 def _located(path: str) -> tuple[fs.FileSystem, str]:
@@ -105,6 +111,80 @@ def read_records(file, wanted: dict[str, frozenset]) -> Iterator[tuple]:
         at += start + length + 8
 
 
+class _Unpacked:
+    """The bytes of an archive in order, compressed or not, a bounded part at a time."""
+
+    def __init__(self, file) -> None:
+        self.file, self.held = file, b""
+        start = file.read(2)
+        file.seek(0)
+        self.inflater = zlib.decompressobj(31) if start == GZIP_START[:2] else None
+
+    def more(self) -> bool:
+        """Holds more bytes, if there are any."""
+        if self.inflater is None:
+            part = self.file.read(CHUNK)
+        elif self.inflater.eof:  # a record ended; the next one is a gzip member of its own
+            packed = self.inflater.unused_data or self.file.read(CHUNK)
+            self.inflater = zlib.decompressobj(31)
+            part = packed and (self.inflater.decompress(packed, CHUNK) or b"")
+            if packed and not part:
+                return self.more()
+        else:
+            packed = self.inflater.unconsumed_tail or self.file.read(CHUNK)
+            part = self.inflater.decompress(packed, CHUNK) if packed else b""
+            if packed and not part:
+                return self.more()
+        self.held += part
+        return bool(part)
+
+    def head(self) -> bytes | None:
+        """The next record's headers, or None at the end."""
+        while not self.held.strip(b"\r\n") or b"\r\n\r\n" not in self.held.lstrip(b"\r\n"):
+            if not self.more():
+                if self.held.strip(b"\r\n"):
+                    raise ValueError("the last record is cut short")
+                return None
+        head, _, self.held = self.held.lstrip(b"\r\n").partition(b"\r\n\r\n")
+        return head
+
+    def take(self, n: int) -> bytes:
+        parts = [self.held[:n]]
+        missing, self.held = n - len(parts[0]), self.held[n:]
+        while missing:
+            if not self.more():
+                raise ValueError("the last record is cut short")
+            parts.append(self.held[:missing])
+            missing, self.held = missing - len(parts[-1]), self.held[missing:]
+        return b"".join(parts)
+
+    def skip(self, n: int) -> None:
+        if self.inflater is None and n > len(self.held):
+            self.file.seek(self.file.tell() + n - len(self.held))
+            self.held = b""
+            return
+        while n > 0:
+            part = self.take(min(n, CHUNK))
+            n -= len(part)
+
+
+def read_ordinary_records(file, wanted: dict[str, frozenset]) -> Iterator[tuple]:
+    """Rows of ``SCHEMA`` from an archive of any tool, limited to ``wanted`` header values. The payload of an
+    HTTP message is its body as stored, of other records the whole block; a revisit has none."""
+    stream = _Unpacked(file)
+    while (head := stream.head()) is not None:
+        fields = _fields(head)
+        length = int(fields["content-length"])
+        if not all(fields.get(HEADERS[column]) in values for column, values in wanted.items()):
+            stream.skip(length)
+            continue
+        payload = stream.take(length)
+        if fields.get("content-type", "").startswith("application/http"):
+            payload = payload.partition(b"\r\n\r\n")[2]
+        revisit = fields.get("warc-type") == "revisit"
+        yield (*(fields.get(h) for h in HEADERS.values()), len(payload), None if revisit else payload)
+
+
 def payload_digest(sha1: bytes) -> str:
     return "sha1:" + base64.b32encode(sha1).decode()
 
@@ -133,9 +213,7 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[InputPartition]:
-        store, root = _located(self.path)
-        with store.open_input_stream(posixpath.join(root, MANIFEST)) as f:
-            files = json.loads(f.read())
+        files = self._files(*_located(self.path))
         groups: list[list[str]] = []
         room = 0
         for name, size in files:
@@ -146,11 +224,25 @@ class WarcReader(DataSourceReader):
             room -= size
         return [ArchiveFiles(g) for g in groups] or [ArchiveFiles([])]
 
+    def _files(self, store: fs.FileSystem, root: str) -> list[tuple[str, int]]:
+        """Name below the path and size of each archive: those of the manifest, or all there are."""
+        if store.get_file_info(root).type == fs.FileType.File:
+            return [("", store.get_file_info(root).size)]
+        manifest = posixpath.join(root, MANIFEST)
+        if store.get_file_info(manifest).type == fs.FileType.File:
+            with store.open_input_stream(manifest) as f:
+                return json.loads(f.read())
+        found = store.get_file_info(fs.FileSelector(root, recursive=True))
+        return sorted((posixpath.relpath(f.path, root), f.size) for f in found if f.is_file and f.path.endswith((".warc", ".warc.gz")))
+
     def read(self, partition: ArchiveFiles) -> Iterator[tuple]:
         store, root = _located(self.path)
         for name in partition.paths:
-            with store.open_input_file(posixpath.join(root, name)) as file:
-                yield from read_records(file, self.wanted)
+            with store.open_input_file(posixpath.join(root, name) if name else root) as file:
+                start = file.read(14)
+                file.seek(0)
+                own = start[:4] == GZIP_START[:4] and start[12:] == b"sl"
+                yield from (read_records if own else read_ordinary_records)(file, self.wanted)
 
 
 class WarcWriter(DataSourceWriter):
