@@ -126,7 +126,7 @@ def summary_backfill(spark: SparkSession, tables: str) -> DataFrame:
 
 
 SUMMARY_BACKFILL_SQL = f"""
-WITH a AS (SELECT '1970-01-01'::DATE + CAST(floor(({_i('chatCreateTime')} + 28800000) / 86400000) AS INTEGER) AS day,
+WITH a AS MATERIALIZED (SELECT '1970-01-01'::DATE + CAST(floor(({_i('chatCreateTime')} + 28800000) / 86400000) AS INTEGER) AS day,
                   json_extract_string(value, '$.wxId') AS wx_id, json_extract_string(value, '$.talker') AS talker, json_extract_string(value, '$.roomMsgWxId') AS sender
            FROM {_FEED} WHERE trim(value) <> '' AND {_OBJ} AND {_i('chatCreateTime')} IS NOT NULL),
 n AS (SELECT day, wx_id, talker, sender, count(*) AS messages FROM a WHERE contains(talker, '@chatroom') AND sender <> '' GROUP BY ALL),

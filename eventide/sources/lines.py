@@ -32,7 +32,7 @@ def tagged_app_events(lines: DataFrame, value: str = "value") -> DataFrame:
     staged = lines.withColumn("_f", line_fields(value)).withColumn("_ms", event_millis(field_at(3)))
     reason = F.when(F.coalesce(F.size("_f"), F.lit(0)) != 4, "field_count").when(F.col("_ms").isNull(), "bad_time")
     return staged.select(*lines.columns, field_at(0).alias("user_id"), field_at(1).alias("behavior"), field_at(2).alias("channel"),
-                         F.timestamp_millis("_ms").alias("event_time"), reason.alias("reason"))
+                         F.when(reason.isNull(), F.timestamp_millis("_ms")).alias("event_time"), reason.alias("reason"))
 
 
 def parse_app_events(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
