@@ -84,11 +84,11 @@ def integer_text(text) -> Column:
     return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("long"))
 
 
-# The first and last millisecond of the years 1 to 9999, which timestamps and calendars cover.
-FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+# Epoch milliseconds from the year 1653 to 5138: further ones are no times of events, and the furthest have no date.
+_EVENT_MILLIS = r"^(\+?0*\d{1,14}|-0*\d{1,13})$"
 
 
 def event_millis(text) -> Column:
-    """Epoch milliseconds of text that is an integer and a time of the calendar, else null."""
-    ms = integer_text(text)
-    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+    """Epoch milliseconds of text that is an integer and a possible time of an event, else null."""
+    t = _col(text)
+    return F.when(t.rlike(_EVENT_MILLIS), t.try_cast("long"))
