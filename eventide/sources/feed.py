@@ -31,12 +31,14 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 def with_fields(feed: DataFrame) -> DataFrame:
     """Add ``fields`` (the parsed map, null when the value is not one JSON object)."""
     # The value and then its own hash as the items of an array. Text behind the object, or a second
-    # one, then breaks the array, ends it early or adds an item.
+    # one, then breaks the array, ends it early or adds an item. The hash is no key: parsers keep the keys they met.
     end = F.xxhash64("value").cast("string")
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    items = F.from_json(F.concat(F.lit("["), "value", F.lit(',{"'), end, F.lit('":""}]')), "array<map<string,string>>", strict)
-    whole = (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), end)
-    return feed.withColumn("fields", F.when(whole, F.get(items, 0)))
+    items = F.from_json(F.concat(F.lit("["), "value", F.lit(',{"end":"'), end, F.lit('"}]')), "array<map<string,string>>", strict)
+    whole = lambda found: (F.size(found) == 2) & (F.try_element_at(F.get(found, 1), F.lit("end")) == end)
+    parsed = F.transform(F.array(items), lambda found: F.when(whole(found), F.get(found, 0)))
+    # As the one item of an exploded array a record is parsed once, however many filters and columns read its fields.
+    return feed.withColumn("fields", F.explode(parsed))
 
 
 def as_written(fields, value) -> Column:

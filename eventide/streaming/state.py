@@ -24,6 +24,12 @@ class BatchTables:
         """Committed batches of a table (only those with id < ``before`` when given)."""
         return read_batches(spark, self.path(name), schema, before=before)
 
+    def stored(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """A micro-batch's rows, written once and read back: joined with itself, a stream's own batch would be
+        computed again for each side, the stateful steps of the stream included."""
+        self.write("batch", batch, batch_id)
+        return read_batches(batch.sparkSession, self.path("batch"), None, only=batch_id).drop("batch_id")
+
     def latest(self, spark: SparkSession, name: str, schema: str, before: int) -> DataFrame:
         """What the latest batch before ``before`` wrote: normally batch ``before - 1``, whose folder alone is
         listed; only if it is missing are earlier batches listed."""

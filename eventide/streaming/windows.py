@@ -58,7 +58,7 @@ class WatermarkedWindows:
 
     def __init__(self, root: str, keys: Sequence[str], event_ms: str, order: Sequence[str], window: WindowSpec,
                  delay_ms: int, lateness_ms: int = 0, distinct: str | None = None, late_columns: Sequence[str] = (),
-                 key_types: str = "", rows_per_block: int = 1 << 20, count_if: str | None = None,
+                 key_types: str = "", rows_per_block: int = 1 << 14, count_if: str | None = None,
                  emit_updates: bool = False, top: int | None = None, measure: str | None = None,
                  least: bool = False, reject_columns: Sequence[str] = ()):
         self.tables = BatchTables(root)
@@ -91,50 +91,48 @@ class WatermarkedWindows:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = self.tables.stored(batch, batch_id)
         if self.reject_columns:
             self.tables.write("rejects", batch.where(F.col(self.event_ms).isNull()).select(*self.reject_columns), batch_id)
         rows = batch.where(F.col(self.event_ms).isNotNull())
-        try:
-            prev_hwm = self.tables.last_value(spark, "hwm", "hwm", batch_id)
-            first = F.col(self.order[0])
-            lo, hi, n, batch_max = rows.agg(F.min(first), F.max(first), F.count(first), F.max(self.event_ms)).first()
-            origin, width = width_for(lo, hi, n, self.rows_per_block)
-            wm = arrival_watermarks(rows, [F.col(c) for c in self.order], block_of(first, origin, width),
-                                    self.event_ms, self.delay_ms, out="_inbatch")
-            carried = F.lit(None).cast("long") if prev_hwm is None else F.lit(prev_hwm - self.delay_ms)
-            wm = wm.withColumn("watermark", F.greatest(F.col("_inbatch"), carried)).drop("_inbatch")
-            pairs = wm.withColumn("window_end_ms", F.explode(self.window.ends(self.event_ms)))
-            pairs = pairs.withColumn("_status", lateness_status("watermark", "window_end_ms", self.lateness_ms)).persist()
-            counted = pairs.where(F.col("_status") != DROPPED)
-            if self.count_if:
-                counted = counted.where(F.col(self.count_if))
-            if self.distinct:
-                new = counted.select(*self.keys, "window_end_ms", F.col(self.distinct).cast("string").alias("value"))
-            else:
-                value = self.combine(self.measure) if self.measure else F.count(F.lit(1))
-                new = counted.groupBy(*self.keys, "window_end_ms").agg(value.cast("long").alias("n"))
-            late = pairs.where(F.col("_status") == DROPPED)
-            if self.count_if:
-                late = late.where(F.col(self.count_if))
-            late = late.select(
-                *self.order, *self.late_columns, self.event_ms, "window_end_ms", "watermark")
-            self.tables.write("late", late, batch_id)
-            hwm = max(v for v in (prev_hwm, batch_max) if v is not None) if (prev_hwm, batch_max) != (None, None) else None
-            self.tables.write("hwm", spark.createDataFrame([(hwm,)], "hwm long"), batch_id)
-            kept = self.tables.latest(spark, "open", self._open_schema(), batch_id).unionByName(new)
-            kept = (kept.distinct() if self.distinct else kept.groupBy(*self.keys, "window_end_ms").agg(self.combine("n").alias("n"))).persist()
-            closed = self._closes_at() <= F.lit(hwm - self.delay_ms) if hwm is not None else F.lit(False)
-            self.tables.write("open", kept.where(~closed), batch_id)
-            self.tables.write("closed", self._results(kept.where(closed)), batch_id)
-            if self.emit_updates:
-                changed = new.select(*self.keys, "window_end_ms").distinct().withColumn("_changed", F.lit(True))
-                totals = _null_safe_join(self._totals(kept), changed, [*self.keys, "window_end_ms"])
-                self.tables.write("updates", totals.where(F.col("_changed")).drop("_changed"), batch_id)
-            kept.unpersist()
-            pairs.unpersist()
-        finally:
-            batch.unpersist()
+        prev_hwm = self.tables.last_value(spark, "hwm", "hwm", batch_id)
+        first = F.col(self.order[0])
+        lo, hi, n, batch_max = rows.agg(F.min(first), F.max(first), F.count(first), F.max(self.event_ms)).first()
+        origin, width = width_for(lo, hi, n, self.rows_per_block)
+        wm = arrival_watermarks(rows, [F.col(c) for c in self.order], block_of(first, origin, width),
+                                self.event_ms, self.delay_ms, out="_inbatch")
+        carried = F.lit(None).cast("long") if prev_hwm is None else F.lit(prev_hwm - self.delay_ms)
+        # Kept before a row is expanded to its windows, of which there may be many.
+        wm = wm.withColumn("watermark", F.greatest(F.col("_inbatch"), carried)).drop("_inbatch").persist()
+        pairs = wm.withColumn("window_end_ms", F.explode(self.window.ends(self.event_ms)))
+        pairs = pairs.withColumn("_status", lateness_status("watermark", "window_end_ms", self.lateness_ms))
+        counted = pairs.where(F.col("_status") != DROPPED)
+        if self.count_if:
+            counted = counted.where(F.col(self.count_if))
+        if self.distinct:
+            new = counted.select(*self.keys, "window_end_ms", F.col(self.distinct).cast("string").alias("value"))
+        else:
+            value = self.combine(self.measure) if self.measure else F.count(F.lit(1))
+            new = counted.groupBy(*self.keys, "window_end_ms").agg(value.cast("long").alias("n"))
+        late = pairs.where(F.col("_status") == DROPPED)
+        if self.count_if:
+            late = late.where(F.col(self.count_if))
+        late = late.select(
+            *self.order, *self.late_columns, self.event_ms, "window_end_ms", "watermark")
+        self.tables.write("late", late, batch_id)
+        hwm = max(v for v in (prev_hwm, batch_max) if v is not None) if (prev_hwm, batch_max) != (None, None) else None
+        self.tables.write("hwm", spark.createDataFrame([(hwm,)], "hwm long"), batch_id)
+        kept = self.tables.latest(spark, "open", self._open_schema(), batch_id).unionByName(new)
+        kept = (kept.distinct() if self.distinct else kept.groupBy(*self.keys, "window_end_ms").agg(self.combine("n").alias("n"))).persist()
+        closed = self._closes_at() <= F.lit(hwm - self.delay_ms) if hwm is not None else F.lit(False)
+        self.tables.write("open", kept.where(~closed), batch_id)
+        self.tables.write("closed", self._results(kept.where(closed)), batch_id)
+        if self.emit_updates:
+            changed = new.select(*self.keys, "window_end_ms").distinct().withColumn("_changed", F.lit(True))
+            totals = _null_safe_join(self._totals(kept), changed, [*self.keys, "window_end_ms"])
+            self.tables.write("updates", totals.where(F.col("_changed")).drop("_changed"), batch_id)
+        kept.unpersist()
+        wm.unpersist()
 
     def updates(self, spark: SparkSession) -> DataFrame:
         """Every refresh: ``keys, window_end_ms, value, batch_id`` (the running total at that batch)."""
