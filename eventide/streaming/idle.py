@@ -1,9 +1,10 @@
 """Running message counts per group sender whose state expires after a quiet period.
 
 A custom stateful operator (``transformWithStateInPandas``): each (account, group, sender) key
-keeps one counter in value state with a time-to-live. Every message of the key increments it
+keeps one counter with a time-to-live. Every message of the key increments it
 and refreshes the time-to-live; a key that receives nothing for the TTL loses its state, so its
-next message counts from 1 again. Within a micro-batch a key's messages are counted in
+next message counts from 1 again. Keys are many and most get few messages, so the operator is called for
+buckets of keys, each with its counters in one map state. Within a micro-batch a key's messages are counted in
 (event time, id) order. The TTL runs on processing time, so the state store (RocksDB) drops
 idle keys by itself and state stays proportional to the active keys.
 """
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from eventide.functions.time import MS_PER_MINUTE
 
 OUTPUT_SCHEMA = "id long, running long"
+BUCKETS = 1024
 
 
 class IdleExpiringCounter(StatefulProcessor):
@@ -27,15 +29,17 @@ class IdleExpiringCounter(StatefulProcessor):
         self.ttl_ms = ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long", ttlDurationMs=self.ttl_ms)
+        self.counts = handle.getMapState("counts", "counter string", "n long", ttlDurationMs=self.ttl_ms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values(["chat_create_time", "id"], kind="stable")
-        start = int(self.count.get()[0]) if self.count.exists() else 0
-        running = pd.Series(range(start + 1, start + len(batch) + 1), dtype="int64")
-        if len(batch):
-            self.count.update((int(running.iloc[-1]),))
-        yield pd.DataFrame({"id": batch["id"].astype("int64").to_numpy(), "running": running.to_numpy()})
+        by_counter = batch.groupby("counter", sort=False)
+        start = {}
+        for counter, new in by_counter.size().items():
+            start[counter] = int(self.counts.getValue((counter,))[0]) if self.counts.containsKey((counter,)) else 0
+            self.counts.updateValue((counter,), (start[counter] + int(new),))
+        running = batch["counter"].map(start).astype("int64") + by_counter.cumcount() + 1
+        yield pd.DataFrame({"id": batch["id"].astype("int64").to_numpy(), "running": running.to_numpy(dtype="int64")})
 
     def close(self) -> None:
         pass
@@ -44,7 +48,8 @@ class IdleExpiringCounter(StatefulProcessor):
 def idle_expiring_counts(messages: DataFrame, ttl_ms: int = 30 * MS_PER_MINUTE) -> DataFrame:
     """Streaming ``id, running`` for distinct timed group messages (``id, wx_id, talker, sender,
     chat_create_time``); needs the RocksDB state store provider."""
+    counter = F.to_json(F.struct("wx_id", "talker", "sender"))  # leaves out nulls, so they differ from empty text
     m = messages.where(F.col("chat_create_time").isNotNull() & F.col("talker").contains("@chatroom")) \
-        .dropDuplicates(["id"]).select("wx_id", "talker", "sender", "id", "chat_create_time")
-    return m.groupBy("wx_id", "talker", "sender").transformWithStateInPandas(
+        .dropDuplicates(["id"]).select(counter.alias("counter"), "id", "chat_create_time")
+    return m.withColumn("bucket", F.pmod(F.xxhash64("counter"), F.lit(BUCKETS))).groupBy("bucket").transformWithStateInPandas(
         IdleExpiringCounter(ttl_ms), OUTPUT_SCHEMA, "Append", "ProcessingTime")
