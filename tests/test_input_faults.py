@@ -81,3 +81,12 @@ def test_older_versions_in_later_batches_change_nothing(spark, tmp_path):
     keyed_table.compact(spark, path, target)
     keyed_table.put(put("old", "2024-03-01"), target, 1)
     assert keyed_table.snapshot(spark, target).first().value == "new"
+
+
+def test_record_is_parsed_once(spark):
+    from eventide.sources.feed import typed_messages, with_fields
+
+    raw = spark.range(3).selectExpr("0 AS kafka_partition", "id AS kafka_offset", "now() AS kafka_ts", "to_json(struct(id, id AS chatCreateTime)) AS value").persist()
+    rows = typed_messages(with_fields(raw)).where("chat_create_time IS NOT NULL").select("id", "talker", "chat_create_time")
+    assert rows.count() == 3
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
