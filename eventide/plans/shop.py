@@ -236,16 +236,43 @@ SELECT '1970-01-01'::DATE + c AS cohort_day, days_later, users, users / (SELECT
 """
 
 
-def bought_together(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+#: Users who bought more items are busy: their baskets are compared by groups of items, as pairs would grow with the square.
+BUSY_ITEMS = 1000
+#: Pairs of items that one task counts.
+PAIRS_PER_TASK = 1 << 22
+
+
+def bought_together(spark: SparkSession, tables: str, n: int = 10, busy_items: int = BUSY_ITEMS) -> DataFrame:
     """For each item, the ``n`` other items that most of its buyers also bought, ties by item id.
 
-    Pairs meet in a join by user and are counted where they arise, before they are shuffled by item.
+    Pairs that meet in the basket of a user with up to ``busy_items`` items are counted one by one. Items with
+    the same busy buyers form a group; an item's best others by busy buyers alone are the same for its whole
+    group. Any other item either shares a further buyer, and so is among the counted pairs, or ranks behind these.
     """
-    buys = read_table(spark, tables, "user_behavior").where((F.col("behavior") == "buy") & F.col("itemId").isNotNull())
+    buys = read_table(spark, tables, "user_behavior").where((F.col("behavior") == "buy") & F.col("itemId").isNotNull() & F.col("userId").isNotNull())
     buys = buys.select("userId", F.col("itemId").alias("item_id")).distinct()
-    pairs = buys.join(buys.withColumnRenamed("item_id", "other_item_id"), "userId").where(F.col("item_id") != F.col("other_item_id"))
-    common = pairs.groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("buyers"))
-    return top_n(common, ["item_id"], [F.col("buyers").desc(), F.col("other_item_id")], n).select("item_id", "rank", "other_item_id", "buyers")
+    baskets = buys.groupBy("userId").agg(F.count(F.lit(1)).alias("items"))
+    busy = baskets.where(F.col("items") > busy_items).select("userId")
+    # The item's busy buyers; an item has one set of them, so its smallest item names a group.
+    crowds = buys.join(busy, "userId", "left_semi").groupBy("item_id").agg(F.sort_array(F.collect_list("userId")).alias("crowd"))
+
+    counted = baskets.where(F.col("items") <= busy_items).agg(F.sum(F.col("items") * F.col("items"))).first()[0] or 0
+    held = buys.join(busy, "userId", "left_anti").join(crowds, "item_id", "left").repartition(counted // PAIRS_PER_TASK + 1, "userId")
+    met = held.join(held.select("userId", F.col("item_id").alias("other_item_id"), F.col("crowd").alias("other_crowd")), "userId")
+    shared = F.coalesce(F.size(F.array_intersect("crowd", "other_crowd")), F.lit(0))
+    pairs = met.where(F.col("item_id") != F.col("other_item_id")).groupBy("item_id", "other_item_id").agg((F.count(F.lit(1)) + F.max(shared)).alias("buyers"))
+
+    # One more than asked for, as an item is among its own group's best.
+    leading = top_n(crowds, ["crowd"], [F.col("item_id")], n + 1).groupBy("crowd").agg(F.sort_array(F.collect_list("item_id")).alias("first"))
+    groups = leading.select(F.explode("crowd").alias("userId"), F.get("first", 0).alias("group"), "first")
+    common = groups.select("userId", "group").join(groups.select("userId", F.col("group").alias("other")), "userId").groupBy("group", "other").agg(F.count(F.lit(1)).alias("buyers"))
+    others = leading.select(F.get("first", 0).alias("other"), F.explode("first").alias("other_item_id"))
+    best = top_n(common.join(others, "other"), ["group"], [F.col("buyers").desc(), F.col("other_item_id")], n + 1).select("group", "other_item_id", "buyers")
+    members = crowds.join(leading.select("crowd", F.get("first", 0).alias("group")), "crowd").select("item_id", "group")
+    alike = members.join(best, "group").where(F.col("item_id") != F.col("other_item_id")).select("item_id", "other_item_id", "buyers")
+
+    found = pairs.unionByName(alike).groupBy("item_id", "other_item_id").agg(F.max("buyers").alias("buyers"))
+    return top_n(found, ["item_id"], [F.col("buyers").desc(), F.col("other_item_id")], n).select("item_id", "rank", "other_item_id", "buyers")
 
 
 BOUGHT_TOGETHER_SQL = """
