@@ -26,6 +26,8 @@ FRAGMENT = 3
 # Bits of the filter that tells which fragments the index may hold. A fixed size: with more words it
 # lets more fragments pass that the join then drops.
 FILTER_BITS = 1 << 16
+# End of an interval that is still open.
+OPEN_END = (1 << 63) - 1
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
@@ -55,13 +57,21 @@ def validity(changes: DataFrame) -> DataFrame:
 
 
 def cleaned_intervals(changes: DataFrame) -> DataFrame:
-    """Validity intervals with cleaned words in epoch ms; words left empty are dropped."""
+    """The times, in epoch ms, at which any entry enables a cleaned word; words left empty are dropped.
+
+    Many entries may enable the same word, again and again: intervals that meet are joined, so a text is not
+    compared with each of them."""
     v = validity(changes)
-    return v.select(
+    words = v.select(
         clean_text("word").alias("word"),
         F.unix_millis("valid_from").alias("from_ms"),
-        F.unix_millis("valid_to").alias("to_ms"),
-    ).where(F.length("word") > 0)
+        F.coalesce(F.unix_millis("valid_to"), F.lit(OPEN_END)).alias("to_ms"),
+    ).where((F.length("word") > 0) & (F.col("from_ms") < F.col("to_ms")))
+    by_start = Window.partitionBy("word").orderBy("from_ms")
+    latest = F.max("to_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = words.withColumn("_apart", F.coalesce(F.col("from_ms") > latest, F.lit(True)).cast("int"))
+    runs = apart.withColumn("_run", F.sum("_apart").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return runs.groupBy("word", "_run").agg(F.min("from_ms").alias("from_ms"), F.nullif(F.max("to_ms"), F.lit(OPEN_END)).alias("to_ms")).drop("_run")
 
 
 def fragment_index(words: DataFrame) -> DataFrame:
@@ -105,15 +115,19 @@ def matches(texts: DataFrame, words: DataFrame, text_col: str, time_col: str | N
     """
     # Written once: the filter and the join read it, and Spark knows its size when it plans the join.
     path = fresh_dir(words.sparkSession, "keyword-index")
+    if time_col is not None:
+        words = words.groupBy("word").agg(F.collect_set(F.struct("from_ms", "to_ms")).alias("spans"))
     fragment_index(words).write.parquet(path)
     index = words.sparkSession.read.parquet(path)
     filed = index.alias("w")
     t = texts.withColumn("_fragment", F.explode(fragments_held(F.col(text_col), index))).alias("t")
     cond = (F.col("t._fragment") == F.col("w.fragment")) & F.col(f"t.{text_col}").contains(F.col("w.word"))
+    found = t.join(filed, cond)
     if time_col is not None:
-        cond = cond & (F.col(f"t.{time_col}") >= F.col("w.from_ms")) & (
-            F.col("w.to_ms").isNull() | (F.col(f"t.{time_col}") < F.col("w.to_ms")))
-    return t.join(filed, cond).select(*[F.col(f"t.{c}") for c in texts.columns], F.col("w.word").alias("word"))
+        at = F.col(f"t.{time_col}")
+        holds = lambda span: (at >= span["from_ms"]) & (span["to_ms"].isNull() | (at < span["to_ms"]))
+        found = found.withColumn("_span", F.explode(F.filter("w.spans", holds)))
+    return found.select(*[F.col(f"t.{c}") for c in texts.columns], F.col("w.word").alias("word"))
 
 
 def hit_counts(texts: DataFrame, words: DataFrame, text_col: str) -> DataFrame:

@@ -22,8 +22,8 @@ ALERT_COLUMNS = MESSAGE_COLUMNS + ", words array<string>, value string"
 
 
 def tag_messages(messages: DataFrame) -> DataFrame:
-    """Typed messages -> the union layout (``kind = 'm'``)."""
-    return messages.select(F.lit("m").alias("kind"), F.col("id").alias("msg_id"), "wx_id", "talker", "sender",
+    """Typed messages -> the union layout (``kind = 'm'``); those without a time or a text raise no alert and are left out."""
+    return messages.where(F.col("chat_create_time").isNotNull() & (F.length("content") > 0)).select(F.lit("m").alias("kind"), F.col("id").alias("msg_id"), "wx_id", "talker", "sender",
                            "chat_create_time", "content", "is_send", F.lit(None).cast("string").alias("kw_id"),
                            F.lit(None).cast("string").alias("word"), F.lit(None).cast("boolean").alias("status"),
                            F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("long").alias("seq"))
@@ -63,7 +63,7 @@ class KeywordAlertStream:
             changes = batch.where((F.col("kind") == "c") & F.col("ts").isNotNull()).select(
                 F.col("kw_id").alias("id"), "word", "status", "ts", "seq", F.unix_millis("ts").alias("ms")).dropDuplicates(["seq"])
             messages = batch.where(F.col("kind") == "m").select(
-                F.col("msg_id").alias("id"), "wx_id", "talker", "sender", "chat_create_time", "content", "is_send").dropDuplicates(["id"])
+                F.col("msg_id").alias("id"), "wx_id", "talker", "sender", "chat_create_time", "content", "is_send")
             self.items.add(messages, changes, batch_id)
         finally:
             batch.unpersist()

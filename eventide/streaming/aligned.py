@@ -38,22 +38,24 @@ class AlignedItems:
         """Store a batch's new items and changes, and resolve the items that the changelog passes with it."""
         spark = items.sparkSession
         self.tables.write("changes", changes, batch_id)
-        day = F.floor(F.col(self.ms) / F.lit(MS_PER_DAY)).cast("long")
-        self.tables.write("items", items.where(F.col(self.ms).isNotNull()).withColumn("_day", day), batch_id, ("_day",))
         before = self.tables.last_value(spark, "clock", "clock", batch_id)
         latest = changes.agg(F.max(self.change_ms)).first()[0]
         clock = max((t for t in (before, latest) if t is not None), default=None)
         self.tables.write("clock", spark.createDataFrame([(clock,)], "clock long"), batch_id)
         passed = F.col(self.ms) < F.lit(clock) if clock is not None else F.lit(False)
-        self._release(spark, batch_id, before, passed)
+        # Only items that have to wait are stored; the others are resolved as they come.
+        day = F.floor(F.col(self.ms) / F.lit(MS_PER_DAY)).cast("long")
+        self.tables.write("items", items.where(F.col(self.ms).isNotNull() & ~passed).withColumn("_day", day), batch_id, ("_day",))
+        self._release(spark, batch_id, before, passed, items.where(passed))
 
-    def _release(self, spark: SparkSession, batch_id: int, before: int | None, passed) -> None:
-        waiting = self.tables.read(spark, "items", self.item_schema + ", _day long", before=batch_id + 1).where(passed)
+    def _release(self, spark: SparkSession, batch_id: int, before: int | None, passed, new: DataFrame | None = None) -> None:
+        """Resolve the stored items that are ``passed`` now and were not at the time ``before``, and ``new`` ones."""
+        waiting = self.tables.read(spark, "items", self.item_schema + ", _day long", before=batch_id).where(passed)
         if before is not None:
-            still = (F.col("_day") >= F.lit(before // MS_PER_DAY)) & (F.col(self.ms) >= F.lit(before))
-            waiting = waiting.where((F.col("batch_id") == batch_id) | still)
+            waiting = waiting.where((F.col("_day") >= F.lit(before // MS_PER_DAY)) & (F.col(self.ms) >= F.lit(before)))
+        waiting = waiting.drop("batch_id", "_day")
         log = self.tables.read(spark, "changes", self.change_schema, before=batch_id + 1).drop("batch_id")
-        self.tables.write("results", self.resolve(waiting.drop("batch_id", "_day"), log), batch_id)
+        self.tables.write("results", self.resolve(waiting if new is None else waiting.unionByName(new), log), batch_id)
 
     def finish(self, spark: SparkSession) -> None:
         """Resolve the items that still wait: no more changes will come."""

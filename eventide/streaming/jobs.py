@@ -8,6 +8,8 @@ restarted query resumes after its last committed batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +26,30 @@ _DAY = WindowSpec(MS_PER_DAY, MS_PER_DAY, offset_ms=MS_PER_DAY - BUSINESS_OFFSET
 
 def start(rows: DataFrame, handler, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Run ``handler.process`` on every micro-batch of ``rows``; checkpoint under ``root``."""
-    writer = rows.writeStream.foreachBatch(handler.process).option("checkpointLocation", f"{root}/checkpoint")
+    writer = rows.writeStream.foreachBatch(adaptively(handler.process, rows.sparkSession)).option("checkpointLocation", f"{root}/checkpoint")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def adaptively(process: Callable[[DataFrame, int], None], session: SparkSession) -> Callable[[DataFrame, int], None]:
+    """``process`` with adaptive execution as ``session`` has it. A stateful stream turns it off for all that its
+    batches run, but only its own state needs fixed partitions: a handler's many small steps, those that keep
+    rows for several outputs included, would each take as many tasks."""
+    wanted = dict.fromkeys(["spark.sql.adaptive.enabled", "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"], session.conf.get("spark.sql.adaptive.enabled"))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        before = {key: conf.get(key) for key in wanted}
+        try:
+            for key, value in wanted.items():
+                conf.set(key, value)
+            process(batch, batch_id)
+        finally:
+            for key, value in before.items():
+                conf.set(key, value)
+
+    return run
+
+
 def run_available(rows: DataFrame, handler, root: str) -> None:
     """Process everything available now, however long it takes, then return."""
     q = start(rows, handler, root)

@@ -167,6 +167,17 @@ def test_matches_and_hits_equal_a_search_for_every_word(spark):
     assert matches(t, w.limit(0), "text", "at").count() == 0
 
 
+def test_intervals_of_one_word_are_joined(spark):
+    from eventide.operators.keywords import cleaned_intervals
+    t = lambda s: dt.datetime(2024, 3, 1, 0, 0, s, tzinfo=dt.timezone.utc)
+    ms = lambda s: int(t(s).timestamp() * 1000)
+    # Two entries enable the same word: together from 1 to 9 and from 20 on.
+    changes = [("k1", "a-b", True, t(1), 1), ("k2", "ab", True, t(3), 2), ("k1", "a-b", False, t(5), 3), ("k2", "ab", True, t(7), 4),
+               ("k2", "ab", False, t(9), 5), ("k1", "ab", True, t(20), 6), ("k2", "a b", True, t(21), 7), ("k2", "ab", None, t(22), 8)]
+    c = spark.createDataFrame(changes, "id string, word string, status boolean, ts timestamp, seq long")
+    assert sorted(cleaned_intervals(c).select("word", "from_ms", "to_ms").collect()) == [("ab", ms(1), ms(9)), ("ab", ms(20), None)]
+
+
 def test_hash_examples(spark, tmp_path):
     from eventide.functions.hashing import bitmap_offset, storage_bucket
     df = spark.createDataFrame([("1", 49, 0), ("543462", 398203944, 13), ("98765432109876543", 397140063, 10)],
