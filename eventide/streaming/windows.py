@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.lateness import DROPPED, arrival_watermarks, lateness_status
 from eventide.operators.ranking import top_n
-from eventide.operators.scans import _null_safe_join, block_of, width_for
+from eventide.operators.scans import block_of, width_for
 from eventide.streaming.state import BatchTables
 
 
@@ -122,15 +122,15 @@ class WatermarkedWindows:
         self.tables.write("late", late, batch_id)
         hwm = max(v for v in (prev_hwm, batch_max) if v is not None) if (prev_hwm, batch_max) != (None, None) else None
         self.tables.write("hwm", spark.createDataFrame([(hwm,)], "hwm long"), batch_id)
-        kept = self.tables.latest(spark, "open", self._open_schema(), batch_id).unionByName(new)
-        kept = (kept.distinct() if self.distinct else kept.groupBy(*self.keys, "window_end_ms").agg(self.combine("n").alias("n"))).persist()
+        old = self.tables.latest(spark, "open", self._open_schema(), batch_id)
+        marked = old.withColumn("_changed", F.lit(False)).unionByName(new.withColumn("_changed", F.lit(True)))
+        same = marked.groupBy(*self.keys, "window_end_ms", *(["value"] if self.distinct else []))
+        kept = same.agg(F.max("_changed").alias("_changed"), *([] if self.distinct else [self.combine("n").alias("n")])).persist()
         closed = self._closes_at() <= F.lit(hwm - self.delay_ms) if hwm is not None else F.lit(False)
-        self.tables.write("open", kept.where(~closed), batch_id)
-        self.tables.write("closed", self._results(kept.where(closed)), batch_id)
+        self.tables.write("open", kept.where(~closed).drop("_changed"), batch_id)
+        self.tables.write("closed", self._results(kept.where(closed).drop("_changed")), batch_id)
         if self.emit_updates:
-            changed = new.select(*self.keys, "window_end_ms").distinct().withColumn("_changed", F.lit(True))
-            totals = _null_safe_join(self._totals(kept), changed, [*self.keys, "window_end_ms"])
-            self.tables.write("updates", totals.where(F.col("_changed")).drop("_changed"), batch_id)
+            self.tables.write("updates", self._totals(kept, F.max("_changed").alias("_changed")).where("_changed").drop("_changed"), batch_id)
         kept.unpersist()
         wm.unpersist()
 
@@ -138,9 +138,10 @@ class WatermarkedWindows:
         """Every refresh: ``keys, window_end_ms, value, batch_id`` (the running total at that batch)."""
         return self.tables.read(spark, "updates", self._schema("value long"))
 
-    def _totals(self, kept: DataFrame) -> DataFrame:
+    def _totals(self, kept: DataFrame, *more) -> DataFrame:
+        """One row per key and window with its ``value``; distinct values are counted, with ``more`` aggregates of their rows."""
         if self.distinct:
-            return kept.groupBy(*self.keys, "window_end_ms").agg(F.count("value").alias("value"))
+            return kept.groupBy(*self.keys, "window_end_ms").agg(F.count("value").alias("value"), *more)
         return kept.withColumnRenamed("n", "value")
 
     def _results(self, kept: DataFrame) -> DataFrame:
