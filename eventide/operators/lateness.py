@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scans import block_of, blocked_running
+from eventide.operators.scans import block_of, blocked_running_many
 
 ON_TIME = "on_time"
 ACCEPTED = "accepted"
@@ -22,13 +22,19 @@ DROPPED = "dropped"
 
 
 def arrival_watermarks(df: DataFrame, order: Sequence[Column], block: Column, event_ms: str, delay_ms: int,
-                       out: str = "watermark") -> DataFrame:
+                       out: str = "watermark", once: bool = False) -> DataFrame:
     """Add ``out``: max event time of strictly earlier arrivals minus ``delay_ms`` (null for the first).
 
-    ``block`` must never decrease along ``order``; it bounds how many rows one task scans.
+    ``block`` must never decrease along ``order``; it bounds how many rows one task scans. With ``once``
+    the first column of ``order`` identifies a row, and of its copies only one stays.
     """
     staged = df.withColumn("_ablk", block)
-    scanned = blocked_running(staged, [], order, "_ablk", F.col(event_ms), "_prior", agg="max", frame="rows_before")
+    specs = [(F.col(event_ms), "max", "rows_before", "_prior")]
+    if once:
+        specs.append((order[0], "max", "rows_before", "_last"))
+    scanned = blocked_running_many(staged, [], order, "_ablk", specs)
+    if once:
+        scanned = scanned.where(F.col("_last").isNull() | (F.col("_last") < order[0])).drop("_last")
     return scanned.withColumn(out, F.try_subtract(F.col("_prior"), F.lit(delay_ms))).drop("_prior", "_ablk")
 
 

@@ -2,7 +2,8 @@
 
 Both are cut into parts by day and by a hash of their keys, and each part's rows are summed up in a
 count and two checksums. Only parts whose sums differ are compared row by row, so a check that finds
-little moves little: the summaries' rows stay where they are but for the parts at fault.
+little moves little: the summaries' rows stay where they are but for the parts at fault. That reads each
+summary twice. One that is costly to make is better compared whole, in a single pass.
 """
 
 from __future__ import annotations
@@ -22,12 +23,24 @@ def _hash(seed: int, columns: Sequence[Column]) -> Column:
     return F.xxhash64(F.lit(seed), *(F.struct(c.isNull(), c) for c in columns))
 
 
+def _compared_whole(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str, left_name: str, right_name: str) -> DataFrame:
+    """Both sides' rows in one grouping by key, in which a side that lacks the key leaves its value null."""
+    one = left.select(*keys, F.col(value).alias(left_name))
+    two = right.select(*keys, F.col(value).alias(right_name))
+    both = one.unionByName(two, allowMissingColumns=True).groupBy(*keys).agg(F.max(left_name).alias(left_name), F.max(right_name).alias(right_name))
+    return both.where(~F.col(left_name).eqNullSafe(F.col(right_name)))
+
+
 def differences(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str, left_name: str, right_name: str,
-                day: str | None = None, buckets: int = BUCKETS) -> DataFrame:
+                day: str | None = None, buckets: int = BUCKETS, once: bool = False) -> DataFrame:
     """Keys whose ``value`` differs between two summaries, or that one side lacks: ``keys``, and each side's value.
 
     ``keys`` must be unique on both sides; nulls equal each other. ``day`` names a key to cut parts by as well.
+    With ``once`` there are no parts: each side is computed once, and all its rows are compared.
     """
+    if once:
+        return _compared_whole(left, right, keys, value, left_name, right_name)
+
     def parted(rows: DataFrame, name: str, side: str) -> DataFrame:
         own = [F.col(k) for k in keys]
         return rows.select(*[F.col(k).alias(side + k) for k in keys], F.col(value).alias(name),

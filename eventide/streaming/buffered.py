@@ -28,12 +28,13 @@ class LateFilteredBuffer:
 
     ``emit(rows, lo, hi)`` must return the results of items with event time in ``(lo, hi]``,
     computed from ``rows`` (buffered rows with event time above ``lo - reach``). Rows without an event
-    time go to the rejects table with their ``reject_columns``, if any are named.
+    time go to the rejects table with their ``reject_columns``, if any are named. With ``once`` the first
+    column of ``order`` identifies a row, which is kept once however often it comes.
     """
 
     def __init__(self, root: str, event_ms: str, order: Sequence[str], delay_ms: int, horizon_ms: int, reach_ms: int,
                  columns: Sequence[str], schema: str, emit: Emitter, result_schema: str,
-                 rows_per_block: int = 1 << 14, reject_columns: Sequence[str] = ()):
+                 rows_per_block: int = 1 << 14, reject_columns: Sequence[str] = (), once: bool = False):
         self.tables = BatchTables(root)
         self.event_ms = event_ms
         self.order = list(order)
@@ -46,6 +47,7 @@ class LateFilteredBuffer:
         self.result_schema = result_schema
         self.rows_per_block = rows_per_block
         self.reject_columns = list(reject_columns)
+        self.once = once
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -57,8 +59,9 @@ class LateFilteredBuffer:
         first = F.col(self.order[0])
         lo, hi, n, batch_max = rows.agg(F.min(first), F.max(first), F.count(first), F.max(self.event_ms)).first()
         origin, width = width_for(lo, hi, n, self.rows_per_block)
+        rows, last = self.tables.unseen(rows, self.order[0], lo, hi, batch_id) if self.once else (rows, None)
         wm = arrival_watermarks(rows, [F.col(c) for c in self.order], block_of(first, origin, width),
-                                self.event_ms, self.delay_ms, out="_inbatch")
+                                self.event_ms, self.delay_ms, out="_inbatch", once=self.once)
         carried = F.lit(None).cast("long") if prev_hwm is None else F.lit(prev_hwm - self.delay_ms)
         wm = wm.withColumn("_wm", F.greatest(F.col("_inbatch"), carried))
         kept = wm.where(F.col("_wm").isNull() | (F.col(self.event_ms) >= F.col("_wm"))).select(*self.columns)
@@ -66,7 +69,7 @@ class LateFilteredBuffer:
         self.tables.write("kept", kept, batch_id, ("_eday",))
         known = [v for v in (prev_hwm, batch_max) if v is not None]
         hwm = max(known) if known else None
-        self.tables.write("hwm", spark.createDataFrame([(hwm,)], "hwm long"), batch_id)
+        self.tables.write("hwm", spark.createDataFrame([(hwm, last)], "hwm long, last long"), batch_id)
         if hwm is not None:
             lo = None if prev_hwm is None else prev_hwm - self.delay_ms - self.horizon_ms
             hi = hwm - self.delay_ms - self.horizon_ms

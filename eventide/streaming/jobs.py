@@ -52,12 +52,21 @@ def adaptively(process: Callable[[DataFrame, int], None], session: SparkSession)
 
 def run_available(rows: DataFrame, handler, root: str) -> None:
     """Process everything available now, however long it takes, then return."""
-    q = start(rows, handler, root)
+    # Files are packed into about as many tasks as there are cores. One task more, and all cores wait for it.
+    conf, packing = rows.sparkSession.conf, "spark.sql.files.minPartitionNum"
+    own = conf.get(packing, None) is None
+    if own:
+        conf.set(packing, str(4 * rows.sparkSession.sparkContext.defaultParallelism))
     try:
-        q.awaitTermination()
+        q = start(rows, handler, root)
+        try:
+            q.awaitTermination()
+        finally:
+            if q.isActive:
+                q.stop()
     finally:
-        if q.isActive:
-            q.stop()
+        if own:
+            conf.unset(packing)
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 
@@ -144,15 +153,16 @@ def visitor_curve_result(spark: SparkSession, handler: WatermarkedWindows) -> Da
 # --------------------------------------------------------------------------- chat
 
 def chat_rows(raw_json: DataFrame) -> DataFrame:
-    """Distinct timed messages from the JSON message stream, ordered by id."""
+    """Timed messages from the JSON message stream, ordered by id. One that is delivered again comes again: the
+    handlers, which scan the rows in this order anyway, take each ``id`` once, so the stream itself keeps no ids."""
     m = messages_from_json(raw_json).where(F.col("chat_create_time").isNotNull() & F.col("id").isNotNull())
-    return m.dropDuplicates(["id"]).select("id", "wx_id", "talker", "sender", F.col("chat_create_time").alias("event_ms"))
+    return m.select("id", "wx_id", "talker", "sender", F.col("chat_create_time").alias("event_ms"))
 
 
 def hot_talkers_handler(root: str, n: int = 5) -> WatermarkedWindows:
     """Each window emits its ``n`` busiest conversations once, when it closes."""
     return WatermarkedWindows(root, ["talker"], "event_ms", ["id"], WindowSpec(60 * MS_PER_SECOND, 5 * MS_PER_SECOND),
-                              delay_ms=0, lateness_ms=0, key_types="talker string", top=n)
+                              delay_ms=0, lateness_ms=0, key_types="talker string", top=n, once=True)
 
 
 def hot_talkers_result(spark: SparkSession, handler: WatermarkedWindows) -> DataFrame:
@@ -163,7 +173,7 @@ def daily_chat_pv_handler(root: str) -> WatermarkedWindows:
     """Daily counts; each trigger (every 10 s in production) also refreshes the running totals
     of the open days it changed."""
     return WatermarkedWindows(root, ["wx_id", "talker", "sender"], "event_ms", ["id"], _DAY, delay_ms=5 * MS_PER_SECOND,
-                              key_types="wx_id string, talker string, sender string", emit_updates=True)
+                              key_types="wx_id string, talker string, sender string", emit_updates=True, once=True)
 
 
 REFRESH_EVERY = {"processingTime": "10 seconds"}
@@ -177,7 +187,7 @@ def daily_chat_pv_result(spark: SparkSession, handler: WatermarkedWindows) -> Da
 
 def late_events_handler(root: str) -> WatermarkedWindows:
     return WatermarkedWindows(root, ["wx_id", "talker", "sender"], "event_ms", ["id"], _DAY, delay_ms=30 * MS_PER_SECOND,
-                              lateness_ms=5 * MS_PER_MINUTE, key_types="wx_id string, talker string, sender string")
+                              lateness_ms=5 * MS_PER_MINUTE, key_types="wx_id string, talker string, sender string", once=True)
 
 
 def late_events_result(spark: SparkSession, handler: WatermarkedWindows) -> DataFrame:
@@ -289,7 +299,7 @@ def message_bursts_handler(root: str, span_ms: int = 5 * MS_PER_HOUR):
     return LateFilteredBuffer(root, "event_ms", ["id"], delay_ms=5 * MS_PER_SECOND, horizon_ms=span_ms, reach_ms=0,
                               columns=["id", "wx_id", "talker", "sender", "event_ms"],
                               schema="id long, wx_id string, talker string, sender string, event_ms long",
-                              emit=_bursts_in, result_schema=BURST_RESULT_SCHEMA)
+                              emit=_bursts_in, result_schema=BURST_RESULT_SCHEMA, once=True)
 
 
 def _timeouts_in(rows: DataFrame, lo, hi, length: int = 10, span_ms: int = 5 * MS_PER_HOUR) -> DataFrame:
@@ -308,7 +318,7 @@ def pattern_timeouts_handler(root: str, span_ms: int = 5 * MS_PER_HOUR):
     return LateFilteredBuffer(root, "event_ms", ["id"], delay_ms=5 * MS_PER_SECOND, horizon_ms=span_ms, reach_ms=0,
                               columns=["id", "wx_id", "talker", "sender", "event_ms"],
                               schema="id long, wx_id string, talker string, sender string, event_ms long",
-                              emit=_timeouts_in, result_schema="id long, wx_id string, talker string, sender string, chat_create_time long")
+                              emit=_timeouts_in, result_schema="id long, wx_id string, talker string, sender string, chat_create_time long", once=True)
 
 
 RISK_RESULT_SCHEMA = "city string, ts timestamp, level int, other string, cases long, outbreaks long"

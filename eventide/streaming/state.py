@@ -30,6 +30,15 @@ class BatchTables:
         self.write("batch", batch, batch_id)
         return read_batches(batch.sparkSession, self.path("batch"), None, only=batch_id).drop("batch_id")
 
+    def unseen(self, rows: DataFrame, key: str, lo: int | None, hi: int | None, batch_id: int) -> tuple[DataFrame, int | None]:
+        """``rows`` of a stored batch without those whose ``key`` an earlier batch held, and the highest key so far.
+        Their keys go from ``lo`` to ``hi``: where the stream follows its keys all are new, and no earlier row is read."""
+        highest = self.last_value(rows.sparkSession, "hwm", "last", batch_id)
+        if lo is None or highest is None or lo > highest:
+            return rows, highest if hi is None else hi
+        earlier = self.read(rows.sparkSession, "batch", f"{key} long", before=batch_id).where(F.col(key).between(lo, highest))
+        return rows.join(earlier.select(key), key, "left_anti"), max(highest, hi)
+
     def latest(self, spark: SparkSession, name: str, schema: str, before: int) -> DataFrame:
         """What the latest batch before ``before`` wrote: normally batch ``before - 1``, whose folder alone is
         listed; only if it is missing are earlier batches listed."""

@@ -54,13 +54,14 @@ class WatermarkedWindows:
     its minimum if ``least``. With ``top`` only the ``top`` keys with
     the largest values are emitted (ties by key), with their ``rank`` and the window's ``total``.
     Rows without an event time go to the rejects table with their ``reject_columns``, if any are named.
+    With ``once`` the first column of ``order`` identifies a row, which counts once however often it comes.
     """
 
     def __init__(self, root: str, keys: Sequence[str], event_ms: str, order: Sequence[str], window: WindowSpec,
                  delay_ms: int, lateness_ms: int = 0, distinct: str | None = None, late_columns: Sequence[str] = (),
                  key_types: str = "", rows_per_block: int = 1 << 14, count_if: str | None = None,
                  emit_updates: bool = False, top: int | None = None, measure: str | None = None,
-                 least: bool = False, reject_columns: Sequence[str] = ()):
+                 least: bool = False, reject_columns: Sequence[str] = (), once: bool = False):
         self.tables = BatchTables(root)
         self.keys = list(keys)
         self.event_ms = event_ms
@@ -77,6 +78,7 @@ class WatermarkedWindows:
         self.top = top
         self.measure = measure
         self.reject_columns = list(reject_columns)
+        self.once = once
         self.combine = F.min if least else F.sum
 
     def _open_schema(self) -> str:
@@ -99,8 +101,9 @@ class WatermarkedWindows:
         first = F.col(self.order[0])
         lo, hi, n, batch_max = rows.agg(F.min(first), F.max(first), F.count(first), F.max(self.event_ms)).first()
         origin, width = width_for(lo, hi, n, self.rows_per_block)
+        rows, last = self.tables.unseen(rows, self.order[0], lo, hi, batch_id) if self.once else (rows, None)
         wm = arrival_watermarks(rows, [F.col(c) for c in self.order], block_of(first, origin, width),
-                                self.event_ms, self.delay_ms, out="_inbatch")
+                                self.event_ms, self.delay_ms, out="_inbatch", once=self.once)
         carried = F.lit(None).cast("long") if prev_hwm is None else F.lit(prev_hwm - self.delay_ms)
         # Kept before a row is expanded to its windows, of which there may be many.
         wm = wm.withColumn("watermark", F.greatest(F.col("_inbatch"), carried)).drop("_inbatch").persist()
@@ -121,7 +124,7 @@ class WatermarkedWindows:
             *self.order, *self.late_columns, self.event_ms, "window_end_ms", "watermark")
         self.tables.write("late", late, batch_id)
         hwm = max(v for v in (prev_hwm, batch_max) if v is not None) if (prev_hwm, batch_max) != (None, None) else None
-        self.tables.write("hwm", spark.createDataFrame([(hwm,)], "hwm long"), batch_id)
+        self.tables.write("hwm", spark.createDataFrame([(hwm, last)], "hwm long, last long"), batch_id)
         old = self.tables.latest(spark, "open", self._open_schema(), batch_id)
         marked = old.withColumn("_changed", F.lit(False)).unionByName(new.withColumn("_changed", F.lit(True)))
         same = marked.groupBy(*self.keys, "window_end_ms", *(["value"] if self.distinct else []))
